@@ -203,3 +203,113 @@ def run_edge_features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFr
     for day in trace_days(trace):
         upsert_edge_day(spark, trace, edges, nodes, day, table_path)
     return spark.read.parquet(table_path).select(*DAILY_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views) for the panel and its summaries.
+KNOWN_EDGE_GEOMETRY_SQL = """
+known_geometry AS (
+  SELECT e.id AS edge, e."from" AS "from", e."to" AS "to",
+         CAST(substr(e.type, 1, 1) AS INTEGER) AS numLanes,
+         sqrt(power(a.x - b.x, 2) + power(a.y - b.y, 2)) AS edge_length,
+         sqrt(power(a.x - b.x, 2) + power(a.y - b.y, 2)) * CAST(substr(e.type, 1, 1) AS INTEGER) AS edge_area
+  FROM (SELECT DISTINCT * FROM road_edges) e
+  JOIN road_nodes a ON a.id = e."from" JOIN road_nodes b ON b.id = e."to")"""
+
+EDGE_PANEL_CTE = "WITH" + KNOWN_EDGE_GEOMETRY_SQL + """,
+observed AS (
+  SELECT DISTINCT regexp_replace(lane, '_[0-9]+$', '') AS edge, time // 900 AS interval_id, type, id, time
+  FROM positions WHERE lane IS NOT NULL),
+type_counts AS (
+  SELECT o.edge, o.interval_id,
+         count(*) FILTER (WHERE o.type = 'Car1') AS c1, count(*) FILTER (WHERE o.type = 'Car2') AS c2,
+         count(*) FILTER (WHERE o.type = 'Car3') AS c3, count(*) FILTER (WHERE o.type = 'Bus') AS cb
+  FROM observed o JOIN known_geometry g ON g.edge = o.edge GROUP BY o.edge, o.interval_id),
+span AS (SELECT unnest(range(min(time) // 900, max(time) // 900 + 1)) AS interval_id FROM positions),
+filled AS (
+  SELECT g.edge, g."from", g."to", g.numLanes, g.edge_length, g.edge_area, s.interval_id,
+         coalesce(c.c1, 0) AS tot_car1_count, coalesce(c.c2, 0) AS tot_car2_count,
+         coalesce(c.c3, 0) AS tot_car3_count, coalesce(c.cb, 0) AS tot_bus_count
+  FROM known_geometry g CROSS JOIN span s
+  LEFT JOIN type_counts c ON c.edge = g.edge AND c.interval_id = s.interval_id),
+weighted AS (
+  SELECT *, 4 * tot_car1_count + 5 * tot_car2_count + 7 * tot_car3_count + 15 * tot_bus_count
+            AS tot_vehicle_count FROM filled),
+panel AS (
+  SELECT edge, "from", "to", numLanes, edge_length, edge_area, interval_id, tot_car1_count,
+         tot_car2_count, tot_car3_count, tot_bus_count, tot_vehicle_count,
+         tot_vehicle_count / edge_area AS t_0_density,
+         CAST((interval_id * 900 + 899) // 604800 AS INTEGER) AS week,
+         CAST(((interval_id * 900 + 899) % 604800) // 86400 AS INTEGER) AS day_of_week,
+         CAST(((interval_id * 900 + 899) % 86400) // 3600 AS INTEGER) AS hour_of_day,
+         CAST(((interval_id * 900 + 899) % 3600) // 60 AS INTEGER) AS minute_of_hour,
+         tot_vehicle_count / edge_area - lag(tot_vehicle_count / edge_area, 1) OVER w AS delta_1,
+         tot_vehicle_count / edge_area - lag(tot_vehicle_count / edge_area, 2) OVER w AS delta_2,
+         tot_vehicle_count / edge_area - lag(tot_vehicle_count / edge_area, 3) OVER w AS delta_3
+  FROM weighted WINDOW w AS (PARTITION BY edge ORDER BY interval_id))
+"""
+
+EDGE_FEATURES_SQL = EDGE_PANEL_CTE + "SELECT * FROM panel"
+
+EDGE_SECOND_OCCUPANCY_SQL = "WITH" + KNOWN_EDGE_GEOMETRY_SQL + """,
+observed AS (
+  SELECT DISTINCT regexp_replace(lane, '_[0-9]+$', '') AS edge, time, type, id
+  FROM positions WHERE lane IS NOT NULL)
+SELECT o.edge, o.time,
+       count(*) FILTER (WHERE o.type = 'Car1') AS car1, count(*) FILTER (WHERE o.type = 'Car2') AS car2,
+       count(*) FILTER (WHERE o.type = 'Car3') AS car3, count(*) FILTER (WHERE o.type = 'Bus') AS bus,
+       4 * count(*) FILTER (WHERE o.type = 'Car1') + 5 * count(*) FILTER (WHERE o.type = 'Car2')
+       + 7 * count(*) FILTER (WHERE o.type = 'Car3') + 15 * count(*) FILTER (WHERE o.type = 'Bus')
+       AS num_vehicles
+FROM observed o JOIN known_geometry g ON g.edge = o.edge GROUP BY o.edge, o.time
+"""
+
+SLICE_TIME_SQL = EDGE_PANEL_CTE + """
+SELECT edge, interval_id, day_of_week, hour_of_day, minute_of_hour, t_0_density
+FROM panel WHERE hour_of_day BETWEEN 7 AND 9
+"""
+
+_AVERAGES = """avg(t_0_density) AS avg_density, avg(delta_1) AS avg_delta_1, avg(delta_2) AS avg_delta_2,
+       avg(delta_3) AS avg_delta_3, avg(tot_vehicle_count) AS avg_tot_vehicle_count"""
+
+INTERVAL_AVERAGES_SQL = EDGE_PANEL_CTE + f"SELECT interval_id, {_AVERAGES} FROM panel GROUP BY interval_id"
+
+EDGE_AVERAGES_SQL = EDGE_PANEL_CTE + f"SELECT edge, {_AVERAGES} FROM panel GROUP BY edge"
+
+AVENUE_SERIES_SQL = EDGE_PANEL_CTE + """
+SELECT split_part("from", '_', 1) AS avenue, interval_id, CAST(sum(tot_vehicle_count) AS BIGINT) AS vehicles,
+       sum(tot_vehicle_count) / sum(edge_area) AS density
+FROM panel WHERE split_part("from", '_', 1) = split_part("to", '_', 1) GROUP BY ALL
+"""
+
+STREET_SERIES_SQL = EDGE_PANEL_CTE + """
+SELECT split_part("from", '_', 2) AS street, interval_id, CAST(sum(tot_vehicle_count) AS BIGINT) AS vehicles,
+       sum(tot_vehicle_count) / sum(edge_area) AS density
+FROM panel WHERE split_part("from", '_', 2) = split_part("to", '_', 2) GROUP BY ALL
+"""
+
+MEASURE_HISTOGRAM_SQL = EDGE_PANEL_CTE + """,
+complete AS (SELECT * FROM panel WHERE delta_1 IS NOT NULL AND delta_2 IS NOT NULL AND delta_3 IS NOT NULL),
+long AS (
+  UNPIVOT (SELECT t_0_density, delta_1, delta_2, delta_3, CAST(tot_vehicle_count AS DOUBLE) AS tot_vehicle_count
+           FROM complete)
+  ON t_0_density, delta_1, delta_2, delta_3, tot_vehicle_count INTO NAME measure VALUE value),
+ranges AS (SELECT measure, min(value) AS lo, max(value) AS hi FROM long GROUP BY measure),
+binned AS (
+  SELECT l.measure, CASE WHEN r.hi = r.lo THEN 0
+         ELSE least(CAST(floor((l.value - r.lo) / ((r.hi - r.lo) / 50)) AS INTEGER), 49) END AS bin
+  FROM long l JOIN ranges r USING (measure)),
+counts AS (SELECT measure, bin, count(*) AS n FROM binned GROUP BY ALL)
+SELECT r.measure, b.bin, r.lo + b.bin * (r.hi - r.lo) / 50 AS bin_lo,
+       r.lo + (b.bin + 1) * (r.hi - r.lo) / 50 AS bin_hi, coalesce(c.n, 0) AS count
+FROM ranges r CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(50)) b
+LEFT JOIN counts c ON c.measure = r.measure AND c.bin = b.bin
+"""
+
+LOG_DENSITY_HISTOGRAM_SQL = EDGE_PANEL_CTE + """,
+kept AS (SELECT t_0_density AS v FROM panel WHERE t_0_density BETWEEN 0.001 AND 1),
+binned AS (SELECT least(CAST(floor((log10(v) + 3) / 3 * 49) AS INTEGER), 48) AS bin FROM kept),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin)
+SELECT b.bin, pow(10, -3 + 3 * b.bin / 49) AS bin_lo, pow(10, -3 + 3 * (b.bin + 1) / 49) AS bin_hi,
+       coalesce(c.n, 0) AS count
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(49)) b LEFT JOIN counts c USING (bin)
+"""
