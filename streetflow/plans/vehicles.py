@@ -129,3 +129,95 @@ def run_validate_trace(spark: SparkSession, data_dir: str) -> DataFrame:
      .write.mode("overwrite").option("header", "true").csv(os.path.join(base, "status_counts")))
     cols = ["time", "id", "x", "y", "angle", "type", "speed", "pos", "lane", "slope", "status"]
     return stored_rows.filter(F.col("status") == "ok").select(*cols)
+
+
+# Reference SQL (DuckDB, tables as views).
+ONE_ROW_PER_SECOND_CTE = """dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, time
+                                 ORDER BY lane ASC NULLS LAST, x, y, angle, type) AS rn
+    FROM positions) WHERE rn = 1)"""
+
+STEPS_CTE = ONE_ROW_PER_SECOND_CTE + """,
+diffs AS (
+  SELECT *, round(x - lag(x) OVER w, 6) AS dx, round(y - lag(y) OVER w, 6) AS dy,
+         time - lag(time) OVER w AS dt
+  FROM dedup WINDOW w AS (PARTITION BY id ORDER BY time)),
+steps AS (
+  SELECT *, CASE WHEN dt IS NULL OR dt = 0 THEN 0.0 ELSE 1000 * sqrt(dx * dx + dy * dy) / dt END AS step_speed
+  FROM diffs)"""
+
+STEP_SPEEDS_SQL = "WITH " + STEPS_CTE + " SELECT id, time, dx, dy, dt, step_speed FROM steps"
+
+TURNS_CTE = """right_angles AS (
+  SELECT id, angle, lag(angle) OVER (PARTITION BY id ORDER BY time) AS prev
+  FROM dedup WHERE angle IN (0, 90, 180, 270)),
+turns AS (
+  SELECT id, sum(CASE WHEN prev IS NOT NULL AND prev <> angle THEN 1 ELSE 0 END) AS n FROM right_angles
+  GROUP BY id)"""
+
+TURN_COUNTS_SQL = "WITH " + ONE_ROW_PER_SECOND_CTE + ", " + TURNS_CTE + """
+SELECT v.id, CAST(coalesce(t.n, 0) AS BIGINT) AS turnsCount
+FROM (SELECT DISTINCT id FROM positions) v LEFT JOIN turns t USING (id)
+"""
+
+GRAPH_CTE = """vertices AS (
+  SELECT id, CAST(row_number() OVER (ORDER BY x, y, id) - 1 AS BIGINT) AS vertex_id FROM road_nodes),
+graph AS (
+  SELECT DISTINCT e.id AS edge_id, a.vertex_id AS from_vertex_id, b.vertex_id AS to_vertex_id
+  FROM road_edges e JOIN vertices a ON a.id = e."from" JOIN vertices b ON b.id = e."to")"""
+
+VEHICLE_FEATURES_SQL = "WITH " + STEPS_CTE + ", " + TURNS_CTE + ", " + GRAPH_CTE + """,
+agg AS (
+  SELECT id, max(step_speed) AS maxSpeed, round(avg(step_speed), 6) AS averageSpeed,
+         min(time) AS t_first, max(time) AS t_last
+  FROM steps GROUP BY id),
+ends AS (
+  SELECT a.*, f.type AS raw_type,
+         gs.from_vertex_id AS sv, ge.to_vertex_id AS ev
+  FROM agg a
+  JOIN dedup f ON f.id = a.id AND f.time = a.t_first
+  JOIN dedup l ON l.id = a.id AND l.time = a.t_last
+  LEFT JOIN graph gs ON gs.edge_id = regexp_replace(f.lane, '_[0-9]+$', '')
+  LEFT JOIN graph ge ON ge.edge_id = regexp_replace(l.lane, '_[0-9]+$', '')),
+bus_starts AS (SELECT DISTINCT sv FROM ends WHERE raw_type = 'Bus' AND sv IS NOT NULL),
+bus_stops AS (SELECT DISTINCT ev FROM ends WHERE raw_type = 'Bus' AND ev IS NOT NULL)
+SELECT e.id, CASE WHEN e.raw_type = 'Bus' THEN 'Bus' ELSE 'Car' END AS type, e.maxSpeed, e.averageSpeed,
+       CAST((e.t_first % 86400) // 3600 AS INTEGER) AS hour, CAST((e.t_first % 3600) // 60 AS INTEGER) AS minute,
+       CASE WHEN e.sv IN (SELECT sv FROM bus_starts) THEN e.sv ELSE 9999 END AS start_vertex_id,
+       CASE WHEN e.ev IN (SELECT ev FROM bus_stops) THEN e.ev ELSE 9999 END AS stop_vertex_id,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS turnsCount
+FROM ends e LEFT JOIN turns t USING (id)
+WHERE e.sv IS NOT NULL AND e.ev IS NOT NULL
+"""
+
+TRIP_ENDPOINTS_SQL = "WITH " + GRAPH_CTE + """,
+firsts AS (
+  SELECT id, regexp_replace(lane, '_[0-9]+$', '') AS first_edge FROM (
+    SELECT id, lane, row_number() OVER (PARTITION BY id ORDER BY time, lane ASC NULLS LAST) AS rn
+    FROM positions) WHERE rn = 1),
+lasts AS (
+  SELECT id, regexp_replace(lane, '_[0-9]+$', '') AS last_edge FROM (
+    SELECT id, lane, row_number() OVER (PARTITION BY id ORDER BY time DESC, lane DESC NULLS LAST) AS rn
+    FROM positions) WHERE rn = 1)
+SELECT f.id, f.first_edge, l.last_edge, a.from_vertex_id AS start_vertex_id, b.to_vertex_id AS stop_vertex_id
+FROM firsts f JOIN lasts l USING (id)
+JOIN graph a ON a.edge_id = f.first_edge JOIN graph b ON b.edge_id = l.last_edge
+"""
+
+REPORTED_MAX_SPEED_SQL = "SELECT id, type, max(speed) AS max_speed FROM positions GROUP BY id, type"
+
+TRIP_DURATIONS_SQL = """
+SELECT id, min(time) AS first_time, max(time) AS last_time, max(time) - min(time) AS duration
+FROM positions GROUP BY id
+"""
+
+VALIDATE_TRACE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM positions),
+good AS (SELECT * FROM d WHERE lane IS NOT NULL
+         AND type IN ('Car1', 'Car2', 'Car3', 'Bus', 'DEFAULT_VEHTYPE')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, time ORDER BY lane, x, y, angle, speed, pos, type, slope) AS rn
+  FROM good)
+SELECT time, id, x, y, angle, type, speed, pos, lane, slope, 'ok' AS status FROM ranked WHERE rn = 1
+"""
