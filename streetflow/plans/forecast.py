@@ -14,7 +14,7 @@ from streetflow.operators import models as ml
 from streetflow.operators import prep
 from streetflow.operators.network import edge_flags
 from streetflow.plans.common import stored, table
-from streetflow.plans.panel import stored_panel
+from streetflow.plans.panel import EDGE_PANEL_CTE, stored_panel
 from streetflow.plans.vehicles import rebalanced
 from streetflow.session import run_dir
 from streetflow.sources.files import report_lines, write_report
@@ -178,3 +178,50 @@ def run_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.feature_correlation(frame(spark, data_dir), CORRELATED)
+
+
+# Reference SQL (DuckDB, tables as views).
+
+
+FRAME_CTE = EDGE_PANEL_CTE + """,
+flags AS (
+  SELECT DISTINCT id AS edge_id,
+         CAST((split_part("from", '_', 1) = split_part("to", '_', 1) AND split_part("from", '_', 1) IN ('12', 'Ashton'))
+           OR (split_part("from", '_', 2) = split_part("to", '_', 2) AND split_part("from", '_', 2) IN ('60', '88'))
+           AS INTEGER) AS border_edge,
+         CAST((split_part("from", '_', 1) = split_part("to", '_', 1) AND split_part("from", '_', 1) IN ('Beacon'))
+           OR (split_part("from", '_', 2) = split_part("to", '_', 2) AND split_part("from", '_', 2) IN ('64', '72', '81'))
+           AS INTEGER) AS two_way_edge
+  FROM road_edges),
+labelled AS (
+  SELECT p.edge, p.interval_id, p.t_0_density, p.delta_1, p.delta_2, p.delta_3, f.border_edge,
+         f.two_way_edge, CAST(60 * p.hour_of_day + p.minute_of_hour AS INTEGER) AS minute_of_day,
+         -sin(2 * pi() * (60 * p.hour_of_day + p.minute_of_hour) / 1440) AS time_of_day_sin,
+         p.week, p.day_of_week,
+         lead(p.t_0_density) OVER (PARTITION BY p.edge ORDER BY p.interval_id) AS label
+  FROM panel p JOIN flags f ON f.edge_id = p.edge),
+frame AS (
+  SELECT * FROM labelled
+  WHERE delta_1 IS NOT NULL AND delta_2 IS NOT NULL AND delta_3 IS NOT NULL AND label IS NOT NULL)"""
+
+DENSITY_FORECAST_FRAME_SQL = FRAME_CTE + " SELECT * FROM frame"
+
+CHRONOLOGICAL_SPLIT_SQL = FRAME_CTE + """
+SELECT edge, interval_id,
+       CASE WHEN row_number() OVER (ORDER BY interval_id, edge) / count(*) OVER () <= 0.9
+            THEN 'train' ELSE 'test' END AS split
+FROM frame
+"""
+
+ONE_HOT_FLAGS_SQL = FRAME_CTE + """,
+top_border AS (SELECT border_edge AS v FROM frame GROUP BY border_edge ORDER BY count(*) DESC, border_edge LIMIT 1),
+top_two_way AS (SELECT two_way_edge AS v FROM frame GROUP BY two_way_edge ORDER BY count(*) DESC, two_way_edge LIMIT 1)
+SELECT edge, interval_id, CAST(border_edge = (SELECT v FROM top_border) AS INTEGER) AS border_slot,
+       CAST(two_way_edge = (SELECT v FROM top_two_way) AS INTEGER) AS two_way_slot
+FROM frame
+"""
+
+FEATURE_CORRELATION_SQL = FRAME_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
+    f"THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS corr FROM frame"
+    for a in CORRELATED for b in CORRELATED)
