@@ -40,3 +40,14 @@ def run_ingest_trace_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "trace"), "by_day")
     write_trace_by_day(flatten_timesteps(table(spark, data_dir, "timesteps")), path)
     return spark.read.parquet(path).select(*TRACE_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views): the flattened, typed trace.
+TRACE_INGEST_SQL = """
+WITH elements AS (SELECT _time, unnest(vehicle) AS v FROM timesteps)
+SELECT CAST(trunc(_time) AS BIGINT) AS time, v._id AS id, v._x AS x, v._y AS y,
+       CAST(trunc(v._angle) AS INTEGER) AS angle, v._type AS type, v._speed AS speed, v._pos AS pos,
+       v._lane AS lane, CAST(trunc(v._slope) AS INTEGER) AS slope,
+       CAST(trunc(_time) AS BIGINT) // 86400 AS day
+FROM elements
+"""

@@ -14,7 +14,7 @@ from streetflow.operators import summaries
 from streetflow.operators.vehicles import trip_durations
 from streetflow.sources.files import write_csv
 from streetflow.operators.network import edge_geometry
-from streetflow.plans.common import stored
+from streetflow.plans.common import read_if_exists, stored
 from streetflow.session import run_dir
 from streetflow.sources.tables import load_table
 
@@ -180,9 +180,8 @@ def upsert_edge_day(spark: SparkSession, trace: DataFrame, edges: DataFrame, nod
 
 
 def _previous_intervals(spark: SparkSession, table_path: str, day: int, first: int):
-    try:
-        stored_rows = spark.read.parquet(table_path)
-    except Exception:
+    stored_rows = read_if_exists(spark, table_path)
+    if stored_rows is None:
         return None
     prev = (stored_rows.filter((F.col("day") == day - 1) & (F.col("interval_id") >= first - 3))
             .select("edge", "interval_id", "tot_vehicle_count", "t_0_density")
