@@ -36,24 +36,27 @@ def _weighted(spark, weights_by_slot):
                                        "to_vertex_id long, weight double")
 
 
-def test_toy_graph_routes(spark):
+@pytest.mark.parametrize("method", ["local", "rounds"])
+def test_toy_graph_routes(spark, method):
     slots = {k: {e: w[k] for e, w in TOY_WEIGHTS.items()} for k in range(3)}
-    out = {r.slot: r for r in ro.shortest_path(_weighted(spark, slots), 0, 8).collect()}
+    out = {r.slot: r for r in ro.shortest_path(_weighted(spark, slots), 0, 8, method=method).collect()}
     assert out[0].path == "9_30to8_30 8_30to8_31 8_31to8_32 8_32to7_32" and out[0].cost == 15
     assert out[1].path == "9_30to8_30 8_30to7_30 7_30to7_31 7_31to7_32" and out[1].cost == 19
     assert out[2].path == "9_30to8_30 8_30to8_31 8_31to8_32 8_32to7_32" and out[2].cost == 10
     assert all(r.hops == 4 for r in out.values())
 
 
-def test_unreachable_sink_gives_nulls(spark):
+@pytest.mark.parametrize("method", ["local", "rounds"])
+def test_unreachable_sink_gives_nulls(spark, method):
     slots = {0: {e: w[0] for e, w in TOY_WEIGHTS.items()}}
-    row = ro.shortest_path(_weighted(spark, slots), 0, NODE_NAMES.index("9_32")).first()
+    row = ro.shortest_path(_weighted(spark, slots), 0, NODE_NAMES.index("9_32"), method=method).first()
     assert row.path is None and row.cost is None and row.hops is None
 
 
-def test_zero_weights_prefer_fewer_hops_then_smaller_path(spark):
+@pytest.mark.parametrize("method", ["local", "rounds"])
+def test_zero_weights_prefer_fewer_hops_then_smaller_path(spark, method):
     zero = {0: {e: 0 for e in TOY_WEIGHTS}}
-    row = ro.shortest_path(_weighted(spark, zero), 0, 8).first()
+    row = ro.shortest_path(_weighted(spark, zero), 0, 8, method=method).first()
     assert row.cost == 0 and row.hops == 4
     assert row.path == "9_30to8_30 8_30to7_30 7_30to7_31 7_31to7_32"
 
@@ -72,14 +75,15 @@ def _all_paths(edges, source, sink):
     return out
 
 
+@pytest.mark.parametrize("method", ["local", "rounds"])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_brute_force_on_random_integer_weights(spark, seed):
+def test_matches_brute_force_on_random_integer_weights(spark, seed, method):
     rng = random.Random(seed)
     slots = {k: {e: rng.randint(0, 3) for e in TOY_WEIGHTS} for k in range(4)}
     vid = {n: i for i, n in enumerate(NODE_NAMES)}
     ends = {e: tuple(vid[x] for x in e.split("to")) for e in TOY_WEIGHTS}
     dist = ro.shortest_distances(_weighted(spark, slots), spark.createDataFrame(
-        [(k, 0) for k in slots], "slot long, source_vertex long")).collect()
+        [(k, 0) for k in slots], "slot long, source_vertex long"), method=method).collect()
     got = {(r.slot, r.vertex): (r.cost, r.hops, r.path) for r in dist}
     for slot, weights in slots.items():
         for target in range(len(NODE_NAMES)):
