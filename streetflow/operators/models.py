@@ -132,22 +132,22 @@ def _flag_encoders(flags=FORECAST_FLAGS):
     return indexers + [encoder]
 
 
-def forecast_regressor(name: str):
+def forecast_regressor(name: str, reg_param: float = 0.3):
     """The regressor for a model name; unknown names mean linear regression."""
     if name == "gaussian":
         return GeneralizedLinearRegression(family="gaussian", link="identity", maxIter=20,
-                                           regParam=0.3, labelCol="label")
+                                           regParam=reg_param, labelCol="label")
     if name == "poisson":
         return GeneralizedLinearRegression(family="poisson", link="identity", maxIter=20,
-                                           regParam=0.3, labelCol="label")
+                                           regParam=reg_param, labelCol="label")
     if name == "forest":
         return RandomForestRegressor(labelCol="label", featuresCol="indexed", seed=SEED)
     if name == "boosted":
         return GBTRegressor(maxIter=100, labelCol="label", featuresCol="indexed", seed=SEED)
-    return LinearRegression(maxIter=20, regParam=0.3, elasticNetParam=0.8, labelCol="label")
+    return LinearRegression(maxIter=20, regParam=reg_param, elasticNetParam=0.8, labelCol="label")
 
 
-def forecast_pipeline(name: str, poisson_link: str = "identity") -> Pipeline:
+def forecast_pipeline(name: str, poisson_link: str = "identity", reg_param: float = 0.3) -> Pipeline:
     """Flag encoders, assembler (invalid rows skipped) and the named regressor.
 
     Tree models first mark vector slots with at most 20 values as categorical.
@@ -155,7 +155,7 @@ def forecast_pipeline(name: str, poisson_link: str = "identity") -> Pipeline:
     stages = _flag_encoders()
     stages.append(assemble_features(FORECAST_NUMERIC + [f"{f}_slot" for f in FORECAST_FLAGS],
                                     "skip"))
-    regressor = forecast_regressor(name)
+    regressor = forecast_regressor(name, reg_param)
     if name == "poisson":
         regressor.setLink(poisson_link)
     if name in ("forest", "boosted"):
@@ -164,8 +164,9 @@ def forecast_pipeline(name: str, poisson_link: str = "identity") -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def fit_forecaster(train: DataFrame, name: str = "gaussian", poisson_link: str = "identity") -> PipelineModel:
-    return forecast_pipeline(name, poisson_link).fit(train)
+def fit_forecaster(train: DataFrame, name: str = "gaussian", poisson_link: str = "identity",
+                   reg_param: float = 0.3) -> PipelineModel:
+    return forecast_pipeline(name, poisson_link, reg_param).fit(train)
 
 
 def forecast(model: PipelineModel, frame: DataFrame, keep=("edge", "interval_id", "label")) -> DataFrame:
