@@ -14,8 +14,15 @@ LANE_PATTERN = r"^([^_:]+_[0-9]+)to([^_:]+_[0-9]+)_([0-9]+)$"
 
 
 def edge_of_lane(lane: Column) -> Column:
-    """The lane without its final ``_<digits>``; NULL for a NULL lane."""
-    return F.regexp_replace(lane, r"_[0-9]+$", "")
+    """The lane without its final ``_<digits>``; NULL for a NULL lane.
+
+    Equal to removing the pattern ``_[0-9]+$``, written with plain string
+    functions because this runs on every trace row.
+    """
+    suffix = F.substring_index(lane, "_", -1)
+    digits_only = (F.length(suffix) > 0) & (F.translate(suffix, "0123456789", "") == "")
+    head = F.substring(lane, F.lit(1), F.length(lane) - F.length(suffix) - 1)
+    return F.when((F.instr(lane, "_") > 0) & digits_only, head).otherwise(lane)
 
 
 def _lane_part(lane: Column, group: int) -> Column:

@@ -77,18 +77,24 @@ def interval_counts(trace: DataFrame, geometry: DataFrame, delta: int = INTERVAL
                     lengths: dict = VEHICLE_LENGTHS) -> DataFrame:
     """Per known edge and interval: distinct (id, time) of each type, and total.
 
-    Duplicated observations are removed by one shuffle on the observation key;
-    the per-interval counts are then partially aggregated before their own,
-    much smaller, exchange.  A hot edge is spread over its intervals.
+    The projected observations are hash partitioned once on (edge, interval);
+    the de-duplication and the counts both run inside that partitioning, so
+    there is a single exchange and no map-side hash table over nearly unique
+    keys.  A hot edge is spread over its intervals.
     """
     obs = (_observations_on_known_edges(trace, geometry)
-           .withColumn("interval_id", interval_of(F.col("time"), delta)))
-    distinct = obs.select("edge", "interval_id", "type", "id", "time").distinct()
-    counts = distinct.groupBy("edge", "interval_id").agg(
+           .withColumn("interval_id", interval_of(F.col("time"), delta))
+           .select("edge", "interval_id", "type", "id", "time"))
+    obs = obs.repartition(_shuffle_partitions(obs), "edge", "interval_id")
+    counts = obs.distinct().groupBy("edge", "interval_id").agg(
         *[F.count_if(F.col("type") == t).alias(c) for t, c in TYPE_COUNT_COLUMNS.items()])
     return counts.withColumn("tot_vehicle_count", _weighted_total(TYPE_COUNT_COLUMNS, lengths))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def interval_spine(geometry: DataFrame, first: int, last: int,
                    partitions: int | None = None) -> DataFrame:
     """Known edges x intervals ``first..last`` with the edge attributes."""

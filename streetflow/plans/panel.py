@@ -148,7 +148,7 @@ DAILY_COLUMNS = ["edge", "interval_id", "day", "tot_vehicle_count", "t_0_density
                  "delta_1", "delta_2", "delta_3"]
 
 
-def upsert_edge_day(spark: SparkSession, trace: DataFrame, edges: DataFrame, nodes: DataFrame,
+def upsert_edge_day(spark: SparkSession, trace: DataFrame, geometry: DataFrame,
                     day: int, table_path: str, delta: int = INTERVAL_SECONDS) -> None:
     """Rewrite partition ``day`` of the stored daily panel.
 
@@ -159,11 +159,10 @@ def upsert_edge_day(spark: SparkSession, trace: DataFrame, edges: DataFrame, nod
     """
     per_day = SECONDS_PER_DAY // delta
     first, last = day * per_day, day * per_day + per_day - 1
-    geometry = edge_geometry(edges, nodes)
     lo, hi = day * SECONDS_PER_DAY, (day + 1) * SECONDS_PER_DAY
     day_trace = trace.filter((F.col("time") >= lo) & (F.col("time") < hi))
     counts = ed.interval_counts(day_trace, geometry, delta)
-    today = (ed.assemble_panel(counts, ed.interval_spine(geometry, first, last))
+    today = (ed.assemble_panel(counts, ed.interval_spine(geometry, first, last, partitions=1), partitions=1)
              .select("edge", "interval_id", "tot_vehicle_count", "t_0_density")
              .withColumn("_today", F.lit(True)))
     history = _previous_intervals(spark, table_path, day, first)
@@ -186,21 +185,33 @@ def _previous_intervals(spark: SparkSession, table_path: str, day: int, first: i
     prev = (stored_rows.filter((F.col("day") == day - 1) & (F.col("interval_id") >= first - 3))
             .select("edge", "interval_id", "tot_vehicle_count", "t_0_density")
             .withColumn("_today", F.lit(False)))
-    return prev.checkpoint()
+    return prev
 
 
 def trace_days(trace: DataFrame) -> list[int]:
     """The days present in a trace, in increasing order (one small aggregate)."""
-    rows = trace.select(F.floor(F.col("time") / SECONDS_PER_DAY).cast("int").alias("d")).distinct()
+    day = F.col("day") if "day" in trace.columns else F.floor(F.col("time") / SECONDS_PER_DAY).cast("int")
+    rows = trace.select(day.alias("d")).distinct()
     return sorted(r["d"] for r in rows.collect())
 
 
 def run_edge_features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process every day of the trace in order into the stored daily panel."""
+    """Process every day of the trace in order into the stored daily panel.
+
+    The trace is first laid out by day, as the ingest job stores it, so each
+    daily run reads only its own day's partition.
+    """
     trace, edges, nodes = inputs(spark, data_dir)
-    table_path = os.path.join(run_dir(spark, "edge_features_daily"), "panel")
-    for day in trace_days(trace):
-        upsert_edge_day(spark, trace, edges, nodes, day, table_path)
+    base = run_dir(spark, "edge_features_daily")
+    table_path, staged_path = os.path.join(base, "panel"), os.path.join(base, "trace_by_day")
+    day = F.floor(F.col("time") / SECONDS_PER_DAY).cast("int")
+    (trace.select("time", "id", "type", "lane").withColumn("day", day).repartition("day")
+     .write.mode("overwrite").partitionBy("day").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
+    geometry = F.broadcast(edge_geometry(edges, nodes).cache())
+    for d in trace_days(staged):
+        upsert_edge_day(spark, staged.filter(F.col("day") == d), geometry, d, table_path)
+    geometry.unpersist()
     return spark.read.parquet(table_path).select(*DAILY_COLUMNS)
 
 

@@ -78,3 +78,26 @@ def test_density_deltas_and_label(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.t_0_density, r.delta_1, r.delta_2, r.delta_3, r.label) == (10, 4, 7, 9, 15)
+
+
+def test_daily_upsert_continues_deltas_and_reruns_cleanly(spark, small_dir, tmp_path):
+    trace, edges, nodes = panel.inputs(spark, small_dir)
+    geometry = edge_geometry(edges, nodes).cache()
+    table = str(tmp_path / "daily")
+    days = panel.trace_days(trace)[:3]
+    for d in days + [days[1], days[2]]:
+        panel.upsert_edge_day(spark, trace, geometry, d, table)
+    daily = spark.read.parquet(table)
+    n_edges = geometry.count()
+    assert daily.count() == n_edges * 96 * len(days)
+    assert daily.groupBy("edge", "interval_id").count().filter("count > 1").count() == 0
+    full = panel.run_edge_features(spark, small_dir).select(
+        "edge", "interval_id", F.col("tot_vehicle_count").alias("v"), F.col("t_0_density").alias("d"),
+        F.col("delta_1").alias("d1"), F.col("delta_3").alias("d3"))
+    joined = daily.join(full, ["edge", "interval_id"])
+    assert joined.filter(F.col("v") != F.col("tot_vehicle_count")).count() == 0
+    mismatched = joined.filter(F.col("d1").isNotNull() & (F.abs(F.col("d1") - F.col("delta_1")) > 1e-12))
+    assert mismatched.count() == 0
+    first_of_second_day = days[1] * 96
+    carried = daily.filter(F.col("interval_id") == first_of_second_day)
+    assert carried.filter(F.col("delta_3").isNull()).count() == 0
