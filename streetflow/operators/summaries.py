@@ -151,10 +151,34 @@ def approx_vehicles_per_edge_hour(trace: DataFrame, known: DataFrame, rsd: float
             .agg(F.approx_count_distinct("id", rsd).cast("long").alias("vehicles")))
 
 
-def approx_speed_quantiles(trace: DataFrame, known: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Exact count and approximate median and 90th percentile speed per edge."""
+def approx_speed_quantiles(trace: DataFrame, known: DataFrame, accuracy: int = 10000,
+                           quantiles=((0.5, "p50"), (0.9, "p90"))) -> DataFrame:
+    """Exact count and approximate quantiles of reported speed per edge.
+
+    A sketch gives a candidate per quantile; a second aggregate counts the
+    values at or below it and finds the next smaller value.  With many tied
+    speeds the candidate's rank can overshoot, so the value whose rank is
+    nearer q*n is kept.  Both passes are partial aggregates, so a hot edge
+    never lands in one task.
+    """
     obs = (trace.select("speed", edge_of_lane(F.col("lane")).alias("edge"))
            .filter(F.col("speed").isNotNull()).join(known, "edge", "left_semi"))
-    q = F.percentile_approx("speed", [0.5, 0.9], accuracy)
-    return (obs.groupBy("edge").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("edge", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+    sketch = F.percentile_approx("speed", [q for q, _ in quantiles], accuracy)
+    cand = (obs.groupBy("edge").agg(F.count(F.lit(1)).alias("n"), sketch.alias("_q"))
+            .select("edge", "n", *[F.col("_q")[i].alias(f"_c_{name}")
+                                   for i, (_, name) in enumerate(quantiles)]))
+    aggs = []
+    for _, name in quantiles:
+        c = F.col(f"_c_{name}")
+        aggs += [F.count_if(F.col("speed") <= c).alias(f"_le_{name}"),
+                 F.count_if(F.col("speed") < c).alias(f"_lt_{name}"),
+                 F.max(F.when(F.col("speed") < c, F.col("speed"))).alias(f"_below_{name}")]
+    # One candidate row per known edge: bounded by the checked network size.
+    ranks = obs.join(F.broadcast(cand), "edge").groupBy("edge", "n", *[f"_c_{n}" for _, n in quantiles]).agg(*aggs)
+    chosen = []
+    for q, name in quantiles:
+        target = F.col("n") * q
+        keep = (F.col(f"_below_{name}").isNull()
+                | (F.abs(F.col(f"_le_{name}") - target) <= F.abs(F.col(f"_lt_{name}") - target)))
+        chosen.append(F.when(keep, F.col(f"_c_{name}")).otherwise(F.col(f"_below_{name}")).alias(name))
+    return ranks.select("edge", "n", *chosen)
