@@ -117,7 +117,9 @@ def stall_vehicles(trace: DataFrame, incidents: DataFrame) -> DataFrame:
     Records before t0 stay; the record(s) at t0 repeat at t0..t0+r; later
     records move by +r.  Other vehicles pass unchanged.
     """
-    plan = broadcast_if_small(stall_plan(trace, incidents).select("id", "t0", "r"))
+    # The plan has one row per affected vehicle; it is cached so the size
+    # check and the join read it once.
+    plan = broadcast_if_small(stall_plan(trace, incidents).select("id", "t0", "r").cache())
     joined = trace.join(plan, "id", "left")
     shift = (F.when(F.col("t0").isNull() | (F.col("time") < F.col("t0")), F.array(F.lit(0).cast("long")))
              .when(F.col("time") == F.col("t0"), F.sequence(F.lit(0).cast("long"), F.col("r")))
@@ -145,6 +147,6 @@ def to_gps(trace: DataFrame) -> DataFrame:
 def add_noise(trace: DataFrame, nodes: DataFrame, seed: int, fraction: float = 0.05) -> DataFrame:
     """The whole noise job: incidents stall vehicles, rows are lost, and
     positions become latitude and longitude.  Speed, pos and slope are removed."""
-    incidents = sample_incidents(trace, nodes, seed)
+    incidents = sample_incidents(trace, nodes, seed).cache()
     stalled = stall_vehicles(trace.select(*NOISY_COLUMNS), incidents)
     return to_gps(drop_observations(stalled, fraction, seed)).select(*NOISY_COLUMNS)
