@@ -104,7 +104,7 @@ def run_expected_source_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         "node_id", "node", "side", "weekday", "totalmin", "expected")
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 TRIMMED_CTE = """trimmed AS (
   SELECT trim(rc_station) AS rc_station, trim(year) AS year, trim(month) AS month, trim(day) AS day,
          trim(day_of_week) AS day_of_week, trim(collection_interval) AS collection_interval,

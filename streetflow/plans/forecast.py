@@ -180,7 +180,7 @@ def run_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.feature_correlation(frame(spark, data_dir), CORRELATED)
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 
 
 FRAME_CTE = EDGE_PANEL_CTE + """,

@@ -42,7 +42,7 @@ def run_ingest_trace_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRACE_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables as views): the flattened, typed trace.
+# Expected-result SQL (DuckDB, tables as views): the flattened, typed trace.
 TRACE_INGEST_SQL = """
 WITH elements AS (SELECT _time, unnest(vehicle) AS v FROM timesteps)
 SELECT CAST(trunc(_time) AS BIGINT) AS time, v._id AS id, v._x AS x, v._y AS y,

@@ -215,7 +215,7 @@ def run_edge_features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(table_path).select(*DAILY_COLUMNS)
 
 
-# Reference SQL (DuckDB, tables as views) for the panel and its summaries.
+# Expected-result SQL (DuckDB, tables as views) for the panel and its summaries.
 KNOWN_EDGE_GEOMETRY_SQL = """
 known_geometry AS (
   SELECT e.id AS edge, e."from" AS "from", e."to" AS "to",

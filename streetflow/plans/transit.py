@@ -57,7 +57,7 @@ def run_index_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.index_stops(table(spark, data_dir, "bus_lines"), table(spark, data_dir, "bus_stops"))
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 ROUTE_EDGES_CTE = """route_edges AS (
   SELECT id, CASE WHEN trim(edges) = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(trim(edges), ' +') END AS e
   FROM planned_routes)"""

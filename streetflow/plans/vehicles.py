@@ -131,7 +131,7 @@ def run_validate_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_rows.filter(F.col("status") == "ok").select(*cols)
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 ONE_ROW_PER_SECOND_CTE = """dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id, time

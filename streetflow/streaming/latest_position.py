@@ -58,7 +58,7 @@ def run_vehicle_latest_position_upsert(spark: SparkSession, data_dir: str) -> Da
         "id", "time", "x", "y", "angle", "type", "speed", "pos", "lane", "slope")
 
 
-# Reference SQL (DuckDB, tables as views): the final table after all batches.
+# Expected-result SQL (DuckDB, tables as views): the final table after all batches.
 LATEST_POSITION_SQL = """
 SELECT id, time, x, y, angle, type, speed, pos, lane, slope FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC, lane ASC NULLS LAST, x, y,

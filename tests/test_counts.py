@@ -1,4 +1,4 @@
-"""Traffic-count queries against reference SQL and exact cases."""
+"""Traffic-count queries against expected-result SQL and exact cases."""
 
 import pytest
 

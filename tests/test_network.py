@@ -1,4 +1,4 @@
-"""Network and trace-to-graph queries against reference SQL, and exact cases."""
+"""Network and trace-to-graph queries against expected-result SQL, and exact cases."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""The edge congestion panel and its summaries against reference SQL."""
+"""The edge congestion panel and its summaries against expected-result SQL."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Route and timetable queries against reference SQL, and route laws."""
+"""Route and timetable queries against expected-result SQL, and route laws."""
 
 import pytest
 from pyspark.sql import functions as F

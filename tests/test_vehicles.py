@@ -1,4 +1,4 @@
-"""Per-vehicle queries against reference SQL, exact cases and sample laws."""
+"""Per-vehicle queries against expected-result SQL, exact cases and sample laws."""
 
 import pytest
 from pyspark.sql import functions as F
