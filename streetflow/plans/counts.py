@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streetflow.operators import counts as tc
 from streetflow.operators.network import node_roles, node_sides
 from streetflow.plans.common import table
+from streetflow.plans.network import NODE_ROLES_SQL
 from streetflow.session import run_dir
 from streetflow.sources.files import report_lines, write_report
 
@@ -198,3 +199,17 @@ SELECT r.node_id, CAST(regexp_extract(f.wname, '([0-9]+)$', 1) AS INTEGER) AS we
 FROM relative r JOIN factors f ON f.minute_of_day = r.totalmin
 WHERE r.ratio IS NOT NULL
 """
+
+SOURCE_COVERAGE_SQL = f"""WITH roles AS ({NODE_ROLES_SQL}),
+counted AS ({NODE_RATES_SQL}),
+sources AS (
+  SELECT id, vertex_id,
+         CASE WHEN split_part(id, '_', 2) = '60' THEN 'south' WHEN split_part(id, '_', 2) = '88' THEN 'north'
+              WHEN split_part(id, '_', 1) = '12' THEN 'west' WHEN split_part(id, '_', 1) = 'Ashton' THEN 'east'
+         END AS side,
+         vertex_id NOT IN (SELECT node_id FROM counted) AS missing
+  FROM roles WHERE role IN ('source', 'source_sink'))
+SELECT side, count(*) FILTER (WHERE missing) AS missing, count(*) AS total,
+       coalesce(list_sort(list(vertex_id) FILTER (WHERE missing)), []) AS missing_nodes
+FROM sources GROUP BY side
+"""

@@ -221,3 +221,33 @@ ranked AS (
   FROM good)
 SELECT time, id, x, y, angle, type, speed, pos, lane, slope, 'ok' AS status FROM ranked WHERE rn = 1
 """
+
+_FEATURES_CTE = "WITH features AS (" + VEHICLE_FEATURES_SQL + ")"
+
+DESCRIBE_FEATURES_SQL = _FEATURES_CTE + """,
+long AS (
+  UNPIVOT (SELECT CAST(maxSpeed AS DOUBLE) AS maxSpeed, CAST(averageSpeed AS DOUBLE) AS averageSpeed,
+                  CAST(hour AS DOUBLE) AS hour, CAST(minute AS DOUBLE) AS minute,
+                  CAST(start_vertex_id AS DOUBLE) AS start_vertex_id,
+                  CAST(stop_vertex_id AS DOUBLE) AS stop_vertex_id, CAST(turnsCount AS DOUBLE) AS turnsCount
+           FROM features)
+  ON maxSpeed, averageSpeed, hour, minute, start_vertex_id, stop_vertex_id, turnsCount
+  INTO NAME feature VALUE value)
+SELECT feature, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev,
+       min(value) AS min, max(value) AS max
+FROM long GROUP BY feature
+"""
+
+SCALED_FEATURES_SQL = _FEATURES_CTE + """,
+sd AS (SELECT stddev_samp(maxSpeed) AS a, stddev_samp(averageSpeed) AS b, stddev_samp(turnsCount) AS c,
+              stddev_samp(hour) AS d FROM features)
+SELECT id, CASE WHEN coalesce(a, 0) = 0 THEN 0.0 ELSE maxSpeed / a END AS maxSpeed,
+       CASE WHEN coalesce(b, 0) = 0 THEN 0.0 ELSE averageSpeed / b END AS averageSpeed,
+       CASE WHEN coalesce(c, 0) = 0 THEN 0.0 ELSE turnsCount / c END AS turnsCount,
+       CASE WHEN coalesce(d, 0) = 0 THEN 0.0 ELSE hour / d END AS hour
+FROM features CROSS JOIN sd
+"""
+
+CLASS_COUNTS_SQL = _FEATURES_CTE + """
+SELECT type, count(*) AS vehicles, count(*) / sum(count(*)) OVER () AS share FROM features GROUP BY type
+"""

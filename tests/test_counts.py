@@ -16,6 +16,7 @@ CASES = [
     ("run_smooth_rates", counts.SMOOTH_RATES_SQL),
     ("run_relative_rates", counts.RELATIVE_RATES_SQL),
     ("run_expected_demand", counts.EXPECTED_DEMAND_SQL),
+    ("run_source_coverage", counts.SOURCE_COVERAGE_SQL),
 ]
 
 

@@ -19,6 +19,9 @@ CASES = [
     ("run_reported_max_speed", vehicles.REPORTED_MAX_SPEED_SQL),
     ("run_trip_durations", vehicles.TRIP_DURATIONS_SQL),
     ("run_validate_trace", vehicles.VALIDATE_TRACE_SQL),
+    ("run_describe_features", vehicles.DESCRIBE_FEATURES_SQL),
+    ("run_scaled_features", vehicles.SCALED_FEATURES_SQL),
+    ("run_class_counts", vehicles.CLASS_COUNTS_SQL),
 ]
 
 
