@@ -37,19 +37,25 @@ def write_panel(panel: DataFrame, path: str, delta: int = INTERVAL_SECONDS) -> N
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
-def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_panel(spark: SparkSession, data_dir: str, delta: int = INTERVAL_SECONDS) -> DataFrame:
     """The edge panel of a data folder, computed but not stored."""
     trace, edges, nodes = inputs(spark, data_dir)
-    return ed.edge_features(trace, edges, nodes)
+    return ed.edge_features(trace, edges, nodes, delta)
 
 
-def run_edge_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_edge_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      delta: int = INTERVAL_SECONDS) -> DataFrame:
     """Compute the congestion panel, store it by day and return the stored rows."""
     path = out_dir or os.path.join(run_dir(spark, "edge_features"), "panel")
-    write_panel(build_panel(spark, data_dir), path)
+    write_panel(build_panel(spark, data_dir, delta), path, delta)
     return spark.read.parquet(path).select(*ed.PANEL_COLUMNS)
 
 
+def run_edge_features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The congestion panel at one-hour intervals, stored by day."""
+    return run_edge_features(spark, data_dir, delta=3600)
+
+
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel of a data folder, stored once per session and reused by the
     jobs that start from it."""
@@ -225,16 +231,18 @@ known_geometry AS (
   FROM (SELECT DISTINCT * FROM road_edges) e
   JOIN road_nodes a ON a.id = e."from" JOIN road_nodes b ON b.id = e."to")"""
 
-EDGE_PANEL_CTE = "WITH" + KNOWN_EDGE_GEOMETRY_SQL + """,
+def edge_panel_cte(delta: int) -> str:
+    """The panel as a DuckDB CTE named ``panel`` for intervals of ``delta`` seconds."""
+    return "WITH" + KNOWN_EDGE_GEOMETRY_SQL + f""",
 observed AS (
-  SELECT DISTINCT regexp_replace(lane, '_[0-9]+$', '') AS edge, time // 900 AS interval_id, type, id, time
+  SELECT DISTINCT regexp_replace(lane, '_[0-9]+$', '') AS edge, time // {delta} AS interval_id, type, id, time
   FROM positions WHERE lane IS NOT NULL),
 type_counts AS (
   SELECT o.edge, o.interval_id,
          count(*) FILTER (WHERE o.type = 'Car1') AS c1, count(*) FILTER (WHERE o.type = 'Car2') AS c2,
          count(*) FILTER (WHERE o.type = 'Car3') AS c3, count(*) FILTER (WHERE o.type = 'Bus') AS cb
   FROM observed o JOIN known_geometry g ON g.edge = o.edge GROUP BY o.edge, o.interval_id),
-span AS (SELECT unnest(range(min(time) // 900, max(time) // 900 + 1)) AS interval_id FROM positions),
+span AS (SELECT unnest(range(min(time) // {delta}, max(time) // {delta} + 1)) AS interval_id FROM positions),
 filled AS (
   SELECT g.edge, g."from", g."to", g.numLanes, g.edge_length, g.edge_area, s.interval_id,
          coalesce(c.c1, 0) AS tot_car1_count, coalesce(c.c2, 0) AS tot_car2_count,
@@ -248,18 +256,24 @@ panel AS (
   SELECT edge, "from", "to", numLanes, edge_length, edge_area, interval_id, tot_car1_count,
          tot_car2_count, tot_car3_count, tot_bus_count, tot_vehicle_count,
          tot_vehicle_count / edge_area AS t_0_density,
-         CAST((interval_id * 900 + 899) // 604800 AS INTEGER) AS week,
-         CAST(((interval_id * 900 + 899) % 604800) // 86400 AS INTEGER) AS day_of_week,
-         CAST(((interval_id * 900 + 899) % 86400) // 3600 AS INTEGER) AS hour_of_day,
-         CAST(((interval_id * 900 + 899) % 3600) // 60 AS INTEGER) AS minute_of_hour,
+         CAST((interval_id * {delta} + {delta - 1}) // 604800 AS INTEGER) AS week,
+         CAST(((interval_id * {delta} + {delta - 1}) % 604800) // 86400 AS INTEGER) AS day_of_week,
+         CAST(((interval_id * {delta} + {delta - 1}) % 86400) // 3600 AS INTEGER) AS hour_of_day,
+         CAST(((interval_id * {delta} + {delta - 1}) % 3600) // 60 AS INTEGER) AS minute_of_hour,
          tot_vehicle_count / edge_area - lag(tot_vehicle_count / edge_area, 1) OVER w AS delta_1,
          tot_vehicle_count / edge_area - lag(tot_vehicle_count / edge_area, 2) OVER w AS delta_2,
          tot_vehicle_count / edge_area - lag(tot_vehicle_count / edge_area, 3) OVER w AS delta_3
   FROM weighted WINDOW w AS (PARTITION BY edge ORDER BY interval_id))
 """
 
+
+EDGE_PANEL_CTE = edge_panel_cte(INTERVAL_SECONDS)
+
 EDGE_FEATURES_SQL = EDGE_PANEL_CTE + "SELECT * FROM panel"
 
+HOURLY_SECONDS = 3600
+EDGE_FEATURES_HOURLY_SQL = edge_panel_cte(HOURLY_SECONDS) + "SELECT * FROM panel"
+
 EDGE_SECOND_OCCUPANCY_SQL = "WITH" + KNOWN_EDGE_GEOMETRY_SQL + """,
 observed AS (
   SELECT DISTINCT regexp_replace(lane, '_[0-9]+$', '') AS edge, time, type, id

@@ -15,6 +15,10 @@ def test_edge_features_matches_sql(spark, data_root, sf):
     assert_matches(panel.run_edge_features(spark, d), panel.EDGE_FEATURES_SQL, d)
 
 
+def test_hourly_panel_matches_sql(spark, small_dir):
+    assert_matches(panel.run_edge_features_hourly(spark, small_dir), panel.EDGE_FEATURES_HOURLY_SQL, small_dir)
+
+
 def test_edge_features_on_odd_rows(spark, data_root):
     d = f"{data_root}/odd"
     assert_matches(panel.run_edge_features(spark, d), panel.EDGE_FEATURES_SQL, d)
