@@ -225,3 +225,12 @@ FEATURE_CORRELATION_SQL = FRAME_CTE + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
     f"THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS corr FROM frame"
     for a in CORRELATED for b in CORRELATED)
+
+
+def run_forecast_error_by_hour(spark: SparkSession, data_dir: str, name: str = "gaussian") -> DataFrame:
+    """Test-period error of the routing forecast model per hour of day, to
+    show when the forecast is weakest."""
+    model, _, test = fit_and_score(spark, data_dir, name)
+    scored = (model.transform(test)
+              .withColumn("hour", F.floor(F.col("minute_of_day") / 60).cast("int")))
+    return ev.regression_metrics(scored, by=["hour"]).select("hour", "n", "rmse", "mse", "r2", "mae")

@@ -116,3 +116,11 @@ def test_threshold_search_has_one_best(spark, medium_dir):
     best = [r for r in rows if r.is_best][0]
     assert best.f1 == max(r.f1 for r in rows)
     assert all(0 <= r.f1 <= 1 for r in rows)
+
+
+def test_forecast_error_by_hour_partitions_the_test_rows(spark, small_dir):
+    out = forecast.run_forecast_error_by_hour(spark, small_dir).collect()
+    _, _, test = forecast.fit_and_score(spark, small_dir, "gaussian")
+    assert sum(r.n for r in out) == test.count()
+    assert len({r.hour for r in out}) == len(out) and all(0 <= r.hour < 24 for r in out)
+    assert all(r.rmse == pytest.approx(math.sqrt(r.mse)) and r.mae <= r.rmse + 1e-12 for r in out)
