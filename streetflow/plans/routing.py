@@ -11,7 +11,7 @@ from streetflow.operators import metrics as ev
 from streetflow.operators import routing as ro
 from streetflow.operators.network import index_nodes
 from streetflow.plans.common import table
-from streetflow.plans.forecast import slot_density_forecast, train_density_forecaster
+from streetflow.plans.forecast import fit_and_score, frame, slot_density_forecast, train_density_forecaster
 from streetflow.plans.panel import stored_panel
 from streetflow.session import run_dir, work_dir
 from streetflow.sources.files import report_lines, write_report
@@ -125,3 +125,46 @@ def forecast_route_recommendation(spark: SparkSession, data_dir: str, week=1, da
 
 def run_forecast_route_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_route_recommendation(spark, data_dir)
+
+
+def route_cost_comparison(spark: SparkSession, data_dir: str, day: int = 3, source: str = DEFAULT_SOURCE,
+                          sink: str = DEFAULT_SINK) -> DataFrame:
+    """For every interval of one day: the best route under forecast densities,
+    the best under true densities, and what the forecast route really costs.
+
+    All (interval, scenario) graphs are searched together, one slot each.
+    ``regret`` is the true cost of the forecast route minus the best true cost.
+    """
+    work_dir(spark)
+    edges, nodes = _graph(spark, data_dir)
+    model, _, _ = fit_and_score(spark, data_dir, "gaussian")
+    per_day = 86400 // 900
+    rows = (frame(spark, data_dir, keep_unlabelled=True)
+            .filter((F.col("interval_id") >= day * per_day) & (F.col("interval_id") < (day + 1) * per_day)))
+    scored = model.transform(rows).select("edge", "interval_id", "prediction", "label").cache()
+    scenarios = scored.select("edge", "interval_id", F.col("prediction").alias("predicted"),
+                              F.col("label").alias("actual")).unpivot(
+        ["edge", "interval_id"], ["predicted", "actual"], "scenario", "weight")
+    weights = scenarios.select(F.concat_ws(":", F.col("interval_id").cast("string"), "scenario").alias("slot"),
+                               "edge", "weight")
+    weighted = ro.weight_edges(weights, edges, nodes, default=None)
+    slots = weights.select("slot").distinct()
+    routes = (ro.shortest_path(weighted, _vertex(nodes, source), _vertex(nodes, sink), slots)
+              .withColumn("interval_id", F.split_part("slot", F.lit(":"), F.lit(1)).cast("long"))
+              .withColumn("scenario", F.split_part("slot", F.lit(":"), F.lit(2))))
+    predicted = routes.filter(F.col("scenario") == "predicted").select(
+        "interval_id", F.col("path").alias("predicted_path"), F.col("cost").alias("predicted_cost"))
+    actual = routes.filter(F.col("scenario") == "actual").select(
+        "interval_id", F.col("path").alias("actual_path"), F.col("cost").alias("actual_cost"))
+    true_weights = scored.select("interval_id", "edge", F.greatest(F.col("label"), F.lit(0.0)).alias("w"))
+    realised = (predicted.select("interval_id", F.explode(F.split("predicted_path", " ")).alias("edge"))
+                .join(true_weights, ["interval_id", "edge"], "left")
+                .groupBy("interval_id").agg(F.sum("w").alias("predicted_route_true_cost")))
+    return (predicted.join(actual, "interval_id", "full").join(realised, "interval_id", "left")
+            .withColumn("regret", F.col("predicted_route_true_cost") - F.col("actual_cost"))
+            .select("interval_id", "predicted_path", "predicted_cost", "actual_path", "actual_cost",
+                    "predicted_route_true_cost", "regret"))
+
+
+def run_route_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_cost_comparison(spark, data_dir)

@@ -151,3 +151,12 @@ def test_observed_routes_match_a_local_search(spark, small_dir):
     edges = route.path.split(" ")
     ends = [re.match(r"^([^_:]+_[0-9]+)to([^_:]+_[0-9]+)$", e).groups() for e in edges]
     assert all(a[1] == b[0] for a, b in zip(ends, ends[1:]))
+
+
+def test_forecast_route_never_beats_the_true_best(spark, small_dir):
+    rows = routing.route_cost_comparison(spark, small_dir, day=3).collect()
+    assert len(rows) == 96
+    for r in rows:
+        if r.actual_cost is not None and r.predicted_route_true_cost is not None:
+            assert r.regret >= -1e-12
+            assert r.predicted_route_true_cost == pytest.approx(r.actual_cost + r.regret)
