@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetflow.operators import edges as ed
 from streetflow.operators import perturb as pt
+from streetflow.operators import vehicles as ve
 from streetflow.plans.common import table
 from streetflow.session import run_dir
 
@@ -31,3 +33,17 @@ def run_add_trace_noise(spark: SparkSession, data_dir: str, seed: int = NOISE_SE
     (noisy.withColumn("day", day).repartition("day").write.mode("overwrite")
      .partitionBy("day").parquet(path))
     return spark.read.parquet(path).select(*pt.NOISY_COLUMNS)
+
+
+def run_noisy_edge_features(spark: SparkSession, data_dir: str, seed: int = NOISE_SEED) -> DataFrame:
+    """The congestion panel computed from the noisy trace, as the forecasts
+    are trained on noisy data."""
+    noisy = pt.add_noise(table(spark, data_dir, "positions"), table(spark, data_dir, "road_nodes"), seed)
+    return ed.edge_features(noisy, table(spark, data_dir, "road_edges"), table(spark, data_dir, "road_nodes"))
+
+
+def run_noisy_vehicle_features(spark: SparkSession, data_dir: str, seed: int = NOISE_SEED) -> DataFrame:
+    """Vehicle features from the noisy trace; speeds are then in thousandths
+    of a degree per second, since positions are latitude and longitude."""
+    noisy = pt.add_noise(table(spark, data_dir, "positions"), table(spark, data_dir, "road_nodes"), seed)
+    return ve.vehicle_features(noisy, table(spark, data_dir, "road_edges"), table(spark, data_dir, "road_nodes"))

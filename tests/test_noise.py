@@ -61,3 +61,20 @@ def test_whole_noise_job_outputs_coordinates_in_degrees(spark, small_dir):
     assert out.columns == ["time", "id", "x", "y", "angle", "type", "lane"]
     bounds = out.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     assert 40 < bounds[0] <= bounds[1] < 41 and -75 < bounds[2] <= bounds[3] < -73
+
+
+def test_noisy_panel_is_gap_free_and_consistent(spark, small_dir):
+    out = noise.run_noisy_edge_features(spark, small_dir)
+    edges = out.select("edge").distinct().count()
+    span = out.agg(F.max("interval_id") - F.min("interval_id") + 1).first()[0]
+    assert out.count() == edges * span
+    bad = out.filter(F.abs(F.col("t_0_density") - F.col("tot_vehicle_count") / F.col("edge_area")) > 1e-12)
+    assert bad.count() == 0
+
+
+def test_noisy_vehicle_speeds_are_in_degree_units(spark, small_dir):
+    noisy = noise.run_noisy_vehicle_features(spark, small_dir)
+    clean = load_table(spark, small_dir, "positions")
+    assert noisy.count() > 0
+    # A car at tens of metres per second moves well under a thousandth of a degree per second.
+    assert noisy.agg(F.percentile_approx("maxSpeed", 0.5)).first()[0] < clean.agg(F.max("speed")).first()[0]
