@@ -24,6 +24,7 @@ def cumulative_sums(df: DataFrame, order_col: str, sum_cols: list[str], descendi
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0))
                                         .alias(f"_o_{c}") for c in sum_cols])
     inside = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    # One offset row per range partition.
     return (ranged.join(F.broadcast(offsets), "_part")
             .select(*df.columns, *[(F.sum(c).over(inside) + F.col(f"_o_{c}")).alias(c + suffix)
                                    for c in sum_cols]))

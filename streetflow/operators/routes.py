@@ -76,7 +76,7 @@ def route_catalogue(routes: DataFrame, nodes: DataFrame, avenues=AVENUES_WEST_TO
     r = routes.select(split_edges(F.col("edges")).alias("_e")).filter(F.size("_e") > 0)
     node_names = F.concat(F.array(edge_from(F.element_at("_e", 1))),
                           F.transform("_e", lambda e: edge_to(e)))
-    vmap = F.broadcast(_node_map(nodes))
+    vmap = broadcast_if_small(_node_map(nodes))
     with_path = (r.crossJoin(vmap)
                  .select(F.transform(node_names, lambda n: F.element_at(F.col("_vmap"), n)).alias("path"),
                          F.size("_e").cast("int").alias("length"),
@@ -107,7 +107,7 @@ def enumerate_routes(edges: DataFrame, nodes: DataFrame, max_nodes: int, min_nod
         F.col("id").alias("source"), F.col("vertex_id").alias("source_vertex"))
     sinks = roles.filter(F.col("role").isin("sink", "source_sink")).select(
         F.col("id").alias("sink"), F.col("vertex_id").alias("sink_vertex"))
-    vmap = F.broadcast(_node_map(nodes))
+    vmap = broadcast_if_small(_node_map(nodes))
     net = broadcast_if_small(known_edges(edges, nodes).select(
         F.col("from").alias("current"), F.col("to").alias("_next")).distinct())
     frontier = (sources.crossJoin(broadcast_if_small(sinks))
@@ -154,6 +154,7 @@ def expand_timetable(lines: DataFrame, days=range(0, 14), stop_seconds: int = ST
                                                    F.lit(stop_seconds).alias("duration")))
     hours = lines.select("busroute", "start_min", stops.alias("stops"),
                          F.explode(F.array_distinct("active_hrs")).alias("hour"))
+    # One row per requested day: bounded by the parameter.
     return (hours.crossJoin(F.broadcast(day_df))
             .select("busroute", "day", "hour",
                     (F.col("day").cast("long") * 86400 + F.col("hour") * 3600
@@ -168,7 +169,7 @@ def index_stops(lines: DataFrame, stops: DataFrame) -> DataFrame:
     ranked = names.withColumn("station_index",
                               (F.dense_rank().over(Window.orderBy("stop")) - 1).cast("int"))
     lanes = stops.select(F.col("id").alias("stop"), edge_of_lane(F.col("lane")).alias("edge"))
-    return (positioned.join(F.broadcast(ranked), "stop")
+    return (positioned.join(broadcast_if_small(ranked), "stop")
             .join(broadcast_if_small(lanes), "stop", "left")
             .select("busroute", F.col("position").cast("int").alias("position"), "stop",
                     "station_index", "edge"))

@@ -65,6 +65,7 @@ def histogram(df: DataFrame, cols, bins: int = 50, name: str = "measure",
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), 0).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
+    # One range row per measured column and one row per bin: bounded by the call.
     counts = (long.join(F.broadcast(ranges), name).withColumn("bin", b)
               .groupBy(name, "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = ranges.crossJoin(F.broadcast(_bins(bins, spark)))
@@ -110,6 +111,7 @@ def class_histogram(features: DataFrame, cols, keep_fraction_col: str = "_keep",
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), 0).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(bins - 1))).cast("int")
+    # One range row per feature, one row per class and bin: bounded by the call.
     counts = (long.filter(F.col(keep_fraction_col)).join(F.broadcast(ranges), "feature")
               .withColumn("bin", b)
               .groupBy("feature", F.col(class_col).alias("class"), "bin")

@@ -141,6 +141,7 @@ def run_logistic_threshold_search(spark: SparkSession, data_dir: str,
     grid = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
     pred = F.col("probability") > F.col("threshold")
     lab = F.col("label") == 1
+    # One row per candidate threshold.
     per_fold = (scored.crossJoin(F.broadcast(grid)).groupBy("threshold", "fold")
                 .agg(F.count_if(pred & lab).alias("tp"), F.count_if(pred & ~lab).alias("fp"),
                      F.count_if(~pred & lab).alias("fn")))

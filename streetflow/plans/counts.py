@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetflow.functions.sizing import broadcast_if_small
 from streetflow.operators import counts as tc
 from streetflow.operators.network import node_roles, node_sides
 from streetflow.plans.common import table
@@ -101,7 +102,7 @@ def run_expected_source_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = node_roles(table(spark, data_dir, "road_nodes"), table(spark, data_dir, "road_edges"))
     sources = roles.filter(F.col("role").isin("source", "source_sink")).select(
         F.col("vertex_id").cast("int").alias("node_id"), F.col("id").alias("node"), "side")
-    return demand.join(F.broadcast(sources), "node_id").select(
+    return demand.join(broadcast_if_small(sources), "node_id").select(
         "node_id", "node", "side", "weekday", "totalmin", "expected")
 
 

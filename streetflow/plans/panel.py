@@ -214,7 +214,7 @@ def run_edge_features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFr
     (trace.select("time", "id", "type", "lane").withColumn("day", day).repartition("day")
      .write.mode("overwrite").partitionBy("day").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    geometry = F.broadcast(edge_geometry(edges, nodes).cache())
+    geometry = broadcast_if_small(edge_geometry(edges, nodes).cache())
     for d in trace_days(staged):
         upsert_edge_day(spark, staged.filter(F.col("day") == d), geometry, d, table_path)
     geometry.unpersist()
