@@ -10,6 +10,7 @@ are then compared in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -96,7 +97,7 @@ def group_bits(both: np.ndarray, total: int, partitions: int) -> list[list[int]]
 def allot_thresholds(costs: list[list[float]], total: int) -> list[int]:
     """Thresholds from -1 (unused) up, with sum ``total`` and the least summed cost.
 
-    ``costs[i][t]`` is the expected number of candidates of partition i at threshold t.
+    ``costs[i][t]`` is the expected number of lookups and candidates of partition i at threshold t.
     """
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for cost in costs:
@@ -132,14 +133,18 @@ def plan_partitions(prints: DataFrame, max_distance: int, partitions: int | None
     differ = np.clip(2 * share * (1 - share), 0, 0.5)
     costs = []
     for bits in groups:
+        # A full bucket costs a row for each value near its fingerprints, not for each pair.
+        n = F.col("count").cast("double")
         same = prints.groupBy(_part(F.col("fp"), bits).alias("v")).count().agg(
-            F.sum(F.col("count").cast("double") * F.col("count"))).first()[0] or 0.0
+            F.sum(n * F.least(n, F.lit(BITS + 1)))).first()[0] or 0.0
         # From pairs that agree to pairs that differ in up to t bits: sums over sets of t bits.
         sets = [1.0] + [0.0] * max_distance
         for b in bits:
             for t in range(max_distance, 0, -1):
                 sets[t] += sets[t - 1] * differ[b] / (1 - differ[b])
-        costs.append([same * sum(sets[:t + 1]) for t in range(max_distance + 1)])
+        # Each fingerprint is looked up once for every way to flip up to t bits.
+        probes = [total * sum(math.comb(len(bits), i) for i in range(t + 1)) for t in range(max_distance + 1)]
+        costs.append([same * sum(sets[:t + 1]) + probes[t] for t in range(max_distance + 1)])
     chosen = allot_thresholds(costs, max_distance - partitions + 1)
     return [(bits, t) for bits, t in zip(groups, chosen) if t >= 0]
 
