@@ -155,9 +155,9 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 2, max_bucket: i
     ``prints`` has distinct fingerprints.  In a bucket of up to ``max_bucket``
     fingerprints every pair is compared.  Fingerprints that meet in fuller
     buckets are linked without pairs: each is put under all values within half
-    the distance, and those that share a value are within the distance.
+    the distance (for an odd one, half rounded down or up), and those that share
+    a value are within the distance.
     """
-    reach = max_distance // 2
     probes = None
     for i, (bits, t) in enumerate(plan_partitions(prints, max_distance)):
         rows = prints.select("fp", F.lit(i).alias("part"), F.explode(_flips(bits, t)).alias("flip"),
@@ -174,10 +174,13 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 2, max_bucket: i
              .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
              .select("a", "b"))
     crowded = probes.where("full").select("fp").distinct()
-    hubs = crowded.select("fp", F.explode(_flips(list(range(BITS)), reach)).alias("flip")).select(
-        "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("hub"))
-    shared = hubs.groupBy("hub").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low < high")
-    return pairs.union(hubs.join(shared, "hub").where("fp > low").select("fp", "low"))
+    around = lambda reach: crowded.select(
+        "fp", F.explode(_flips(list(range(BITS)), reach)).alias("flip")).select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("hub"))
+    near, far = around(max_distance // 2), around(max_distance - max_distance // 2)
+    shared = near.groupBy("hub").agg(F.min("fp").alias("low"), F.max("fp").alias("high"))
+    if max_distance % 2 == 0:
+        shared = shared.where("low < high")
+    return pairs.union(far.join(shared, "hub").where("fp != low").select("fp", "low"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,

@@ -44,22 +44,27 @@ def model_votes(votes: np.ndarray, counts: np.ndarray, prior: float, rounds: int
     voters that agree with it beyond what the class explains.
     """
     n = counts / max(counts.sum(), 1)
-    weight = np.ones(votes.shape[1])
+
+    def class_shares(posterior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each voter votes on toxic and on other texts."""
+        return tuple(np.clip((n @ (w[:, None] * votes) + 1e-4) / (n @ w + 2e-4), 1e-4, 1 - 1e-4)
+                     for w in (posterior, 1 - posterior))
+
+    def judge(p1: np.ndarray, p0: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        odds = (votes * np.log(p1 / p0) + (1 - votes) * np.log((1 - p1) / (1 - p0))) @ weight
+        return 1 / (1 + np.exp(-np.clip(odds + np.log(prior / (1 - prior)), -30, 30)))
+
     posterior = np.clip(votes.mean(axis=1) * 4, 0.02, 0.98)
-    for step in range(rounds):
-        one, zero = n @ (posterior[:, None] * votes), n @ ((1 - posterior)[:, None] * votes)
-        p1 = (one + 1e-3 * 0.5) / (n @ posterior + 1e-3)
-        p0 = (zero + 1e-3 * 0.05) / (n @ (1 - posterior) + 1e-3)
-        p1, p0 = np.clip(p1, 1e-4, 1 - 1e-4), np.clip(p0, 1e-4, 1 - 1e-4)
-        if step % 20 == 19:
-            # Correlation of the votes that is left once the class is known.
-            left = votes - (posterior[:, None] * p1 + (1 - posterior)[:, None] * p0)
-            joint = left.T @ (n[:, None] * left)
-            size = np.sqrt(np.maximum(np.diag(joint), 1e-12))
-            weight = 1 / (np.abs(joint / np.outer(size, size)) > 0.5).sum(axis=1).clip(1)
-        odds = np.log(prior / (1 - prior)) + (votes * np.log(p1 / p0) + (1 - votes) * np.log((1 - p1) / (1 - p0))) @ weight
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior, (p1 + 1 - p0) / 2, weight
+    for _ in range(rounds):
+        p1, p0 = class_shares(posterior)
+        posterior = judge(p1, p0, np.ones(votes.shape[1]))
+    # Correlation of the votes that is left once the class is known.
+    left = votes - (posterior[:, None] * p1 + (1 - posterior)[:, None] * p0)
+    joint = left.T @ (n[:, None] * left)
+    size = np.sqrt(np.maximum(np.diag(joint), 1e-4))
+    alike = (np.abs(joint / np.outer(size, size)) > 0.5) | np.eye(len(size), dtype=bool)
+    weight = 1 / alike.sum(axis=1)
+    return judge(p1, p0, weight), (p1 + 1 - p0) / 2, weight
 
 
 @dataclass
