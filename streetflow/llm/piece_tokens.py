@@ -26,7 +26,7 @@ WORDS = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 APART = rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*(?:[^{SPACE}\w]|[_¹²³])+|{SPACE}*\d+|{SPACE}+"
 # How many new words a task remembers before it forgets those that it hasn't
 # met since the last time, and the longest word worth remembering.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 48
 
 
@@ -196,15 +196,19 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str =
     don't come back exactly are those that hold the space mark U+2581 itself.
     """
 
+    def one(encoder: PieceEncoder, text: str | None) -> tuple[np.ndarray | None, int, bool | None]:
+        if text is None:
+            return None, 0, None
+        ids = encoder.encode(text)
+        return np.array(ids, dtype=np.int32), len(ids), encoder.decode(ids) == text
+
     @F.pandas_udf("ids array<int>, n_ids int, exact boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(vocabulary)
         for texts in batches:
-            ids = [None if t is None else encoder.encode(t) for t in texts]
-            yield pd.DataFrame({
-                "ids": [None if i is None else np.array(i, dtype=np.int32) for i in ids],
-                "n_ids": [0 if i is None else len(i) for i in ids],
-                "exact": [None if i is None else encoder.decode(i) == t for i, t in zip(ids, texts)]})
+            # Arrays take a fraction of the memory of lists, so only one text's list exists at a time.
+            rows = [one(encoder, t) for t in texts]
+            yield pd.DataFrame(rows, columns=["ids", "n_ids", "exact"])
 
     return docs.withColumn(into, encode(F.col(text_col)))
 
