@@ -2,7 +2,9 @@
 
 Rows are range-partitioned on the order key; each partition's totals (one row
 per partition) are summed into offsets, which are broadcast back and added to
-the running totals inside each partition.
+the running totals inside each partition.  The partitioned rows are
+checkpointed first: a second pass over the plan would sample its own range
+boundaries, and the offsets would belong to other partitions.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetflow.session import work_dir
+
 
 def cumulative_sums(df: DataFrame, order_col: str, sum_cols: list[str], descending: bool = False,
                     partitions: int | None = None, suffix: str = "_cum") -> DataFrame:
@@ -18,7 +22,8 @@ def cumulative_sums(df: DataFrame, order_col: str, sum_cols: list[str], descendi
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id())
+    work_dir(spark)
+    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0))

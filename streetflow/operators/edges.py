@@ -77,15 +77,14 @@ def interval_counts(trace: DataFrame, geometry: DataFrame, delta: int = INTERVAL
                     lengths: dict = VEHICLE_LENGTHS) -> DataFrame:
     """Per known edge and interval: distinct (id, time) of each type, and total.
 
-    The projected observations are hash partitioned once on (edge, interval);
-    the de-duplication and the counts both run inside that partitioning, so
-    there is a single exchange and no map-side hash table over nearly unique
-    keys.  A hot edge is spread over its intervals.
+    The projected observations are hash partitioned on (edge, interval, id) and
+    de-duplicated there, so a hot edge is spread over its vehicles; the counts
+    are aggregated in each partition before a second, small exchange.
     """
     obs = (_observations_on_known_edges(trace, geometry)
            .withColumn("interval_id", interval_of(F.col("time"), delta))
            .select("edge", "interval_id", "type", "id", "time"))
-    obs = obs.repartition(_shuffle_partitions(obs), "edge", "interval_id")
+    obs = obs.repartition(_shuffle_partitions(obs), "edge", "interval_id", "id")
     counts = obs.distinct().groupBy("edge", "interval_id").agg(
         *[F.count_if(F.col("type") == t).alias(c) for t, c in TYPE_COUNT_COLUMNS.items()])
     return counts.withColumn("tot_vehicle_count", _weighted_total(TYPE_COUNT_COLUMNS, lengths))

@@ -200,10 +200,10 @@ def _session():
 
 
 def feature_names(model: PipelineModel, column: str = "features") -> list[str]:
-    """Names of the assembled vector's slots, from the assembler's inputs."""
+    """Names of the input features, in the order of the assembled vector's slots."""
     for stage in model.stages:
         if isinstance(stage, VectorAssembler):
-            return list(stage.getInputCols())
+            return [c.removesuffix("_slot") for c in stage.getInputCols()]
     return []
 
 

@@ -1,12 +1,10 @@
 """Least-weight routes on the directed road graph.
 
-Each slot's graph is bounded by the road network, so by default a slot is
-searched inside one task while slots spread over the cluster.  For graphs too
-large for one task, distances are relaxed Bellman-Ford style as DataFrame rounds: each round joins
-only the vertices improved in the previous round (the frontier) to their
-out-edges, keeps the best candidate per (slot, vertex) and checkpoints the
-state.  Many slots (for example every interval of a day) advance together in
-one job, since the slot is part of every key.
+Distances are relaxed in rounds: each round joins only the vertices improved in
+the previous round (the frontier) to their out-edges, keeps the best candidate
+per (slot, vertex) and checkpoints the state.  Rows are spread by slot and
+vertex, so a single large graph uses the whole cluster, and many slots (for
+example every interval of a day) advance together in one job.
 
 Ties are broken by (cost, hops, path), where the path is the space-separated
 edge ids; a space sorts before every character of an edge id, so comparing
@@ -16,31 +14,31 @@ zero-weight cycles.
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streetflow.operators.network import index_nodes, resolve_edges
 from streetflow.functions.sizing import broadcast_if_small
 
 
+def non_negative(weight: Column) -> Column:
+    """Negative weights count as 0; a missing weight stays missing."""
+    return F.when(weight.isNotNull(), F.greatest(weight.cast("double"), F.lit(0.0)))
+
+
 def weight_edges(weights: DataFrame, edges: DataFrame, nodes: DataFrame,
                  weight_col: str = "weight", edge_col: str = "edge",
                  default: float | None = 0.0) -> DataFrame:
     """Resolved edges with a non-negative weight per slot.
 
     ``weights`` holds (slot, edge, weight); negative weights become 0.  Edges
-    without a weight row in a slot get ``default`` (dropped when None).
+    without a weight in a slot, or with a NULL one, get ``default`` (dropped when None).
     """
     graph = broadcast_if_small(resolve_edges(edges, nodes))
     slots = weights.select("slot").distinct()
     spine = slots.crossJoin(graph)
     w = weights.select("slot", F.col(edge_col).alias("edge_id"),
-                       F.greatest(F.col(weight_col).cast("double"), F.lit(0.0)).alias("weight"))
+                       non_negative(F.col(weight_col)).alias("weight"))
     joined = spine.join(w, ["slot", "edge_id"], "left")
     if default is None:
         joined = joined.filter(F.col("weight").isNotNull())
@@ -49,102 +47,22 @@ def weight_edges(weights: DataFrame, edges: DataFrame, nodes: DataFrame,
     return joined.select("slot", "edge_id", "from_vertex_id", "to_vertex_id", "weight")
 
 
-# Largest per-slot graph searched inside one task; larger graphs are relaxed
-# in distributed rounds.
-MAX_LOCAL_EDGES = 500_000
-
-
-def shortest_distances(weighted: DataFrame, sources: DataFrame, method: str = "auto",
-                       max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def shortest_distances(weighted: DataFrame, sources: DataFrame) -> DataFrame:
     """Best (cost, hops, path, parent) from each slot's source to every vertex
     it reaches; unreached vertices have no row.
 
     ``weighted``: (slot, edge_id, from_vertex_id, to_vertex_id, weight >= 0).
     ``sources``: (slot, source_vertex).
-
-    ``method`` 'local' searches each slot's graph inside one task (slots are
-    spread over the cluster, and each group holds one slot's edges only);
-    'rounds' relaxes the graph in distributed rounds, for graphs too large for
-    one task.  'auto' checks the largest per-slot edge count first.
     """
-    if method == "auto":
-        largest = weighted.groupBy("slot").count().agg(F.max("count")).first()[0] or 0
-        method = "local" if largest <= max_local_edges else "rounds"
-    if method == "local":
-        return local_shortest_distances(weighted, sources)
-    return round_shortest_distances(weighted, sources)
-
-
-def local_shortest_distances(weighted: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per-slot search: rows are grouped by slot (one shuffle) and each slot's
-    bounded graph is searched in its own Arrow batch.
-
-    The search function is defined here so it travels to the Python workers
-    by value, without the package installed there.
-    """
-
-    def _search_slot(group: pd.DataFrame) -> pd.DataFrame:
-        """Least (cost, hops, path) search from the group's source vertex."""
-        source = int(group["source_vertex"].iloc[0])
-        slot = group["slot"].iloc[0]
-        adjacency = defaultdict(list)
-        edges = group.dropna(subset=["edge_id"])
-        for e, a, b, w in zip(edges["edge_id"], edges["from_vertex_id"], edges["to_vertex_id"],
-                              edges["weight"]):
-            adjacency[int(a)].append((str(e), int(b), float(w)))
-        best = {source: (0.0, 0, "", None)}
-        heap = [(0.0, 0, "", source)]
-        settled = set()
-        while heap:
-            cost, hops, path, node = heapq.heappop(heap)
-            if node in settled:
-                continue
-            settled.add(node)
-            for edge, nxt, w in adjacency.get(node, ()):
-                cand = (cost + w, hops + 1, edge if not path else path + " " + edge)
-                if nxt not in best or cand < best[nxt][:3]:
-                    best[nxt] = (*cand, node)
-                    heapq.heappush(heap, (*cand, nxt))
-        return pd.DataFrame({
-            "slot": [slot] * len(best), "vertex": list(best),
-            "cost": [v[0] for v in best.values()], "hops": [v[1] for v in best.values()],
-            "path": [v[2] for v in best.values()],
-            "parent": pd.array([v[3] for v in best.values()], dtype="Int64")})
-
-    schema = T.StructType([
-        T.StructField("slot", sources.schema["slot"].dataType),
-        T.StructField("vertex", T.LongType()), T.StructField("cost", T.DoubleType()),
-        T.StructField("hops", T.IntegerType()), T.StructField("path", T.StringType()),
-        T.StructField("parent", T.LongType())])
-    rows = (sources.select("slot", F.col("source_vertex").cast("long").alias("source_vertex"))
-            .join(weighted.select("slot", "edge_id", "from_vertex_id", "to_vertex_id", "weight"),
-                  "slot", "left"))
-    return rows.groupBy("slot").applyInPandas(_search_slot, schema)
-
-
-def round_shortest_distances(weighted: DataFrame, sources: DataFrame, max_rounds: int | None = None,
-                             partitions: int | None = None) -> DataFrame:
-    """Distributed relaxation rounds over the improved frontier (see module
-    docstring); each round's state is checkpointed to the shared folder."""
-    spark = weighted.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (weighted.select("slot", F.col("from_vertex_id").alias("vertex"), "edge_id",
-                             "to_vertex_id", "weight")
-             .repartition(parts, "slot").cache())
+    edges = weighted.select("slot", F.col("from_vertex_id").alias("vertex"), "edge_id", "to_vertex_id",
+                            "weight").repartition("slot", "vertex").cache()
     best = F.struct("cost", "hops", "path", "parent", "is_new")
-    state = (sources.select("slot", F.col("source_vertex").alias("vertex"))
-             .select("slot", "vertex", F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
-                     F.lit("").alias("path"), F.lit(None).cast("long").alias("parent"),
-                     F.lit(1).alias("is_new"))
-             .repartition(parts, "slot")
-             .checkpoint())
-    limit = max_rounds
-    if limit is None:
-        limit = edges.select("to_vertex_id").union(edges.select("vertex")).distinct().count() + 1
-    rounds = 0
-    while True:
-        frontier = state.filter(F.col("is_new") == 1)
-        candidates = (frontier.select("slot", "vertex", "cost", "hops", "path")
+    state = sources.select("slot", F.col("source_vertex").cast("long").alias("vertex"), F.lit(0.0).alias("cost"),
+                           F.lit(0).alias("hops"), F.lit("").alias("path"), F.lit(None).cast("long").alias("parent"),
+                           F.lit(1).alias("is_new")).checkpoint()
+    # A best path visits no vertex twice, so the rounds end by themselves.
+    while state.filter("is_new = 1").limit(1).count():
+        candidates = (state.filter("is_new = 1").select("slot", "vertex", "cost", "hops", "path")
                       .join(edges, ["slot", "vertex"])
                       .select("slot", F.col("to_vertex_id").alias("vertex"),
                               (F.col("cost") + F.col("weight")).alias("cost"),
@@ -152,29 +70,22 @@ def round_shortest_distances(weighted: DataFrame, sources: DataFrame, max_rounds
                               F.when(F.col("path") == "", F.col("edge_id"))
                               .otherwise(F.concat_ws(" ", "path", "edge_id")).alias("path"),
                               F.col("vertex").alias("parent"), F.lit(1).alias("is_new")))
-        settled = state.withColumn("is_new", F.lit(0))
-        merged = (settled.unionByName(candidates)
-                  .groupBy("slot", "vertex").agg(F.min(best).alias("_b"))
-                  .select("slot", "vertex", "_b.*"))
-        state = merged.repartition(parts, "slot").checkpoint()
-        rounds += 1
-        if state.filter(F.col("is_new") == 1).limit(1).count() == 0:
-            break
-        if rounds > limit:
-            raise RuntimeError("shortest paths did not converge; check for negative weights")
+        state = (state.withColumn("is_new", F.lit(0)).unionByName(candidates)
+                 .groupBy("slot", "vertex").agg(F.min(best).alias("_b"))
+                 .select("slot", "vertex", "_b.*").checkpoint())
     edges.unpersist()
     return state.drop("is_new")
 
 
 def shortest_path(weighted: DataFrame, source_vertex: int, sink_vertex: int,
-                  slots: DataFrame | None = None, method: str = "auto") -> DataFrame:
+                  slots: DataFrame | None = None) -> DataFrame:
     """Route, hop count and cost from source to sink in every slot.
 
     One row per slot; an unreachable sink gives NULL path, hops and cost.
     """
     slot_df = slots if slots is not None else weighted.select("slot").distinct()
     sources = slot_df.select("slot", F.lit(int(source_vertex)).cast("long").alias("source_vertex"))
-    dist = shortest_distances(weighted, sources, method)
+    dist = shortest_distances(weighted, sources)
     at_sink = dist.filter(F.col("vertex") == int(sink_vertex)).select("slot", "path", "hops", "cost")
     return slot_df.join(at_sink, "slot", "left")
 

@@ -31,8 +31,11 @@ def flatten_timesteps(timesteps: DataFrame) -> DataFrame:
 
 
 def write_trace_by_day(trace: DataFrame, path: str) -> None:
-    """Store a trace partitioned by day; only the days present are replaced."""
-    (trace.repartition("day").write.mode("overwrite")
+    """Store a trace partitioned by day; only the days present are replaced.
+
+    Rows of a day are gathered, and a large day is split over several tasks.
+    """
+    (trace.hint("rebalance", F.col("day")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

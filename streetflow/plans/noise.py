@@ -30,7 +30,7 @@ def run_add_trace_noise(spark: SparkSession, data_dir: str, seed: int = NOISE_SE
     noisy = pt.add_noise(table(spark, data_dir, "positions"), table(spark, data_dir, "road_nodes"), seed)
     path = os.path.join(run_dir(spark, "noisy_trace"), "trace")
     day = F.floor(F.col("time") / 86400).cast("int")
-    (noisy.withColumn("day", day).repartition("day").write.mode("overwrite")
+    (noisy.withColumn("day", day).hint("rebalance", F.col("day")).write.mode("overwrite")
      .partitionBy("day").parquet(path))
     return spark.read.parquet(path).select(*pt.NOISY_COLUMNS)
 

@@ -33,7 +33,7 @@ def write_panel(panel: DataFrame, path: str, delta: int = INTERVAL_SECONDS) -> N
     file, however many edge partitions produced it.
     """
     day = F.floor(F.col("interval_id") * delta / SECONDS_PER_DAY).cast("int")
-    (panel.withColumn("day", day).repartition("day")
+    (panel.withColumn("day", day).hint("rebalance", F.col("day"))
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
@@ -211,7 +211,7 @@ def run_edge_features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFr
     base = run_dir(spark, "edge_features_daily")
     table_path, staged_path = os.path.join(base, "panel"), os.path.join(base, "trace_by_day")
     day = F.floor(F.col("time") / SECONDS_PER_DAY).cast("int")
-    (trace.select("time", "id", "type", "lane").withColumn("day", day).repartition("day")
+    (trace.select("time", "id", "type", "lane").withColumn("day", day).hint("rebalance", F.col("day"))
      .write.mode("overwrite").partitionBy("day").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
     geometry = broadcast_if_small(edge_geometry(edges, nodes).cache())

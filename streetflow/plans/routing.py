@@ -156,10 +156,12 @@ def route_cost_comparison(spark: SparkSession, data_dir: str, day: int = 3, sour
         "interval_id", F.col("path").alias("predicted_path"), F.col("cost").alias("predicted_cost"))
     actual = routes.filter(F.col("scenario") == "actual").select(
         "interval_id", F.col("path").alias("actual_path"), F.col("cost").alias("actual_cost"))
-    true_weights = scored.select("interval_id", "edge", F.greatest(F.col("label"), F.lit(0.0)).alias("w"))
+    true_weights = scored.select("interval_id", "edge", ro.non_negative(F.col("label")).alias("w"))
     realised = (predicted.select("interval_id", F.explode(F.split("predicted_path", " ")).alias("edge"))
                 .join(true_weights, ["interval_id", "edge"], "left")
-                .groupBy("interval_id").agg(F.sum("w").alias("predicted_route_true_cost")))
+                .groupBy("interval_id")
+                # Unknown as long as any edge's true density is.
+                .agg(F.when(F.count("w") == F.count("*"), F.sum("w")).alias("predicted_route_true_cost")))
     return (predicted.join(actual, "interval_id", "full").join(realised, "interval_id", "left")
             .withColumn("regret", F.col("predicted_route_true_cost") - F.col("actual_cost"))
             .select("interval_id", "predicted_path", "predicted_cost", "actual_path", "actual_cost",

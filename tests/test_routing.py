@@ -1,5 +1,4 @@
-"""Shortest paths: the nine-node toy graph with three weight snapshots, a
-brute-force check on random weights, ties, zero weights and unreachable sinks."""
+"""Shortest paths: a nine-node grid, a brute-force check on random weights, ties, zero weights and unreachable sinks."""
 
 import heapq
 import random
@@ -15,14 +14,12 @@ from streetflow.plans import routing
 from streetflow.plans.panel import stored_panel
 from streetflow.sources.tables import load_table
 
-# Toy grid: nodes (avenue, street) for avenues 9, 8, 7 and streets 30-32.
-NODE_NAMES = ["9_30", "9_31", "9_32", "8_30", "8_31", "8_32", "7_30", "7_31", "7_32"]
-# Edge weights at 00:15, 00:30 and 00:45.
-TOY_WEIGHTS = {
-    "9_30to8_30": (3, 7, 3), "8_30to7_30": (3, 1, 5), "9_31to9_30": (1, 1, 8), "8_30to8_31": (2, 9, 2),
-    "7_30to7_31": (7, 10, 7), "8_31to9_31": (9, 8, 1), "7_31to8_31": (9, 1, 4), "9_32to9_31": (7, 4, 9),
-    "8_31to8_32": (9, 7, 0), "7_31to7_32": (5, 1, 10), "9_32to8_32": (6, 2, 8), "8_32to7_32": (1, 2, 5),
-}
+# A grid of three avenues by three streets: avenues run north, streets east and, on street 2, also west.
+AVENUES, STREETS = "PQR", (1, 2, 3)
+NODE_NAMES = [f"{a}_{s}" for a in AVENUES for s in STREETS]
+EDGES = ([f"{a}_{s}to{a}_{s + 1}" for a in AVENUES for s in (1, 2)]
+         + [f"{a}_{s}to{b}_{s}" for a, b in zip(AVENUES, AVENUES[1:]) for s in STREETS]
+         + [f"{b}_2to{a}_2" for a, b in zip(AVENUES, AVENUES[1:])])
 
 
 def _weighted(spark, weights_by_slot):
@@ -36,29 +33,27 @@ def _weighted(spark, weights_by_slot):
                                        "to_vertex_id long, weight double")
 
 
-@pytest.mark.parametrize("method", ["local", "rounds"])
-def test_toy_graph_routes(spark, method):
-    slots = {k: {e: w[k] for e, w in TOY_WEIGHTS.items()} for k in range(3)}
-    out = {r.slot: r for r in ro.shortest_path(_weighted(spark, slots), 0, 8, method=method).collect()}
-    assert out[0].path == "9_30to8_30 8_30to8_31 8_31to8_32 8_32to7_32" and out[0].cost == 15
-    assert out[1].path == "9_30to8_30 8_30to7_30 7_30to7_31 7_31to7_32" and out[1].cost == 19
-    assert out[2].path == "9_30to8_30 8_30to8_31 8_31to8_32 8_32to7_32" and out[2].cost == 10
-    assert all(r.hops == 4 for r in out.values())
+def test_cheapest_detour_and_missing_edge(spark):
+    direct = {e: 5 for e in EDGES}
+    detour = direct | {"P_1toP_2": 1, "P_2toQ_2": 1, "Q_2toQ_3": 1, "Q_3toR_3": 1}
+    cut = {e: 1 for e in EDGES if not e.endswith("toR_3")}
+    out = {r.slot: r for r in ro.shortest_path(_weighted(spark, {0: detour, 1: cut}), 0, 8).collect()}
+    assert (out[0].path, out[0].cost, out[0].hops) == ("P_1toP_2 P_2toQ_2 Q_2toQ_3 Q_3toR_3", 4, 4)
+    assert (out[1].path, out[1].cost, out[1].hops) == (None, None, None)
 
 
-@pytest.mark.parametrize("method", ["local", "rounds"])
-def test_unreachable_sink_gives_nulls(spark, method):
-    slots = {0: {e: w[0] for e, w in TOY_WEIGHTS.items()}}
-    row = ro.shortest_path(_weighted(spark, slots), 0, NODE_NAMES.index("9_32"), method=method).first()
-    assert row.path is None and row.cost is None and row.hops is None
+def test_zero_weights_prefer_fewer_hops_then_smaller_path(spark):
+    row = ro.shortest_path(_weighted(spark, {0: {e: 0 for e in EDGES}}), 0, 8).first()
+    assert (row.cost, row.hops, row.path) == (0, 4, "P_1toP_2 P_2toP_3 P_3toQ_3 Q_3toR_3")
 
 
-@pytest.mark.parametrize("method", ["local", "rounds"])
-def test_zero_weights_prefer_fewer_hops_then_smaller_path(spark, method):
-    zero = {0: {e: 0 for e in TOY_WEIGHTS}}
-    row = ro.shortest_path(_weighted(spark, zero), 0, 8, method=method).first()
-    assert row.cost == 0 and row.hops == 4
-    assert row.path == "9_30to8_30 8_30to7_30 7_30to7_31 7_31to7_32"
+def test_missing_weights_stay_missing(spark):
+    nodes = spark.createDataFrame([("P_1", 0.0, 0.0, "x"), ("P_2", 0.0, 9.0, "x")], "id string, x double, y double, type string")
+    edges = spark.createDataFrame([("P_1", "P_2", "P_1toP_2", "4L25")], "from string, to string, id string, type string")
+    weights = spark.createDataFrame([("known", "P_1toP_2", -1.0), ("unknown", "P_1toP_2", None)],
+                                    "slot string, edge string, weight double")
+    weighted = ro.weight_edges(weights, edges, nodes, default=None)
+    assert [(r.slot, r.weight) for r in weighted.collect()] == [("known", 0.0)]
 
 
 def _all_paths(edges, source, sink):
@@ -75,15 +70,14 @@ def _all_paths(edges, source, sink):
     return out
 
 
-@pytest.mark.parametrize("method", ["local", "rounds"])
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_brute_force_on_random_integer_weights(spark, seed, method):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_matches_brute_force_on_random_integer_weights(spark, seed):
     rng = random.Random(seed)
-    slots = {k: {e: rng.randint(0, 3) for e in TOY_WEIGHTS} for k in range(4)}
+    slots = {k: {e: rng.randint(0, 3) for e in EDGES} for k in range(4)}
     vid = {n: i for i, n in enumerate(NODE_NAMES)}
-    ends = {e: tuple(vid[x] for x in e.split("to")) for e in TOY_WEIGHTS}
+    ends = {e: tuple(vid[x] for x in e.split("to")) for e in EDGES}
     dist = ro.shortest_distances(_weighted(spark, slots), spark.createDataFrame(
-        [(k, 0) for k in slots], "slot long, source_vertex long"), method=method).collect()
+        [(k, 0) for k in slots], "slot long, source_vertex long")).collect()
     got = {(r.slot, r.vertex): (r.cost, r.hops, r.path) for r in dist}
     for slot, weights in slots.items():
         for target in range(len(NODE_NAMES)):
@@ -99,7 +93,7 @@ def test_matches_brute_force_on_random_integer_weights(spark, seed, method):
 
 def test_no_edge_can_shorten_a_final_distance(spark):
     rng = random.Random(7)
-    slots = {0: {e: rng.random() for e in TOY_WEIGHTS}}
+    slots = {0: {e: rng.random() for e in EDGES}}
     weighted = _weighted(spark, slots)
     dist = {r.vertex: r.cost for r in ro.shortest_distances(
         weighted, spark.createDataFrame([(0, 0)], "slot long, source_vertex long")).collect()}
