@@ -16,8 +16,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streetflow.llm.store import read_table
 
@@ -28,6 +30,7 @@ APART = rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*(?:[^{SPACE}\w]|[_¹²³])+|{SPACE}*\
 # met since the last time, and the longest word worth remembering.
 REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 48
+ROWS_AT_ONCE = 256
 
 
 @dataclass
@@ -196,21 +199,24 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str =
     don't come back exactly are those that hold the space mark U+2581 itself.
     """
 
-    def one(encoder: PieceEncoder, text: str | None) -> tuple[np.ndarray | None, int, bool | None]:
-        if text is None:
-            return None, 0, None
-        ids = encoder.encode(text)
-        return np.array(ids, dtype=np.int32), len(ids), encoder.decode(ids) == text
+    docs = docs.drop(into)
+    text_at = docs.columns.index(text_col)
 
-    @F.pandas_udf("ids array<int>, n_ids int, exact boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(vocabulary)
-        for texts in batches:
-            # Arrays take a fraction of the memory of lists, so only one text's list exists at a time.
-            rows = [one(encoder, t) for t in texts]
-            yield pd.DataFrame(rows, columns=["ids", "n_ids", "exact"])
-
-    return docs.withColumn(into, encode(F.col(text_col)))
+        for batch in batches:
+            # A few texts at a time: ids take several times the memory of their text.
+            for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                texts = part.column(text_at).to_pylist()
+                ids = [None if t is None else np.array(encoder.encode(t), dtype=np.int32) for t in texts]
+                exact = [None if i is None else encoder.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                found = pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.list_(pa.int32())), pa.array([0 if i is None else len(i) for i in ids], pa.int32()),
+                     pa.array(exact, pa.bool_())], ["ids", "n_ids", "exact"])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, into])
+
+    kind = T.StructType.fromDDL("ids array<int>, n_ids int, exact boolean")
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(into, kind)]))
 
 
 def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids_col: str = "ids",
