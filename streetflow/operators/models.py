@@ -200,17 +200,18 @@ def _session():
 
 
 def feature_names(model: PipelineModel, column: str = "features") -> list[str]:
-    """Names of the input features, in the order of the assembled vector's slots."""
+    """Names of the assembled vector's slots, from the assembler's inputs."""
     for stage in model.stages:
         if isinstance(stage, VectorAssembler):
-            return [c.removesuffix("_slot") for c in stage.getInputCols()]
+            return list(stage.getInputCols())
     return []
 
 
 def feature_importances(model: PipelineModel, label: str) -> DataFrame:
     """Importance of each named input feature of a tree model (sums to 1)."""
     tree = model.stages[-1]
-    names = feature_names(model)
+    # A road flag's slot stands for the flag itself.
+    names = [n.removesuffix("_slot") for n in feature_names(model)]
     values = list(tree.featureImportances.toArray())
     rows = [(label, n, float(v)) for n, v in zip(names, values)]
     return _session().createDataFrame(rows, "model string, feature string, importance double")

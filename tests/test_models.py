@@ -93,6 +93,17 @@ def test_gaussian_model_recovers_planted_coefficients(spark):
     assert abs(summary["border_edge_slot"].coefficient) == pytest.approx(0.7, rel=0.01)
 
 
+def test_importances_name_the_input_features_and_sum_to_one(spark):
+    rng = random.Random(5)
+    rows = [(*[rng.random() for _ in range(5)], i % 2, i % 3 % 2, float(i % 2)) for i in range(300)]
+    df = spark.createDataFrame(rows, "t_0_density double, delta_1 double, delta_2 double, delta_3 double, "
+                                     "time_of_day_sin double, border_edge int, two_way_edge int, label double")
+    found = {r.feature: r.importance for r in ml.feature_importances(ml.fit_forecaster(df, "forest"), "forest").collect()}
+    assert set(found) == set(df.columns) - {"label"}
+    assert sum(found.values()) == pytest.approx(1)
+    assert max(found, key=found.get) == "border_edge"
+
+
 @pytest.mark.parametrize("name", ["linear", "gaussian"])
 def test_linear_forecasts_do_not_lose_to_the_training_mean(spark, medium_dir, name):
     model, train, test = forecast.fit_and_score(spark, medium_dir, name)
