@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streetflow.llm.store import kept, read_table
 
-PAGE, FANOUT = 64, 12
+PAGE, FANOUT = 512, 12
 BLOCK_ROWS, BLOCK_QUERIES = 5_000, 2_000
 # Sampled vectors that give every search its first bound.
 PROBES = 500
@@ -29,76 +29,115 @@ PROBES = 500
 
 @dataclass
 class Page:
-    """A pivot, its distance to the pivot above, and the farthest distance of any vector below."""
+    """Vectors with their distances to the page's pivot, or the pages below it.
 
-    pivot: np.ndarray
-    above: float
-    radius: float
-    rows: np.ndarray
+    Each page below has a pivot, that pivot's distance to this page's, and a
+    radius that covers its vectors.
+    """
+
+    start: int
     distances: np.ndarray
     pages: list[Page] = field(default_factory=list)
+    pivots: np.ndarray | None = None
+    above: np.ndarray | None = None
+    radii: np.ndarray | None = None
+
 
+def _largest(vectors: np.ndarray) -> float:
+    return float(np.abs(vectors).max(initial=0))
 
-def _exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Integer inner products; floating point is exact up to 2 ** 53."""
-    if np.abs(vectors).max(initial=0) * float(np.abs(query).max(initial=0)) * vectors.shape[1] < 2 ** 53:
-        return (vectors.astype(float) @ query.astype(float)).astype(np.int64)
-    return vectors @ query
+
+def _exact_numbers(largest: float, queries: np.ndarray) -> type:
+    """The number type with exact inner products: floating point, which is faster, up to 2 ** 53."""
+    return np.float64 if largest * _largest(queries) * queries.shape[-1] < 2 ** 53 else np.int64
 
 
 class MTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 3):
-        self.ids, self.vectors = ids, vectors
-        self.floats = vectors.astype(float)
-        squares = (self.floats ** 2).sum(axis=1)
+        self.largest = _largest(vectors)
+        floats = vectors.astype(float)
+        squares = (floats ** 2).sum(axis=1)
         self.longest = squares.max(initial=0.0)
-        self.points = np.column_stack([self.floats, np.sqrt(self.longest - squares)])
+        points = np.column_stack([floats, np.sqrt(self.longest - squares)])
         self.rng = np.random.default_rng(seed)
-        rows = np.arange(len(ids))
-        self.root = self._build(rows, self.points.mean(axis=0), 0.0) if len(ids) else None
-
-    def _build(self, rows: np.ndarray, pivot: np.ndarray, above: float) -> Page:
-        distances = np.linalg.norm(self.points[rows] - pivot, axis=1)
-        page = Page(pivot, above, float(distances.max()), rows, distances)
-        if len(rows) > PAGE and page.radius > 0:
-            pivots = self.points[self.rng.choice(rows, FANOUT, replace=False)]
-            nearest = np.argmin(((self.points[rows][:, None] - pivots) ** 2).sum(axis=2), axis=1)
-            if (nearest != nearest[0]).any():
-                page.pages = [self._build(rows[nearest == k], pivots[k], float(np.linalg.norm(pivots[k] - pivot)))
-                              for k in np.unique(nearest)]
+        self.root, order = None, []
+        if len(ids):
+            self.pivot = points.mean(axis=0)
+            self.root = self._build(points, np.arange(len(ids)), self.pivot, 0, order)
+        # Each page's vectors lie side by side.
+        order = np.concatenate(order) if order else slice(0)
+        self.ids, self.vectors, self.floats = ids[order], vectors[order], floats[order]
+
+    def _build(self, points: np.ndarray, rows: np.ndarray, pivot: np.ndarray, start: int,
+               order: list[np.ndarray]) -> Page:
+        """The page of ``rows``, which come at ``start`` in the order that is gathered in ``order``."""
+        page = Page(start, np.linalg.norm(points[rows] - pivot, axis=1))
+        if len(rows) > PAGE and page.distances.max() > 0:
+            pivots = points[self.rng.choice(rows, FANOUT, replace=False)]
+            # All points are equally long, so the nearest pivot has the highest product.
+            nearest = np.argmax(points[rows] @ pivots.T, axis=1)
+            used = np.unique(nearest)
+            if len(used) > 1:
+                for i in used:
+                    page.pages.append(self._build(points, rows[nearest == i], pivots[i], start, order))
+                    start += len(page.pages[-1].distances)
+                page.pivots = pivots[used]
+                page.above = np.linalg.norm(page.pivots - pivot, axis=1)
+                page.radii = np.array([p.distances.max() for p in page.pages])
+                return page
+        order.append(rows)
         return page
 
     def search(self, query: np.ndarray, k: int, own: int, least: float = -math.inf) -> list[tuple[int, int]]:
         """(score, id) of the k best vectors but ``own`` that score at least ``least``; ties go to the smaller id."""
         if self.root is None:
             return []
+        number = _exact_numbers(self.largest, query)
+        vectors, asked = self.floats if number is np.float64 else self.vectors, query.astype(number)
         point = np.append(query.astype(float), 0.0)
-        base = float(query.astype(float) @ query.astype(float)) + self.longest
+        base = float(point @ point) + self.longest
         slack = 1e-6 * (1 + math.sqrt(base))
         reach = lambda score: math.sqrt(max(0.0, base - 2 * score)) + slack if score > -math.inf else math.inf
         best: list[tuple[int, int]] = []
         limit = reach(least)
-        queue = [(0.0, 0, float(np.linalg.norm(point - self.root.pivot)), self.root)]
+        queue = [(0.0, 0, float(np.linalg.norm(point - self.pivot)), self.root)]
         order = 1
         while queue and queue[0][0] <= limit:
             _, _, distance, page = heapq.heappop(queue)
-            for below in page.pages:
-                # The stored distance first: it may save computing the real one.
-                if abs(distance - below.above) - below.radius <= limit:
-                    real = float(np.linalg.norm(point - below.pivot))
-                    if real - below.radius <= limit:
-                        heapq.heappush(queue, (max(0.0, real - below.radius), order, real, below))
+            if page.pages:
+                # The stored distances first: they may save computing the real ones.
+                near = np.flatnonzero(np.abs(distance - page.above) - page.radii <= limit)
+                real = np.linalg.norm(page.pivots[near] - point, axis=1)
+                for i, far, gap in zip(near, real.tolist(), (real - page.radii[near]).tolist()):
+                    if gap <= limit:
+                        heapq.heappush(queue, (max(0.0, gap), order, far, page.pages[i]))
                         order += 1
-            if not page.pages:
-                near = page.rows[np.abs(distance - page.distances) <= limit]
-                near = near[self.ids[near] != own]
-                scores = _exact_products(self.vectors[near], query)
-                best = sorted([*best, *((-int(s), int(i)) for s, i in zip(scores, self.ids[near]))])[:k]
-                if len(best) == k:
-                    limit = min(limit, reach(-best[-1][0]))
+                continue
+            near = np.abs(distance - page.distances) <= limit
+            near = (slice(page.start, page.start + len(near)) if near.all()
+                    else page.start + np.flatnonzero(near))
+            scores = vectors[near] @ asked
+            good = np.flatnonzero(scores >= least)
+            found = zip(scores[good].tolist(), self.ids[near][good].tolist())
+            best = sorted([*best, *((-int(s), i) for s, i in found if i != own)])[:k]
+            if len(best) == k:
+                least = max(least, -best[-1][0])
+                limit = reach(least)
         return [(-s, i) for s, i in best]
 
 
+def _first_bounds(ids: np.ndarray, queries: np.ndarray, probe_ids: np.ndarray, probes: np.ndarray, k: int) -> np.ndarray:
+    """For each query, the k-th best score among the sampled vectors but its own: the result has none below."""
+    if len(probe_ids) <= k:
+        return np.full(len(ids), -math.inf)
+    number = _exact_numbers(_largest(probes), queries)
+    scores = (queries.astype(number) @ probes.astype(number).T).astype(float)
+    scores[ids[:, None] == probe_ids] = -math.inf
+    bounds = np.partition(scores, -k, axis=1)[:, -k]
+    # Scores beyond 2 ** 53 were rounded.
+    return bounds if number is np.float64 else bounds - np.abs(bounds) * 1e-12 - 1
+
+
 def _matrix(values: pd.Series, width: int) -> np.ndarray:
     out = np.zeros((len(values), width), dtype=np.int64)
     for row, v in zip(out, values):
@@ -126,9 +165,9 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "v
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         tree, found = MTree(rows["id"].to_numpy(), _matrix(rows["v"], width)), []
-        for own, query in zip(asked["id"], _matrix(asked["v"], width)):
-            known = np.sort(_exact_products(probe_vectors[probe_ids != own], query))
-            least = float(known[-k]) if len(known) >= k else -math.inf
+        queries = _matrix(asked["v"], width)
+        bounds = _first_bounds(asked["id"].to_numpy(), queries, probe_ids, probe_vectors, k)
+        for own, query, least in zip(asked["id"], queries, bounds.tolist()):
             found += [(own, i, s) for s, i in tree.search(query, k, own, least)]
         return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
 
