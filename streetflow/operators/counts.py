@@ -65,12 +65,12 @@ def typed_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def arrival_rates(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """Car and bus arrival rates per counted node and quarter hour.
+def counts_by_node(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Cars and buses counted at each node in each quarter hour.
 
     Rows of unknown stations and exact repeats go; each station keeps only the
     rows of its newest yearly file; non-integer counts drop; each count row
-    joins every node its station measures; rate = ceil(count / length).
+    joins every node its station measures.
     """
     rows = with_file_year(_known_stations(trim_all(raw), stations))
     newest = rows.groupBy("rc_station").agg(F.max("file_year").alias("_newest"))
@@ -84,13 +84,17 @@ def arrival_rates(raw: DataFrame, stations: DataFrame) -> DataFrame:
         "rc_station", *[F.col(c).try_cast("int").alias(c) for c in ("year", "month", "day",
                                                                     "day_of_week")],
         hour.alias("hour"), minute.alias("minute"),
-        F.col("class_f2").cast("long").alias("_cars"), F.col("class_f4").cast("long").alias("_buses"))
+        F.col("class_f2").cast("long").alias("cars"), F.col("class_f4").cast("long").alias("buses"))
     st = broadcast_if_small(stations.select("node_id", "rc_station", "direction", "segment_length"))
-    return (parsed.join(st, "rc_station")
-            .select("node_id", "rc_station", "direction", "year", "month", "day", "day_of_week",
-                    "hour", "minute",
-                    F.ceil(F.col("_cars") / F.col("segment_length")).cast("long").alias("car_rate"),
-                    F.ceil(F.col("_buses") / F.col("segment_length")).cast("long").alias("bus_rate")))
+    return parsed.join(st, "rc_station")
+
+
+def arrival_rates(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Car and bus arrival rates per counted node and quarter hour: ceil(count / length)."""
+    rate = lambda c: F.ceil(F.col(c) / F.col("segment_length")).cast("long")
+    return counts_by_node(raw, stations).select(
+        "node_id", "rc_station", "direction", "year", "month", "day", "day_of_week", "hour", "minute",
+        rate("cars").alias("car_rate"), rate("buses").alias("bus_rate"))
 
 
 def slot_coverage(rates: DataFrame) -> DataFrame:

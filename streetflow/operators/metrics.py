@@ -3,6 +3,8 @@ curves and regression errors, all as DataFrame aggregates."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,38 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
                        .alias("area_under_roc"))
 
 
+def area_under_pr_scores(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Trapezoid area under the precision-recall curve over all distinct scores.
+
+    The curve starts at recall 0 with the first point's precision; the area is
+    NULL without positives.
+    """
+    cum = cumulative_sums(score_counts(scored, score, label), "score", ["pos", "neg"], descending=True)
+    tp, n = F.col("pos_cum"), F.col("pos_cum") + F.col("neg_cum")
+    before = n - F.col("pos") - F.col("neg")
+    precision = tp / n
+    earlier = F.when(before > 0, (tp - F.col("pos")) / before).otherwise(precision)
+    positives = F.coalesce(F.sum("pos"), F.lit(0))
+    return cum.agg(positives.cast("long").alias("positives"),
+                   F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"),
+                   F.count("*").alias("thresholds"),
+                   F.when(positives > 0, F.sum(F.col("pos") * (precision + earlier) / 2) / positives)
+                   .alias("area_under_pr"))
+
+
+def gaussian_fit_statistics(scored: DataFrame, parameters: int, label: str = "label",
+                            prediction: str = "prediction") -> DataFrame:
+    """Deviances, degrees of freedom, dispersion and AIC of a Gaussian model with
+    ``parameters`` coefficients (the intercept included) on its training rows."""
+    err = F.col(label) - F.col(prediction)
+    n, deviance = F.col("n"), F.col("deviance")
+    return (scored.agg(F.count("*").alias("n"), (F.var_pop(label) * F.count("*")).alias("null_deviance"),
+                       F.sum(err * err).alias("deviance"))
+            .select("n", F.when(n > parameters, deviance / (n - parameters)).alias("dispersion"), "null_deviance",
+                    (n - 1).alias("df_null"), "deviance", (n - parameters).alias("df_residual"),
+                    F.when(n > 0, n * (F.ln(2 * math.pi * deviance / n) + 1) + 2 + 2 * parameters).alias("aic")))
+
+
 def threshold_curves(scored: DataFrame, score: str = "score", label: str = "label",
                      beta: float = 1.0) -> DataFrame:
     """Precision, recall, F-beta and false-positive rate at each distinct score,

@@ -84,7 +84,7 @@ def route_catalogue(routes: DataFrame, nodes: DataFrame, avenues=AVENUES_WEST_TO
                  .filter(F.forall("path", lambda v: v.isNotNull())))
     grouped = (with_path.groupBy(F.element_at("path", 1).alias("_src"),
                                  F.element_at("path", -1).alias("_dst"))
-               .agg(F.array_sort(F.collect_set(F.struct("length", "path", "turns"))).alias("_r")))
+               .agg(F.array_sort(F.collect_list(F.struct("length", "path", "turns"))).alias("_r")))
     routes_col = F.transform("_r", lambda s, i: F.struct(
         i.cast("long").alias("path_id"), s["path"].alias("path"), s["length"].alias("length"),
         s["turns"].alias("turns")))

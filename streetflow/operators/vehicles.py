@@ -15,6 +15,7 @@ from streetflow.functions.clock import hour_of, minute_of
 from streetflow.functions.lanes import edge_of_lane
 from streetflow.functions.sizing import broadcast_if_small
 from streetflow.operators.network import resolve_edges
+from streetflow.session import work_dir
 
 RIGHT_ANGLES = (0, 90, 180, 270)
 OTHER_VERTEX = 9999
@@ -132,8 +133,10 @@ def vehicle_features(trace: DataFrame, edges: DataFrame, nodes: DataFrame,
 
     Speeds from one window pass, departure hour and minute, start and stop
     vertices bucketed to those used by buses, and the number of turns.  The
-    trace is shuffled once by vehicle; everything after runs in place.
+    trace is shuffled once by vehicle; what follows starts from a checkpoint
+    with one row per vehicle.
     """
+    work_dir(trace.sparkSession)
     cols = trace.select("id", "time", "lane", "x", "y", "angle", "type")
     dedup = one_row_per_second(_by_vehicle(cols), ("angle", "type"))
     steps = _with_turns(_step_columns(dedup))
@@ -148,7 +151,7 @@ def vehicle_features(trace: DataFrame, edges: DataFrame, nodes: DataFrame,
         "id", F.col("_first.type").alias("_raw_type"), "maxSpeed", "averageSpeed",
         hour_of(F.col("_first.time")).alias("hour"), minute_of(F.col("_first.time")).alias("minute"),
         edge_of_lane(F.col("_first.lane")).alias("_first_edge"),
-        edge_of_lane(F.col("_last.lane")).alias("_last_edge"), "turnsCount")
+        edge_of_lane(F.col("_last.lane")).alias("_last_edge"), "turnsCount").checkpoint()
     starts = base.join(graph.select(F.col("edge_id").alias("_first_edge"),
                                     F.col("from_vertex_id").alias("start_vertex_id")),
                        "_first_edge", "left")

@@ -166,6 +166,12 @@ def run_linear_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.linear_model_summary(model)
 
 
+def run_density_model_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the routing forecast model fits its own training rows."""
+    model, train, _ = fit_and_score(spark, data_dir, "gaussian")
+    return ev.gaussian_fit_statistics(ml.forecast(model, train), len(model.stages[-1].coefficients) + 1)
+
+
 def run_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     split = rebalanced(spark, data_dir)
     classifier = ml.fit_classifier(split.filter(F.col("split") == "train"), ml.forest_classifier())

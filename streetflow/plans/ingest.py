@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streetflow.functions.clock import day_of
 from streetflow.plans.common import table
 from streetflow.session import run_dir
+from streetflow.sources.files import read_trace_xml
 
 TRACE_COLUMNS = ["time", "id", "x", "y", "angle", "type", "speed", "pos", "lane", "slope", "day"]
 
@@ -45,6 +46,15 @@ def run_ingest_trace_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRACE_COLUMNS)
 
 
+def ingest_xml_trace(spark: SparkSession, xml_path: str, path: str) -> DataFrame:
+    """Read the simulator's XML trace files and store them by day at ``path``.
+
+    A rerun replaces the days it reads, so it leaves no duplicates.
+    """
+    write_trace_by_day(flatten_timesteps(read_trace_xml(spark, xml_path)), path)
+    return spark.read.parquet(path).select(*TRACE_COLUMNS)
+
+
 # Expected-result SQL (DuckDB, tables as views): the flattened, typed trace.
 TRACE_INGEST_SQL = """
 WITH elements AS (SELECT _time, unnest(vehicle) AS v FROM timesteps)
