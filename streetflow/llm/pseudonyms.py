@@ -19,14 +19,27 @@ from streetflow.llm.store import read_table
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IBAN = r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-ISO_DATE = r"\b\d{4}-\d{2}-\d{2}\b"
+# Length of an account number by country; other countries' numbers are found if they have only digits.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = (r"\b(?=[A-Z]{2}\d{2})(?:"
+        + "|".join(rf"(?:{names.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]){{{size - 4}}}\b" for size, names in IBAN_COUNTRIES.items())
+        + r"|[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,3})?\b)")
+# Three, three and four digits, or any layout of 8 to 15 digits after a plus sign.
+PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+         r"|\+[1-9](?:[ .()/-]{0,3}\d){7,14}(?!\d))")
+# Country codes are such that none starts another.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+ISO_DATE = r"\b\d{4}-\d{2}-\d{2}(?=[Tt_]\d|\b)"
 DATE = r"\b\d{2}([./])\d{2}\1\d{4}\b"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d]|[.-]\d)"
-SECRET = r"\bAKIA[0-9A-Z]{16}\b|\b[0-9a-f]{32,64}\b|(?<=password=)[^\s\"']+"
+# Groups of digits, 13 digits or more: cards and what stands next to them.
+CARD = r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d++(?!\.\d)(?:[ -]\d++(?!\.\d))*+"
+SECRET = r"\bAKIA[0-9A-Z]{16}\b|\b[0-9a-f]{32,64}\b|password=[^\s\"']+"
 # Dates from 1900-01-01 on, for 270 * 270 days.
 FIRST_DAY, DATE_SIDE = "1900-01-01", 270
 
@@ -93,26 +106,49 @@ def luhn_digit(payload: Column) -> Column:
 
 
 def _card(m: Column, key: Column) -> Column:
-    def valid(digits: Column) -> Column:
+    def changed(digits: Column, like: Column) -> Column:
         payload = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-        return F.when(F.call_function("luhn_check", digits),
-                      _laid_out(_named(payload, lambda p: F.concat(p, luhn_digit(p))), m)).otherwise(m)
-    return _named(_digits(m), valid)
+        return _laid_out(_named(payload, lambda p: F.concat(p, luhn_digit(p))), like)
+
+    def cards(groups: Column) -> Column:
+        """Replace, from left to right, the longest valid card that starts at each group and ends with one."""
+        joined = lambda at, size: F.array_join(F.slice(groups, at, size), "")
+
+        def step(state: Column, at: Column) -> Column:
+            sizes = F.sequence(F.least(F.size(groups) - at + 1, F.lit(19)), F.lit(1), F.lit(-1))
+            valid = lambda size: _named(_digits(joined(at, size)), lambda d: F.length(d).between(13, 19) & F.call_function("luhn_check", d))
+            # Only a number written digit by digit starts with a group of fewer than four.
+            starts = (at >= state["next"]) & ((at == 1) | (F.length(_digits(F.get(groups, at - 1))) >= 4))
+            size = F.when(starts, F.get(F.filter(sizes, valid), F.lit(0)))
+            found = lambda n: F.when(n.isNull(), state).otherwise(F.struct(
+                F.concat(state["text"], joined(state["next"], at - state["next"]),
+                         _named(joined(at, n), lambda card: changed(_digits(card), card))).alias("text"),
+                (at + n).alias("next")))
+            return _named(size, found)
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), step,
+                           lambda end: F.concat(end["text"], joined(end["next"], F.size(groups))))
+    return _named(F.regexp_extract_all(m, F.lit("[ -]?[0-9]+"), F.lit(0)), cards)
 
 
 def _iban_check(country: Column, account: Column) -> Column:
-    """The two check digits of an account number that has only digits."""
-    number = lambda i: (F.ascii(F.substring(country, i, 1)) - 55).cast("string")
-    whole = F.concat(account, number(1), number(2), F.lit("00")).cast("decimal(38,0)")
-    return F.lpad((98 - whole % 97).cast("int").cast("string"), 2, "0")
+    """The two check digits of an account number; letters count as 10 to 35."""
+    def remainder(text: Column) -> Column:
+        def add(rest: Column, i: Column) -> Column:
+            char = F.ascii(F.substring(text, i, F.lit(1)))
+            return F.when(char < 58, rest * 10 + char - 48).otherwise(rest * 100 + char - 55) % 97
+        return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)
+    return F.lpad((98 - _named(F.concat(account, country, F.lit("00")), remainder)).cast("string"), 2, "0")
 
 
 def _iban(m: Column, key: Column) -> Column:
+    """Permutes the account's digits; its letters, mostly the bank's code, stay."""
     def valid(packed: Column) -> Column:
         country, account = F.substring(packed, 1, 2), F.substring(packed, F.lit(5), F.length(packed) - 4)
-        changed = _named(permute_digits(account, key, "iban"), lambda a: F.concat(_iban_check(country, a), a))
-        return F.when((F.length(account) <= 32) & (F.substring(packed, 3, 2) == _iban_check(country, account)),
-                      _laid_out(changed, m)).otherwise(m)
+        digits = permute_digits(_digits(account), key, "iban")
+        changed = _named(_named(digits, lambda d: _laid_out(d, account)), lambda a: F.concat(_iban_check(country, a), a))
+        return F.when(F.length(_digits(account)).between(2, 32) & (F.substring(packed, 3, 2) == _iban_check(country, account)),
+                      _named(F.regexp_replace(changed, "[^0-9]", ""), lambda d: _laid_out(d, m))).otherwise(m)
     return _named(F.replace(m, F.lit(" "), F.lit("")), valid)
 
 
@@ -126,10 +162,13 @@ def _address(m: Column, key: Column) -> Column:
 
 
 def _social(m: Column, key: Column) -> Column:
+    """Permutes the numbers of all 898 areas: 1 to 899 without 666."""
     area, group, serial = (F.substring(m, at, n).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
-    shown = lambda l, r: F.format_string("%03d-%02d-%04d", F.floor(l / 99) + 1, l % 99 + 1, r + 1)
-    changed = feistel((area - 1) * 99 + group - 1, serial - 1, 665 * 99, 9999, key, "social", shown)
-    return F.when(area.between(1, 665) & (group > 0) & (serial > 0), changed).otherwise(m)
+    place = area - F.when(area > 666, 2).otherwise(1)
+    numbered = lambda l: F.floor(l / 99) + F.when(l >= 665 * 99, 2).otherwise(1)
+    shown = lambda l, r: F.format_string("%03d-%02d-%04d", numbered(l), l % 99 + 1, r + 1)
+    changed = feistel(place * 99 + group - 1, serial - 1, 898 * 99, 9999, key, "social", shown)
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), changed).otherwise(m)
 
 
 def _date(m: Column, key: Column, form: str) -> Column:
@@ -142,7 +181,7 @@ def _date(m: Column, key: Column, form: str) -> Column:
 
 
 def _phone(m: Column, key: Column) -> Column:
-    country = F.regexp_extract(m, r"^\+\d{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(m, COUNTRY_CODE, 0)
     local = F.substring(m, F.length(country) + 1, F.length(m))
     return F.concat(country, _laid_out(permute_digits(_digits(local), key, "phone"), local))
 
@@ -168,13 +207,15 @@ def _whole(pattern: str) -> str:
 def pseudonym(m: Column, key: Column) -> Column:
     """The pseudonym of one value that ``PERSONAL`` found; ``m`` itself if it fails its format's check."""
     dated = F.coalesce(_date(m, key, "dd.MM.yyyy"), _date(m, key, "dd/MM/yyyy"), _date(m, key, "MM/dd/yyyy"), m)
-    return (F.when(m.contains("@"), _email(m, key))
+    password = F.substring(m, F.lit(len("password=") + 1), F.length(m))
+    return (F.when(m.startswith("password="), F.concat(F.lit("password="), _secret(password, key)))
+            .when(m.contains("@"), _email(m, key))
             .when(m.rlike(_whole(r"\d{4}-\d{2}-\d{2}")), F.coalesce(_date(m, key, "yyyy-MM-dd"), m))
             .when(m.rlike(_whole(r"\d{2}[./]\d{2}[./]\d{4}")), dated)
             .when(m.rlike(_whole(r"\d{1,3}(\.\d{1,3}){3}")), _address(m, key))
             .when(m.rlike(_whole(r"\d{3}-\d{2}-\d{4}")), _social(m, key))
-            .when(m.rlike(_whole(r"[A-Z]{2}\d{2}[\d ]+")), _iban(m, key))
-            .when(m.rlike(_whole(r"(\+\d{1,3}[ .-]?)?(\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}")), _phone(m, key))
+            .when(m.rlike(_whole(r"[A-Z]{2}\d{2}[A-Z\d ]+")), _iban(m, key))
+            .when(m.rlike(_whole(r"\+.*|(\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}")), _phone(m, key))
             .when(m.rlike(_whole(r"\d[\d -]{11,}\d")), _card(m, key))
             .otherwise(_secret(m, key)))
 

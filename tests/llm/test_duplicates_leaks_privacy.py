@@ -102,6 +102,41 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(found[i]["text"] == t for i, t, _ in rows[len(PERSONAL):])
 
 
+# Invented too: (text before, the personal data, text after).
+BESIDE = [("", "4111 1111 1111 1111", " 12/27"), ("", "4111 1111 1111 1111", " 123"), ("order 12 ", "4111-1111-1111-1111", ""),
+          ("", "3782 822463 10005", " 1234"), ("paid ", "4111111111111111", " 12.50"), ("", "720-12-3456", ""),
+          ("", "GB29 NWBK 6016 1331 9268 19", " IS MINE"), ("", "NL91ABNA0417164300", ""),
+          ("", "FR14 2004 1010 0505 0001 3M02 606", ""), ("", "BE68 5390 0754 7034", " 1234 PAID"), ("", "1980-02-03", "T10:00:00Z"),
+          ("+49", " 30 12345678", ""), ("+44", " 20 7946 0958", ""), ("+33", "123456789", ""), ("password=", "AB12CDEF", "")]
+
+
+def test_pseudonyms_of_values_beside_others_and_in_other_layouts(spark):
+    docs = spark.createDataFrame([(i, "".join(parts)) for i, parts in enumerate(BESIDE)], "doc_id int, text string")
+    once = pseudonyms.pseudonymise(docs, "k", count_col="n")
+    found = {r["doc_id"]: r for r in once.collect()}
+    for i, (before, value, after) in enumerate(BESIDE):
+        text = found[i]["text"]
+        assert text.startswith(before) and text.endswith(after) and found[i]["n"] == 1, text
+        new = text[len(before):len(text) - len(after)]
+        assert new != value and len(new) == len(value)
+        assert before == "password=" or re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value)
+    # A pseudonym passes its format's check, so it is found again.
+    assert {r["n"] for r in pseudonyms.pseudonymise(once.drop("n"), "k", count_col="n").collect()} == {1}
+
+
+def test_two_cards_in_a_row_are_both_found(spark):
+    pair = "3782 822463 10005 4111 1111 1111 1111"
+    text = pseudonyms.pseudonymise(spark.createDataFrame([(pair,)], "text string"), "k").first()["text"]
+    assert text[:17] != pair[:17] and text[18:] != pair[18:] and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", pair)
+
+
+def test_social_numbers_stay_in_valid_areas(spark):
+    numbers = spark.range(1, 900).where("id != 666").select(F.format_string("%03d-12-3456", "id").alias("text"))
+    changed = [r["text"] for r in pseudonyms.pseudonymise(numbers, "k").collect()]
+    areas = {int(t[:3]) for t in changed}
+    assert len(set(changed)) == 898 and areas <= set(range(1, 900)) - {666} and max(areas) > 666
+
+
 def test_digits_are_permuted_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     changed = digits.select(pseudonyms.permute_digits(F.col("d"), F.lit("k"), "test").alias("d"))
