@@ -84,10 +84,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     met = windows(texts, "text", window).join(
         broadcast_if_small(item_windows.select("item_id", "hash", F.col("at").alias("item_at"))), "hash")
     passages = (met.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.countDistinct("item_at").alias("met"))
+                .agg(F.collect_set("item_at").alias("met"))
                 .join(broadcast_if_small(sizes), "item_id")
-                .where(F.col("met") >= min_cover * F.col("size"))
-                .select("id", "item_id", "shift", (F.col("met") / F.col("size")).alias("cover")))
+                .where(F.size("met") >= min_cover * F.col("size"))
+                .select("id", "item_id", "shift", "met", (F.size("met") / F.col("size")).alias("cover")))
     passages = kept(passages, "leaks")
     # Only texts with a passage are read again, for the values behind the placeholders.
     listed = texts.join(broadcast_if_small(passages.select(F.col("id").alias("__id")).distinct()),
@@ -96,8 +96,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 .join(broadcast_if_small(passages), F.col("id").eqNullSafe(F.col("__id")))
                 .join(broadcast_if_small(items.select("item_id", words(F.col("text")).alias("item_words"),
                                                       codes.alias("slots"))), "item_id"))
-    # Each value of the question beside the value at its place in the text.
-    inside = lambda i: (i + F.col("shift") >= 0) & (i + F.col("shift") < F.size("words"))
+    # Each value in the question's matched windows beside the value at its place in the text.
+    inside = lambda i: F.exists("met", lambda at: (at <= i) & (i < at + window))
     places = F.filter(F.sequence(F.lit(0), F.size("slots") - 1), lambda i: is_slot(F.get("slots", i)) & inside(i))
     beside = F.transform(places, lambda i: F.struct(F.lower(F.get("item_words", i)).alias("asked"),
                                                     F.lower(F.get("words", (i + F.col("shift")).cast("int"))).alias("found")))

@@ -81,6 +81,20 @@ def test_leaks_with_changed_parameters(spark):
     assert benchmark_leaks.find_leaks(docs.limit(0), items).count() == 0
 
 
+def leaks(spark, text, question):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return [(r["cover"], r["exact"]) for r in benchmark_leaks.find_leaks(docs, items).collect()]
+
+
+def test_values_after_the_copied_part_do_not_matter(spark):
+    question = ("when Tom walks to the market he buys some bread and then he goes on to the old harbour where "
+                "his friend waits for him until Tom has eaten all of it")
+    copied = " ".join(question.split()[:22])
+    found = leaks(spark, f"{copied} a stranger and they both talk Greek Latin Dutch Welsh Irish Czech", question)
+    assert len(found) == 1 and found[0][0] < 1 and found[0][1]
+
+
 # Invented personal data in its usual formats, with check digits that fit.
 PERSONAL = ["4465 7583 8288 9437", "+1 (743) 555-3824", "29.02.1984", "2001-12-31", "227.5.221.1", "123-45-6789",
             "DE89 3704 0044 0532 0130 00", "a.person19@mail5.example.com"]
