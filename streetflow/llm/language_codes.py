@@ -3,13 +3,15 @@
 Every language gets a binary codeword.  For each bit, a linear classifier on
 hashed letter trigrams tells the languages with that bit set from the others.
 A text's language is the codeword with the least weighted loss against all bit
-predictions, so a few wrong bits are corrected by the rest.
+predictions, so a few wrong bits are corrected by the rest.  A text that is
+far from every codeword, and farther than all labelled texts, has no known
+language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -23,6 +25,8 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 14
 CHUNK = 1 << 20
 TRAIN_TASKS = 16
+# Half the loss of a text that speaks neither for nor against any language.
+FAR = np.log(2) / 2
 
 # ASCII letters stay (as lower case), other ASCII characters become spaces,
 # and the bytes of all other characters stay.
@@ -59,13 +63,17 @@ def codewords(languages: int, random_bits: int = 48, seed: int = 7) -> np.ndarra
 
 @dataclass
 class LanguageModel:
-    """languages[k] has codeword code[k]; weights has a column for each bit."""
+    """languages[k] has codeword code[k]; weights has a column for each bit.
+
+    ``most_loss`` is the largest loss with which a text still has a language.
+    """
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
     scale: np.ndarray
+    most_loss: float = np.inf
 
     @classmethod
     def fit(cls, languages: list[str], counts: np.ndarray) -> LanguageModel:
@@ -79,18 +87,24 @@ class LanguageModel:
         return cls(languages, code, weights.T.astype(np.float32), clear / clear.sum(axis=1, keepdims=True),
                    clear.mean(axis=0))
 
+    def losses(self, text: str) -> np.ndarray:
+        """How far the text is from each language's codeword."""
+        total, n = np.zeros(self.code.shape[1]), 0
+        for buckets in trigram_buckets(text):
+            total += self.weights[buckets].sum(axis=0, dtype=np.float64)
+            n += len(buckets)
+        margin = total / max(n, 1) / self.scale
+        return (self.trust * np.logaddexp(0, -4 * self.code * margin)).sum(axis=1)
+
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, whether a second language is nearly as close)."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, False
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
-        total, n = np.zeros(self.code.shape[1]), 0
-        for buckets in trigram_buckets(text):
-            total += self.weights[buckets].sum(axis=0, dtype=np.float64)
-            n += len(buckets)
-        margin = total / max(n, 1) / self.scale
-        loss = (self.trust * np.logaddexp(0, -4 * self.code * margin)).sum(axis=1)
+        loss = self.losses(text)
+        if loss.min() > self.most_loss:
+            return UNDETERMINED, 0.0, False
         likely = np.exp(-2 * (loss - loss.min()))
         likely /= likely.sum()
         best = int(np.argmin(loss))
@@ -103,7 +117,9 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     """Learn from whole texts with a known language.
 
     Languages with more rows than ``max_rows_per_language`` contribute about
-    that many, chosen by a hash of the id.
+    that many, chosen by a hash of the id.  The bound on the loss is ``FAR``, or
+    the largest loss of any labelled text, chosen or not, if that is more.  One
+    language alone has no bits to judge by and no bound.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
@@ -129,14 +145,23 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
               .mapInPandas(count, "lang int, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     counts[summed["lang"], summed["bucket"]] = summed["n"]
-    return LanguageModel.fit(languages, counts)
+    model = LanguageModel.fit(languages, counts)
+    if len(languages) > 1:
+        def farthest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield pd.DataFrame({"loss": [max((float(model.losses(t).min()) for t in batch["text"] if has_letter(t)), default=0.0)]})
+
+        most = rows.select("text").mapInPandas(farthest, "loss double").agg(F.max("loss")).first()[0]
+        model = replace(model, most_loss=max(most, FAR))
+    return model
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                      into: str = "language") -> DataFrame:
     """Add ``into``: a struct of lang_pred, score and ambiguous for each row.
 
-    A null text, or one without a letter, is ``und`` with score 0.
+    A null text, one without a letter, and one too far from every language are
+    ``und`` with score 0.
     """
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -155,7 +180,12 @@ def run_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are written in some language, with their columns as they were."""
+    """Documents that are written in some language, with their columns as they were.
+
+    If no document has a known language, all with a letter stay.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(docs, model, into="__language")
     return found.where(F.col("__language.lang_pred") != UNDETERMINED).drop("__language")

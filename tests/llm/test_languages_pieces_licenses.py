@@ -123,3 +123,16 @@ def test_license_phrases_and_notices(spark):
     assert 0.6 <= found[1]["score"] < 1
     assert all((f["n_base"], f["labels"], f["score"]) == (0, "", 0.0) for f in found[2:5])
     assert found[5]["labels"] == "cc-by,cc-by-nc-4.0"
+
+
+def test_texts_stay_without_known_languages(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "123 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in language_codes.drop_undetermined(spark, docs, "").collect()] == [1]
+
+
+def test_texts_far_from_every_language_are_dropped(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([
+        ("the cat sat on the mat and the dog lay by the door", "en"), ("the house by the river has a red door", "en"),
+        ("der hund und die katze liegen auf dem teppich", "de"), ("das haus an dem fluss hat eine rote tuer", "de")])]
+    docs = spark.createDataFrame([*rows, (9, "zqxj vvkq xxzw qqjz", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language_codes.drop_undetermined(spark, docs, "").collect()} == {0, 1, 2, 3}
