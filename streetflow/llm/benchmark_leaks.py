@@ -64,12 +64,13 @@ def windows(rows: DataFrame, text_col: str, window: int) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
                min_cover: float = 0.5) -> DataFrame:
-    """(id, item_id, first_word, cover, exact) for each passage of a text that repeats a benchmark question.
+    """(id, copy, item_id, first_word, cover, exact) for each passage of a text that repeats a benchmark question.
 
     ``cover`` is the share of the question's windows in the passage, at least
     ``min_cover``; ``exact`` tells passages with unchanged values.  Null texts and
     questions of fewer than ``window`` words match nothing.  A question listed
-    twice counts once; rows that share an id are judged together.
+    twice counts once.  ``copy`` is the text's hash: only rows that share id and text
+    are judged together.
     """
     items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).distinct()
     # Windows with fewer than half their words outside placeholders say too little.
@@ -80,20 +81,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     item_windows = kept(windows(items, "text", window).where("hash is not null")
                         .join(telling, ["item_id", "at"]).select("item_id", "at", "hash"), "leaks")
     sizes = item_windows.groupBy("item_id").agg(F.countDistinct("at").alias("size"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("copy"))
     met = windows(texts, "text", window).join(
         broadcast_if_small(item_windows.select("item_id", "hash", F.col("at").alias("item_at"))), "hash")
-    passages = (met.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    passages = (met.groupBy("id", "copy", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
                 .agg(F.collect_set("item_at").alias("met"))
                 .join(broadcast_if_small(sizes), "item_id")
                 .where(F.size("met") >= min_cover * F.col("size"))
-                .select("id", "item_id", "shift", "met", (F.size("met") / F.col("size")).alias("cover")))
+                .select("id", "copy", "item_id", "shift", "met", (F.size("met") / F.col("size")).alias("cover")))
     passages = kept(passages, "leaks")
+    same_text = F.col("id").eqNullSafe(F.col("__id")) & (F.col("copy") == F.col("__copy"))
     # Only texts with a passage are read again, for the values behind the placeholders.
-    listed = texts.join(broadcast_if_small(passages.select(F.col("id").alias("__id")).distinct()),
-                        F.col("id").eqNullSafe(F.col("__id")), "left_semi")
-    compared = (listed.select(F.col("id").alias("__id"), words(F.col("text")).alias("words"))
-                .join(broadcast_if_small(passages), F.col("id").eqNullSafe(F.col("__id")))
+    listed = texts.join(broadcast_if_small(passages.select(F.col("id").alias("__id"), F.col("copy").alias("__copy")).distinct()),
+                        same_text, "left_semi")
+    compared = (listed.select(F.col("id").alias("__id"), F.col("copy").alias("__copy"), words(F.col("text")).alias("words"))
+                .join(broadcast_if_small(passages), same_text)
                 .join(broadcast_if_small(items.select("item_id", words(F.col("text")).alias("item_words"),
                                                       codes.alias("slots"))), "item_id"))
     # Each value in the question's matched windows beside the value at its place in the text.
@@ -104,17 +107,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     slots = F.array_distinct(F.col("beside"))
     return (compared.withColumn("beside", beside)
             .where(F.size(slots) == F.size(F.array_distinct(F.col("beside.asked"))))
-            .select("id", "item_id", F.col("shift").alias("first_word"), "cover",
+            .select("id", "copy", "item_id", F.col("shift").alias("first_word"), "cover",
                     F.forall("beside", lambda p: p["asked"] == p["found"]).alias("exact")).distinct())
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of the benchmark in all documents: none for a clean document."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.withColumnRenamed("id", "doc_id")
+    return found.drop("copy").withColumnRenamed("id", "doc_id")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark, with their columns as they were."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select(F.col("id").alias("__leak")).distinct()
-    return docs.join(broadcast_if_small(leaks), F.col("doc_id").eqNullSafe(F.col("__leak")), "left_anti")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select(F.col("id").alias("__leak"), "copy").distinct()
+    same_text = F.col("doc_id").eqNullSafe(F.col("__leak")) & (F.xxhash64(docs["text"]) == leaks["copy"])
+    return docs.join(broadcast_if_small(leaks), same_text, "left_anti")

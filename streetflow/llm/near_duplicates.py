@@ -185,21 +185,24 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = 2, max_bucket: i
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                      max_distance: int = 2) -> DataFrame:
-    """(id, fingerprint, component) for each row: the smallest id that chains of similar texts lead to.
+    """(id, copy, fingerprint, group, component) for each row.
+
+    ``component`` is the smallest id that chains of similar texts lead to, ``group``
+    a fingerprint that names those texts, and ``copy`` the hash of the row's text.
 
     Texts are linked if their fingerprints differ in at most ``max_distance``
     bits.  Exact copies share a fingerprint and are compared once.  Rows without
     an id get the component of their text, which is null if no row of it has one.
     """
     prints = kept(fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text",
-                               shingle, "fp").select("id", "fp"), "fingerprints")
+                               shingle, "fp").select("id", F.xxhash64("text").alias("copy"), "fp"), "fingerprints")
     distinct = kept(prints.groupBy("fp").agg(F.min("id").alias("first")), "fingerprints")
     roots = connected_components(similar_fingerprints(distinct.select("fp"), max_distance))
     rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    component = rooted.join(smallest, "root").select("fp", "component")
-    return prints.join(component, "fp").select("id", F.col("fp").alias("fingerprint"), "component")
+    component = rooted.join(smallest, "root").select("fp", F.col("root").alias("group"), "component")
+    return prints.join(component, "fp").select("id", "copy", F.col("fp").alias("fingerprint"), "group", "component")
 
 
 def run_document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,12 +215,12 @@ def run_document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once, with its columns as they were.
 
-    Rows without an id stay only if no row of their group has one; such a group
-    keeps one of its rows.
+    A row without an id stays only if no row of its group has one.  Different
+    texts that share an id are told apart by their text.
     """
-    groups = duplicate_groups(docs)
-    firsts = groups.where("id = component").select(F.col("id").alias("__keep")).distinct()
-    named = docs.join(firsts, docs["doc_id"] == firsts["__keep"], "left_semi").dropDuplicates(["doc_id"])
-    nameless = groups.where("component is null").select(F.col("fingerprint").alias("__fp")).distinct()
-    rest = fingerprints(docs.where("doc_id is null"), into="__fp")
-    return named.union(rest.join(nameless, "__fp", "left_semi").dropDuplicates(["__fp"]).drop("__fp"))
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "copy")).alias("first")
+    firsts = duplicate_groups(docs).groupBy("group").agg(first).select(
+        F.col("first.id").alias("__id"), F.col("first.copy").alias("__first"))
+    keyed = docs.withColumn("__copy", F.xxhash64("text"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__copy") == F.col("__first"))
+    return keyed.join(firsts, same_text, "left_semi").dropDuplicates(["doc_id", "__copy"]).drop("__copy")

@@ -81,6 +81,16 @@ def test_leaks_with_changed_parameters(spark):
     assert benchmark_leaks.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark, tmp_path):
+    spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    others = ["a clean text about rivers and hills", "quite other words on ships, harbours, storms"]
+    docs = spark.createDataFrame([(None, QUESTION), *[(i, t) for i in (None, 5) for t in others]], "doc_id long, text string")
+    clean = benchmark_leaks.drop_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in clean.collect()) == sorted(others * 2)
+    kept = near_duplicates.keep_one_of_each(spark, docs, "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(0, QUESTION), *[(5, t) for t in others]])
+
+
 def leaks(spark, text, question):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
