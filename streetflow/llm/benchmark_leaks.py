@@ -23,11 +23,17 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg lb lbs
 # Code points of capital letters: Latin, Greek, Cyrillic.
 CAPITALS = ((0x41, 0x5A), (0xC0, 0xDE), (0x391, 0x3A9), (0x400, 0x42F))
 WINDOW = 8
+# Passages whose places differ by at most so many words are one passage with words put in or left out.
+DRIFT = 4
+_LETTER = r"[\w&&[^_]]"
+_CAPITAL = "[" + "".join(f"{chr(low)}-{chr(high)}" for low, high in CAPITALS) + r"&&\p{L}]"
+WORD = (rf"(?U){_CAPITAL}{_LETTER}*+(?:\s++{_CAPITAL}{_LETTER}*+)*+"
+        rf"|[0-9]++(?:[.,:/'’][0-9]++)*+{_LETTER}*+|{_LETTER}++")
 
 
 def words(text: Column) -> Column:
-    """The words of a text: runs of letters, marks and digits."""
-    return F.array_remove(F.split(text, r"(?U)[\W_]+"), "")
+    """The words of a text; a number with its separators is one, and so are capitalised words in a row."""
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
 def code(word: Column) -> Column:
@@ -85,11 +91,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                         F.xxhash64(text_col).alias("copy"))
     met = windows(texts, "text", window).join(
         broadcast_if_small(item_windows.select("item_id", "hash", F.col("at").alias("item_at"))), "hash")
-    passages = (met.groupBy("id", "copy", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.collect_set("item_at").alias("met"))
+    pair = ["id", "copy", "item_id"]
+    along = Window.partitionBy(*pair).orderBy("shift")
+    apart = F.coalesce((F.col("shift") - F.lag("shift").over(along) > DRIFT).cast("int"), F.lit(0))
+    # The parts of a passage, the one with most windows first.
+    part = F.struct((-F.size("places")).alias("order"), "shift", "places")
+    n_met = F.size(F.array_distinct(F.flatten("parts.places")))
+    passages = (met.groupBy(*pair, (F.col("at") - F.col("item_at")).alias("shift"))
+                .agg(F.sort_array(F.collect_set("item_at")).alias("places"))
+                .withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
+                .groupBy(*pair, "passage").agg(F.sort_array(F.collect_list(part)).alias("parts"))
                 .join(broadcast_if_small(sizes), "item_id")
-                .where(F.size("met") >= min_cover * F.col("size"))
-                .select("id", "copy", "item_id", "shift", "met", (F.size("met") / F.col("size")).alias("cover")))
+                .where(n_met >= min_cover * F.col("size"))
+                .select(*pair, "parts", (n_met / F.col("size")).alias("cover")))
     passages = kept(passages, "leaks")
     same_text = F.col("id").eqNullSafe(F.col("__id")) & (F.col("copy") == F.col("__copy"))
     # Only texts with a passage are read again, for the values behind the placeholders.
@@ -100,14 +114,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 .join(broadcast_if_small(items.select("item_id", words(F.col("text")).alias("item_words"),
                                                       codes.alias("slots"))), "item_id"))
     # Each value in the question's matched windows beside the value at its place in the text.
-    inside = lambda i: F.exists("met", lambda at: (at <= i) & (i < at + window))
-    places = F.filter(F.sequence(F.lit(0), F.size("slots") - 1), lambda i: is_slot(F.get("slots", i)) & inside(i))
-    beside = F.transform(places, lambda i: F.struct(F.lower(F.get("item_words", i)).alias("asked"),
-                                                    F.lower(F.get("words", (i + F.col("shift")).cast("int"))).alias("found")))
+    covers = lambda part, i: F.exists(part["places"], lambda at: (at <= i) & (i < at + window))
+    shift = lambda i: F.get(F.filter("parts", lambda part: covers(part, i)), F.lit(0))["shift"]
+    plain = lambda word: F.regexp_replace(F.lower(word), r"\s+", " ")
+
+    def value(asked: Column, found: Column) -> Column:
+        """Both values; further capitalised words next to the same name do not change it."""
+        longer = found.startswith(F.concat(asked, F.lit(" "))) | found.endswith(F.concat(F.lit(" "), asked))
+        return F.struct(asked.alias("asked"), F.when(longer, asked).otherwise(found).alias("found"))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("slots") - 1), lambda i: is_slot(F.get("slots", i)) & shift(i).isNotNull())
+    beside = F.transform(places, lambda i: value(plain(F.get("item_words", i)),
+                                                 plain(F.get("words", (i + shift(i)).cast("int")))))
     slots = F.array_distinct(F.col("beside"))
     return (compared.withColumn("beside", beside)
             .where(F.size(slots) == F.size(F.array_distinct(F.col("beside.asked"))))
-            .select("id", "copy", "item_id", F.col("shift").alias("first_word"), "cover",
+            .select("id", "copy", "item_id", F.get("parts", F.lit(0))["shift"].alias("first_word"), "cover",
                     F.forall("beside", lambda p: p["asked"] == p["found"]).alias("exact")).distinct())
 
 

@@ -105,6 +105,14 @@ def test_values_after_the_copied_part_do_not_matter(spark):
     assert len(found) == 1 and found[0][0] < 1 and found[0][1]
 
 
+def test_values_with_another_number_of_words(spark):
+    question = ("a train leaves Boston with 12 people on board and after 7 hours it has met so many others that "
+                "nobody can say how many of them will reach the last stop")
+    changed = question.replace("Boston", "New York").replace("12", "1,250").replace("7", "3.5")
+    found = leaks(spark, f"so {changed.replace('on board and', 'on board, and then')} or not", question)
+    assert len(found) == 1 and found[0][0] > 0.6 and not found[0][1]
+
+
 # Invented personal data in its usual formats, with check digits that fit.
 PERSONAL = ["4465 7583 8288 9437", "+1 (743) 555-3824", "29.02.1984", "2001-12-31", "227.5.221.1", "123-45-6789",
             "DE89 3704 0044 0532 0130 00", "a.person19@mail5.example.com"]
