@@ -4,7 +4,9 @@ Numbers, capitalised names and units become typed placeholders.  Windows of
 such words are hashed, and windows of texts and questions are joined on their
 hashes.  Matches that keep their distance line up as one passage; it counts if
 it covers enough of the question and each of the question's values is always
-replaced by the same value.  Everything is built from SQL functions.
+replaced by the same value.  Questions that are too short, or have hardly a word
+that isn't a placeholder, are looked for word by word instead.  Everything is
+built from SQL functions.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ CAPITALS = ((0x41, 0x5A), (0xC0, 0xDE), (0x391, 0x3A9), (0x400, 0x42F))
 WINDOW = 8
 # Passages whose places differ by at most so many words are one passage with words put in or left out.
 DRIFT = 4
+# Questions with fewer words count only where they are the whole text.
+SHORTEST = 4
 _LETTER = r"[\w&&[^_]]"
 _CAPITAL = "[" + "".join(f"{chr(low)}-{chr(high)}" for low, high in CAPITALS) + r"&&\p{L}]"
 WORD = (rf"(?U){_CAPITAL}{_LETTER}*+(?:\s++{_CAPITAL}{_LETTER}*+)*+"
@@ -67,6 +71,38 @@ def windows(rows: DataFrame, text_col: str, window: int) -> DataFrame:
     return hashed.select(*others, F.posexplode_outer(whole).alias("at", "hash"))
 
 
+def plain_windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row for each run of ``size`` lower-cased words of ``text``, for each of ``sizes``: its place and hash."""
+    others = [c for c in rows.columns if c != "text"]
+    plain = rows.select(*others, F.regexp_extract_all(F.lower("text"), F.lit(rf"(?U){_LETTER}++"), F.lit(0)).alias("words"))
+
+    def runs(size: int) -> Column:
+        hashed = lambda at: F.struct(F.lit(size).alias("size"), F.size("words").alias("n_words"), at.alias("at"),
+                                     F.xxhash64(F.array_join(F.slice("words", at + 1, size), " ")).alias("hash"))
+        return F.when(F.size("words") >= size, F.transform(F.sequence(F.lit(0), F.size("words") - size), hashed))
+
+    return plain.select(*others, F.explode(F.flatten(F.array_compact(F.array(*map(runs, sizes))))).alias("run")).select(*others, "run.*")
+
+
+def find_plain_copies(texts: DataFrame, items: DataFrame, window: int, min_cover: float) -> DataFrame:
+    """Passages of ``texts`` (id, text, copy) that repeat ``items`` (item_id, text) in their own words, whatever their case.
+
+    Questions of fewer than ``window`` words must be there whole.
+    """
+    n_words = F.size(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?U){_LETTER}++"), F.lit(0)))
+    items = kept(items.withColumn("own", F.least(n_words, F.lit(window))).where("own > 0"), "leaks")
+    # At most one size for each number of words up to the window.
+    sizes = sorted(r["own"] for r in items.select("own").distinct().collect())
+    if not sizes:
+        return texts.where("false").selectExpr("id", "copy", "NULL AS item_id", "0 AS first_word", "0D AS cover", "true AS exact")
+    asked = plain_windows(items, sizes).where("size = own").select("item_id", "size", "hash", F.col("at").alias("item_at"), F.col("n_words").alias("asked"))
+    met = plain_windows(texts, sizes).join(broadcast_if_small(asked), ["size", "hash"])
+    met = met.where((F.col("asked") >= SHORTEST) | (F.col("asked") == F.col("n_words")))
+    cover = F.countDistinct("item_at") / (F.first("asked") - F.first("size") + 1)
+    return (met.groupBy("id", "copy", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).agg(cover.alias("cover"))
+            .where(F.col("cover") >= min_cover).withColumn("exact", F.lit(True)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
                min_cover: float = 0.5) -> DataFrame:
@@ -74,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``cover`` is the share of the question's windows in the passage, at least
     ``min_cover``; ``exact`` tells passages with unchanged values.  Null texts and
-    questions of fewer than ``window`` words match nothing.  A question listed
+    questions without words match nothing.  A question listed
     twice counts once.  ``copy`` is the text's hash: only rows that share id and text
     are judged together.
     """
@@ -130,7 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return (compared.withColumn("beside", beside)
             .where(F.size(slots) == F.size(F.array_distinct(F.col("beside.asked"))))
             .select("id", "copy", "item_id", F.get("parts", F.lit(0))["shift"].alias("first_word"), "cover",
-                    F.forall("beside", lambda p: p["asked"] == p["found"]).alias("exact")).distinct())
+                    F.forall("beside", lambda p: p["asked"] == p["found"]).alias("exact")).distinct()
+            .unionByName(find_plain_copies(texts, items.join(sizes, "item_id", "left_anti"), window, min_cover)))
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

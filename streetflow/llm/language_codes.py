@@ -4,8 +4,8 @@ Every language gets a binary codeword.  For each bit, a linear classifier on
 hashed letter trigrams tells the languages with that bit set from the others.
 A text's language is the codeword with the least weighted loss against all bit
 predictions, so a few wrong bits are corrected by the rest.  A text that is
-far from every codeword, and farther than all labelled texts, has no known
-language.
+far from every codeword, and farther than all labelled texts, can be taken to
+have no known language.
 """
 
 from __future__ import annotations
@@ -113,13 +113,14 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", max_rows_per_language: int = 10_000) -> LanguageModel:
+                       lang_col: str = "lang", max_rows_per_language: int = 10_000, bounded: bool = False
+                       ) -> LanguageModel:
     """Learn from whole texts with a known language.
 
     Languages with more rows than ``max_rows_per_language`` contribute about
-    that many, chosen by a hash of the id.  The bound on the loss is ``FAR``, or
-    the largest loss of any labelled text, chosen or not, if that is more.  One
-    language alone has no bits to judge by and no bound.
+    that many, chosen by a hash of the id.  A ``bounded`` model knows no language for
+    texts whose loss is above ``FAR`` and above that of any labelled text, chosen or
+    not.  One language alone has no bits to judge by and no bound.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
@@ -146,7 +147,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     counts[summed["lang"], summed["bucket"]] = summed["n"]
     model = LanguageModel.fit(languages, counts)
-    if len(languages) > 1:
+    if bounded and len(languages) > 1:
         def farthest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield pd.DataFrame({"loss": [max((float(model.losses(t).min()) for t in batch["text"] if has_letter(t)), default=0.0)]})
@@ -160,7 +161,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
                      into: str = "language") -> DataFrame:
     """Add ``into``: a struct of lang_pred, score and ambiguous for each row.
 
-    A null text, one without a letter, and one too far from every language are
+    A null text, one without a letter, and one beyond a bounded model's bound are
     ``und`` with score 0.
     """
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
@@ -184,7 +185,7 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     If no document has a known language, all with a letter stay.
     """
-    model = fit_language_model(docs)
+    model = fit_language_model(docs, bounded=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(docs, model, into="__language")

@@ -3,11 +3,13 @@
 The automaton knows every run of words in any of the notices.  Reading a text
 word by word, it gives the longest run that ends at each word (the matching
 statistics).  Long runs that follow each other in one notice are chained, and a
-chain that covers enough of the notice labels the text.
+chain that covers enough of the notice, and the words that tell it from its
+relatives, labels the text.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -39,13 +41,17 @@ class State:
 
 @dataclass
 class Span:
-    """A stretch of a text that follows a notice: words start to end, ``covered`` of the notice's words."""
+    """A stretch of a text that follows a notice: words start to end, ``covered`` of the notice's words.
+
+    ``runs`` has the places (from, to) in the notice of the runs that make it up.
+    """
 
     notice: int
     start: int
     end: int
     reached: int
     covered: int
+    runs: list[tuple[int, int]] = field(default_factory=list)
 
 
 class LicenseScanner:
@@ -53,6 +59,9 @@ class LicenseScanner:
                  min_run: int = 4, min_cover: float = 0.6, max_gap: int = 20):
         self.labels = [label for label, texts in notices.items() for _ in texts]
         self.notices = [license_words(t) for texts in notices.values() for t in texts]
+        # Places (from, to) of the words in braces; each must be inside one run.
+        self.telling = [[(len(license_words(t[:m.start()])), len(license_words(t[:m.end()]))) for m in re.finditer(r"\{[^}]*\}", t)]
+                        for texts in notices.values() for t in texts]
         self.min_run, self.min_cover, self.max_gap = min_run, min_cover, max_gap
         self.phrases = {}
         for phrase, label in phrases.items():
@@ -140,12 +149,14 @@ class LicenseScanner:
                     if later is not None:
                         span.covered += min(length, later - span.reached)
                         span.end, span.reached = end, later
+                        span.runs.append((later - length, later))
                         continue
                 if span:
                     done.append(span)
-                open_[notice] = Span(notice, end - length, end, reaches[0], length)
+                open_[notice] = Span(notice, end - length, end, reaches[0], length, [(reaches[0] - length, reaches[0])])
         return [s for s in [*done, *open_.values()]
-                if s.covered >= self.min_cover * len(self.notices[s.notice])]
+                if s.covered >= self.min_cover * len(self.notices[s.notice])
+                and all(any(a <= start and end <= b for a, b in s.runs) for start, end in self.telling[s.notice])]
 
     def scan(self, text: str | None) -> dict:
         words = license_words(text)

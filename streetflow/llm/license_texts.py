@@ -1,4 +1,7 @@
-"""Wordings of common licence notices, by label."""
+"""Wordings of common licence notices, by label.
+
+Words in braces tell a notice from its relatives.
+"""
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -17,29 +20,39 @@ conditions and the following disclaimer. Redistributions in binary form must rep
 list of conditions and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-APACHE_2 = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+APACHE_2 = """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
 
-GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+# The GNU licences' notices differ in name and version.
+GNU = """This {kind} is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name}
+License}} as published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option)
+any later version. This {kind} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
 the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
 
-MPL_2 = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+MPL_2 = """This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
 NOTICES = {
     "mit-text": [MIT, "Released under the MIT License."],
     "isc-text": [ISC],
     "bsd-text": [BSD],
-    "apache-2.0": [APACHE_2, "Licensed under the Apache License, Version 2.0."],
-    "gpl-3.0": [GPL, "This work is licensed under the GNU General Public License, version 3."],
+    "apache-2.0": [APACHE_2, "Licensed under the {Apache License, Version 2.0}."],
     "mpl-2.0": [MPL_2],
-    "cc-by-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "Licensed under CC BY 4.0."],
-    "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0."],
+} | {
+    label: [GNU.format(kind=kind, name=name, version=version),
+            f"This work is licensed under the {{GNU {name} License, version {version}}}."]
+    for label, kind, name, version in [
+        ("gpl-2.0", "program", "General Public", "2"), ("gpl-3.0", "program", "General Public", "3"),
+        ("lgpl-2.1", "library", "Lesser General Public", "2.1"), ("lgpl-3.0", "library", "Lesser General Public", "3"),
+        ("agpl-3.0", "program", "Affero General Public", "3")]
+} | {
+    f"cc-{short.lower()}-4.0": [f"This work is licensed under a {{Creative Commons {name} 4.0}} International License.",
+                                f"Licensed under {{CC {short} 4.0}}."]
+    for short, name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 }
 
 # Phrases that name a licence outright.

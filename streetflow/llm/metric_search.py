@@ -53,7 +53,9 @@ def _exact_numbers(largest: float, queries: np.ndarray) -> type:
 
 
 class MTree:
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 3):
+    """``rows`` tells vectors with one id apart."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, seed: int = 3):
         self.largest = _largest(vectors)
         floats = vectors.astype(float)
         squares = (floats ** 2).sum(axis=1)
@@ -66,7 +68,7 @@ class MTree:
             self.root = self._build(points, np.arange(len(ids)), self.pivot, 0, order)
         # Each page's vectors lie side by side.
         order = np.concatenate(order) if order else slice(0)
-        self.ids, self.vectors, self.floats = ids[order], vectors[order], floats[order]
+        self.ids, self.rows, self.vectors, self.floats = ids[order], rows[order], vectors[order], floats[order]
 
     def _build(self, points: np.ndarray, rows: np.ndarray, pivot: np.ndarray, start: int,
                order: list[np.ndarray]) -> Page:
@@ -89,7 +91,7 @@ class MTree:
         return page
 
     def search(self, query: np.ndarray, k: int, own: int, least: float = -math.inf) -> list[tuple[int, int]]:
-        """(score, id) of the k best vectors but ``own`` that score at least ``least``; ties go to the smaller id."""
+        """(score, id) of the k best vectors but row ``own`` that score at least ``least``; ties go to the smaller id."""
         if self.root is None:
             return []
         number = _exact_numbers(self.largest, query)
@@ -118,21 +120,21 @@ class MTree:
                     else page.start + np.flatnonzero(near))
             scores = vectors[near] @ asked
             good = np.flatnonzero(scores >= least)
-            found = zip(scores[good].tolist(), self.ids[near][good].tolist())
-            best = sorted([*best, *((-int(s), i) for s, i in found if i != own)])[:k]
+            found = zip(scores[good].tolist(), self.ids[near][good].tolist(), self.rows[near][good].tolist())
+            best = sorted([*best, *((-int(s), i) for s, i, row in found if row != own)])[:k]
             if len(best) == k:
                 least = max(least, -best[-1][0])
                 limit = reach(least)
         return [(-s, i) for s, i in best]
 
 
-def _first_bounds(ids: np.ndarray, queries: np.ndarray, probe_ids: np.ndarray, probes: np.ndarray, k: int) -> np.ndarray:
+def _first_bounds(rows: np.ndarray, queries: np.ndarray, probe_rows: np.ndarray, probes: np.ndarray, k: int) -> np.ndarray:
     """For each query, the k-th best score among the sampled vectors but its own: the result has none below."""
-    if len(probe_ids) <= k:
-        return np.full(len(ids), -math.inf)
+    if len(probe_rows) <= k:
+        return np.full(len(rows), -math.inf)
     number = _exact_numbers(_largest(probes), queries)
     scores = (queries.astype(number) @ probes.astype(number).T).astype(float)
-    scores[ids[:, None] == probe_ids] = -math.inf
+    scores[rows[:, None] == probe_rows] = -math.inf
     bounds = np.partition(scores, -k, axis=1)[:, -k]
     # Scores beyond 2 ** 53 were rounded.
     return bounds if number is np.float64 else bounds - np.abs(bounds) * 1e-12 - 1
@@ -151,33 +153,34 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "v
 
     Components count as floor(scale * x).  ``is_query`` is a SQL condition on
     the column id.  Ties go to the smaller id.  Rows without an id, with a null
-    vector or with a component that is null or not finite take no part.  Of rows
-    with one id, one counts.  Shorter vectors are filled up with zeros.
+    vector or with a component that is null or not finite take no part.  Rows
+    with one id each count, as queries too.  Shorter vectors are filled up with zeros.
     """
     part = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale))
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     data = kept(vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.exists(vector_col, bad))
-                .select(F.col(id_col).cast("long").alias("id"), part.alias("v")).dropDuplicates(["id"]), "vectors")
+                .select(F.col(id_col).cast("long").alias("id"), part.alias("v"),
+                        F.monotonically_increasing_id().alias("row")), "vectors")
     n, queries, width = data.agg(F.count("*"), F.count_if(F.expr(is_query)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     blocks, query_blocks = math.ceil(n / BLOCK_ROWS) or 1, math.ceil(queries / BLOCK_QUERIES) or 1
-    probes = data.orderBy(F.xxhash64("id"), "id").limit(PROBES).toPandas()
-    probe_ids, probe_vectors = probes["id"].to_numpy(), _matrix(probes["v"], width)
+    probes = data.orderBy(F.xxhash64("id"), "id", "row").limit(PROBES).toPandas()
+    probe_rows, probe_vectors = probes["row"].to_numpy(), _matrix(probes["v"], width)
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        tree, found = MTree(rows["id"].to_numpy(), _matrix(rows["v"], width)), []
+        tree, found = MTree(rows["id"].to_numpy(), rows["row"].to_numpy(), _matrix(rows["v"], width)), []
         queries = _matrix(asked["v"], width)
-        bounds = _first_bounds(asked["id"].to_numpy(), queries, probe_ids, probe_vectors, k)
-        for own, query, least in zip(asked["id"], queries, bounds.tolist()):
-            found += [(own, i, s) for s, i in tree.search(query, k, own, least)]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+        bounds = _first_bounds(asked["row"].to_numpy(), queries, probe_rows, probe_vectors, k)
+        for name, own, query, least in zip(asked["id"], asked["row"], queries, bounds.tolist()):
+            found += [(name, own, i, s) for s, i in tree.search(query, k, own, least)]
+        return pd.DataFrame(found, columns=["query_id", "query_row", "id", "score"]).astype("int64")
 
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    left = data.select("id", "v", block(blocks).alias("block"), every(query_blocks).alias("queries"))
-    right = data.where(is_query).select("id", "v", every(blocks).alias("block"), block(query_blocks).alias("queries"))
+    block = lambda count: F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
+    left = data.select("id", "row", "v", block(blocks).alias("block"), every(query_blocks).alias("queries"))
+    right = data.where(is_query).select("id", "row", "v", every(blocks).alias("block"), block(query_blocks).alias("queries"))
     found = (left.groupBy("block", "queries").cogroup(right.groupBy("block", "queries"))
-             .applyInPandas(search, "query_id long, id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+             .applyInPandas(search, "query_id long, query_row long, id long, score long"))
+    best = Window.partitionBy("query_row").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
 

@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding by a streaming Viterbi search.
 
-The search keeps only a window of the text that is as long as the longest
-piece.  Whenever all surviving paths lead back to one boundary, the ids up to
-that boundary are final and leave the window, so memory doesn't grow with the
-text.  Decoding the ids gives back the exact text.
+The search keeps only a window of the text.  Whenever all surviving paths lead
+back to one boundary, the ids up to that boundary are final and leave the window.
+Where no piece reaches across, all paths meet at once; elsewhere their steps are
+followed back.  Decoding the ids gives back the exact text.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ APART = rf"{SPACE}*[^\W\d_¹²³]+|{SPACE}*(?:[^{SPACE}\w]|[_¹²³])+|{SPACE}*\
 # met since the last time, and the longest word worth remembering.
 REMEMBERED_WORDS = 100_000
 REMEMBERED_LENGTH = 48
+# Characters of a text that are searched before their ids are final.
+STRETCH = 512
 ROWS_AT_ONCE = 256
 
 
@@ -51,8 +53,8 @@ class PieceVocabulary:
         other = self.control | set(self.bytes_at) | {self.unknown}
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in other}
         self.longest = max(map(len, self.ids), default=1)
-        # Parts of a text that no piece reaches across, so that each can be searched
-        # alone: words with their symbols, or even words and symbols apart.
+        # Parts of a text that no piece reaches across: words with their symbols, or
+        # even words and symbols apart.  All paths meet where a part ends.
         self.parts = next((re.compile(p) for p in (APART, WORDS)
                            if all(re.fullmatch(p, x) for x in self.ids)), None)
 
@@ -101,15 +103,34 @@ class PieceEncoder:
                       else p.replace(SPACE, " ") for i, p in enumerate(vocabulary.pieces)]
 
     def encode(self, text: str) -> list[int]:
+        return [i for ids in self.commits(text) for i in ids]
+
+    def commits(self, text: str) -> Iterator[list[int]]:
+        """Yield the best ids of a whole text, each part as soon as it is final."""
         v = self.vocabulary
         if not text:
-            return []
+            return
         text = (SPACE if v.leading_space else "") + text.replace(" ", SPACE)
         if v.parts is None:
-            return [i for ids in self.stream(text) for i in ids]
+            yield from self.stream(text)
+            return
+        at, stretch = 0, STRETCH
+        while at < len(text):
+            parts, end = v.parts.findall(text, at, at + stretch), at + stretch
+            if end < len(text):
+                # The last part may go on, so paths meet before it.
+                if len(parts) == 1:
+                    stretch *= 2
+                    continue
+                end -= len(parts.pop())
+            yield self._known(parts)
+            at, stretch = end, STRETCH
+
+    def _known(self, parts: list[str]) -> list[int]:
+        """The ids of parts in a row; those met before need no search."""
         out: list[int] = []
         words = self.words
-        for word in v.parts.findall(text):
+        for word in parts:
             ids = words.get(word)
             if ids is None:
                 ids = self.older.get(word)

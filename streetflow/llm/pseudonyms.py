@@ -9,6 +9,7 @@ from SQL functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from streetflow.llm.store import read_table
 
 ROUNDS = 8
+# The Spark setting that holds the key.
+KEY_SETTING = "spark.streetflow.pseudonymKey"
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # Length of an account number by country; other countries' numbers are found if they have only digits.
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -244,12 +247,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     return out.drop("__found", "__new")
 
 
-def run_document_pseudonyms(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The key in ``KEY_SETTING``; without one, a new key that nobody knows, so that only one run's values are linked."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def run_document_pseudonyms(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data under pseudonyms, and how many values changed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key, count_col="n_changed")
+    return pseudonymise(docs, key or secret_key(spark), count_col="n_changed")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with the personal data in their texts under pseudonyms."""
-    return pseudonymise(docs, key="change me")
+    return pseudonymise(docs, secret_key(spark))

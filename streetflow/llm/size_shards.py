@@ -83,6 +83,7 @@ def shard_by_size(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     has none.  Shards follow each other in the order of the text hash, and their
     sizes differ by about one document.  Slots count from 0 in each shard.
     Repeated rows each get a slot of their own.
+    Equal texts are neighbours; a large group of them may go on in the next shard.
     """
     hex16 = lambda c: F.lpad(F.hex(c), 16, "0")
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -173,3 +173,29 @@ def test_digits_are_permuted_one_to_one(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     changed = digits.select(pseudonyms.permute_digits(F.col("d"), F.lit("k"), "test").alias("d"))
     assert changed.distinct().count() == 1000 and changed.intersect(digits).count() == 1000
+
+
+def test_short_and_title_case_questions_are_found(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Which Planet In The Solar System Has The Most Moons Today?"),
+                                   (3, "Why not?"), (4, None), (5, "?!")], "item_id long, text string")
+    texts = ["So we asked: what is the capital of France? Nobody knew.", "what is the capital of Spain",
+             "quiz: which planet in the Solar System has the most moons today? Easy", "And why not? It is late.", "why NOT", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, items).collect()
+    assert {(r["id"], r["item_id"], r["first_word"], r["exact"]) for r in found} == {(0, 1, 3, True), (2, 2, 1, True), (4, 3, 0, True)}
+
+
+def test_an_address_with_very_many_parts_passes(spark):
+    text = "made up for the test: me@x" + ".a" * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert pseudonyms.pseudonymise(docs, "k").first()["text"] != text
+
+
+def test_the_pipeline_takes_its_key_from_the_settings(spark):
+    docs = spark.createDataFrame([(1, "born 1980-02-03")], "doc_id long, text string")
+    hidden = lambda: pseudonyms.hide_personal_data(spark, docs, "").first()["text"]
+    spark.conf.set(pseudonyms.KEY_SETTING, "one")
+    first, again = hidden(), hidden()
+    assert first == again == pseudonyms.pseudonymise(docs, "one").first()["text"]
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert pseudonyms.secret_key(spark) != pseudonyms.secret_key(spark)

@@ -136,3 +136,27 @@ def test_texts_far_from_every_language_are_dropped(spark):
         ("der hund und die katze liegen auf dem teppich", "de"), ("das haus an dem fluss hat eine rote tuer", "de")])]
     docs = spark.createDataFrame([*rows, (9, "zqxj vvkq xxzw qqjz", None)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in language_codes.drop_undetermined(spark, docs, "").collect()} == {0, 1, 2, 3}
+    # Only a bounded model leaves a text with letters without a language.
+    model = language_codes.fit_language_model(docs)
+    assert model.predict("Привет мир")[0] in ("en", "de") and model.predict("12 !")[0] == "und"
+
+
+def test_ids_of_ordinary_texts_are_committed_early(vocabulary):
+    encoder, words = piece_tokens.PieceEncoder(vocabulary), ["The", "committee", "met", "on", "Tuesday,", "naïve", "x" * 700]
+    text = " ".join(random.Random(3).choices(words, weights=[9, 9, 9, 9, 9, 9, 1], k=900))
+    parts = list(encoder.commits(text))
+    whole = list(encoder.stream("▁" + text.replace(" ", "▁")))
+    assert [i for p in parts for i in p] == [i for p in whole for i in p]
+    assert len(parts) > 8 and max(map(len, parts)) < 1500
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version. This "
+     "program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY", "gpl,gpl-2.0"),
+    ("Licensed under CC BY-SA 4.0", "cc-by,cc-by-sa-4.0"), ("Licensed under CC BY 4.0", "cc-by,cc-by-4.0"),
+    ("Licensed under CC BY-XY 4.0", "cc-by"), ("Licensed under the Apache License, Version 1.1", "apache"),
+    ("Licensed under the Apache License, Version 2.0", "apache,apache-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-Other 4.0 International License.", "")])
+def test_versions_and_variants_of_licences(text, labels):
+    assert license_scan.LicenseScanner().scan(text)["labels"] == labels

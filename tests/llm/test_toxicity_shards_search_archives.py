@@ -65,15 +65,18 @@ def test_top_products_equal_brute_force(spark):
     vectors = np.round(rng.normal(size=(300, 6)), 1)
     vectors[100:140] = vectors[99]
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
-    odd = [(1000, None, "x"), (1020, [1.0, None] + [0.0] * 4, "x"), (1040, [float("nan")] * 6, "x"), (None, [9.0] * 6, "x"), (3, vectors[3].tolist(), "x")]
+    odd = [(1000, None, "x"), (1020, [1.0, None] + [0.0] * 4, "x"), (1040, [float("nan")] * 6, "x"), (None, [9.0] * 6, "x"), (3, vectors[3].tolist(), "x"), (60, vectors[60].tolist(), "x")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
     found = sorted(map(tuple, metric_search.top_products(table, "id % 20 = 0").collect()))
-    whole = np.floor(vectors * 256).astype(int)
+    # Vector 3 is there twice, and so is query 60.
+    ids = [*range(300), 3, 60]
+    whole = np.floor(vectors[ids] * 256).astype(int)
     expected = []
-    for q in range(0, 300, 20):
-        best = sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:5]
-        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
-    assert found == expected
+    for row, q in enumerate(ids):
+        if q % 20 == 0:
+            best = sorted((-int(whole[row] @ whole[i]), ids[i]) for i in range(302) if i != row)[:5]
+            expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert found == sorted(expected)
     assert metric_search.top_products(table.limit(0), "id % 20 = 0").count() == 0
 
 
