@@ -1,10 +1,10 @@
 """Least-weight routes on the directed road graph.
 
-Distances are relaxed in rounds: each round joins only the vertices improved in
-the previous round (the frontier) to their out-edges, keeps the best candidate
-per (slot, vertex) and checkpoints the state.  Rows are spread by slot and
-vertex, so a single large graph uses the whole cluster, and many slots (for
-example every interval of a day) advance together in one job.
+The graph is cut into regions of a bounded number of vertices.  A task searches
+one region of one slot (for example an interval) at a time, from the vertices
+where routes enter it, and hands on the routes that leave it.  Regions with a
+better entry are searched again until none improves, so a round crosses a whole
+region, and many slots advance together in one job.
 
 Ties are broken by (cost, hops, path), where the path is the space-separated
 edge ids; a space sorts before every character of an edge id, so comparing
@@ -14,12 +14,19 @@ zero-weight cycles.
 
 from __future__ import annotations
 
+import heapq
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetflow.operators.network import index_nodes, resolve_edges
 from streetflow.functions.sizing import broadcast_if_small
 
+# Vertices of one region: neighbours in the order of coordinates.
+REGION_VERTICES = 2_000
+LABEL = "vertex long, cost double, hops int, path string, parent long"
+
 
 def non_negative(weight: Column) -> Column:
     """Negative weights count as 0; a missing weight stays missing."""
@@ -35,46 +42,83 @@ def weight_edges(weights: DataFrame, edges: DataFrame, nodes: DataFrame,
     without a weight in a slot, or with a NULL one, get ``default`` (dropped when None).
     """
     graph = broadcast_if_small(resolve_edges(edges, nodes))
-    slots = weights.select("slot").distinct()
-    spine = slots.crossJoin(graph)
     w = weights.select("slot", F.col(edge_col).alias("edge_id"),
                        non_negative(F.col(weight_col)).alias("weight"))
-    joined = spine.join(w, ["slot", "edge_id"], "left")
     if default is None:
-        joined = joined.filter(F.col("weight").isNotNull())
+        joined = w.filter(F.col("weight").isNotNull()).join(graph, "edge_id")
     else:
-        joined = joined.withColumn("weight", F.coalesce(F.col("weight"), F.lit(float(default))))
+        spine = weights.select("slot").distinct().crossJoin(graph)
+        joined = (spine.join(w, ["slot", "edge_id"], "left")
+                  .withColumn("weight", F.coalesce(F.col("weight"), F.lit(float(default)))))
     return joined.select("slot", "edge_id", "from_vertex_id", "to_vertex_id", "weight")
 
 
-def shortest_distances(weighted: DataFrame, sources: DataFrame) -> DataFrame:
+def _search_region(key: tuple, entries: pd.DataFrame, edges: pd.DataFrame, size: int,
+                   wanted: set[int] | None) -> pd.DataFrame:
+    """Best routes from the entries to every vertex of a region and to the first vertices beyond it."""
+    slot, region = key
+    ways: dict[int, list] = {}
+    for start, *way in zip(edges["from_vertex_id"], edges["edge_id"], edges["to_vertex_id"], edges["weight"]):
+        ways.setdefault(start, []).append(way)
+    heap = list(zip(entries["cost"], entries["hops"], entries["path"], entries["vertex"], entries["parent"]))
+    heapq.heapify(heap)
+    done, found = set(), []
+    while heap:
+        cost, hops, path, vertex, parent = heapq.heappop(heap)
+        if vertex in done:
+            continue
+        done.add(vertex)
+        inside = vertex // size == region
+        found.append((slot, vertex, cost, hops, path if not inside or wanted is None or vertex in wanted else None,
+                      parent, inside))
+        for edge, end, weight in ways.get(vertex, ()):
+            if end not in done:
+                heapq.heappush(heap, (cost + weight, hops + 1, f"{path} {edge}" if path else edge, end, vertex))
+    return pd.DataFrame(found, columns=["slot", "vertex", "cost", "hops", "path", "parent", "inside"])
+
+
+def shortest_distances(weighted: DataFrame, sources: DataFrame, paths_to: list[int] | None = None,
+                       region_vertices: int = REGION_VERTICES) -> DataFrame:
     """Best (cost, hops, path, parent) from each slot's source to every vertex
     it reaches; unreached vertices have no row.
 
     ``weighted``: (slot, edge_id, from_vertex_id, to_vertex_id, weight >= 0).
-    ``sources``: (slot, source_vertex).
+    ``sources``: (slot, source_vertex).  With ``paths_to``, only the routes to
+    these vertices are spelled out; other rows have a null path.
     """
-    edges = weighted.select("slot", F.col("from_vertex_id").alias("vertex"), "edge_id", "to_vertex_id",
-                            "weight").repartition("slot", "vertex").cache()
-    best = F.struct("cost", "hops", "path", "parent", "is_new")
-    state = sources.select("slot", F.col("source_vertex").cast("long").alias("vertex"), F.lit(0.0).alias("cost"),
-                           F.lit(0).alias("hops"), F.lit("").alias("path"), F.lit(None).cast("long").alias("parent"),
-                           F.lit(1).alias("is_new")).checkpoint()
-    # A best path visits no vertex twice, so the rounds end by themselves.
-    while state.filter("is_new = 1").limit(1).count():
-        candidates = (state.filter("is_new = 1").select("slot", "vertex", "cost", "hops", "path")
-                      .join(edges, ["slot", "vertex"])
-                      .select("slot", F.col("to_vertex_id").alias("vertex"),
-                              (F.col("cost") + F.col("weight")).alias("cost"),
-                              (F.col("hops") + 1).alias("hops"),
-                              F.when(F.col("path") == "", F.col("edge_id"))
-                              .otherwise(F.concat_ws(" ", "path", "edge_id")).alias("path"),
-                              F.col("vertex").alias("parent"), F.lit(1).alias("is_new")))
-        state = (state.withColumn("is_new", F.lit(0)).unionByName(candidates)
-                 .groupBy("slot", "vertex").agg(F.min(best).alias("_b"))
-                 .select("slot", "vertex", "_b.*").checkpoint())
-    edges.unpersist()
-    return state.drop("is_new")
+    region = lambda vertex: F.floor(vertex / region_vertices).cast("long").alias("region")
+    slot_type = weighted.schema["slot"].dataType.simpleString()
+    wanted = None if paths_to is None else set(paths_to)
+    place, label = ["slot", "region"], ["vertex", "cost", "hops", "path", "parent"]
+    edges = weighted.select("slot", region(F.col("from_vertex_id")), "from_vertex_id", "edge_id", "to_vertex_id", "weight")
+    source = F.col("source_vertex").cast("long")
+    # Parent -1 stands for none.
+    entries = better = sources.select("slot", region(source), source.alias("vertex"), F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
+                                      F.lit("").alias("path"), F.lit(-1).cast("long").alias("parent"))
+    labels = None
+    while True:
+        # Only regions with a new or better entry are searched, from all their entries.
+        active = better.select(place).distinct()
+        starts = entries.join(active, place, "left_semi").withColumnsRenamed({"slot": "in_slot", "region": "in_region"})
+        reached = (starts.groupBy("in_slot", "in_region").cogroup(edges.join(active, place, "left_semi").groupBy(place))
+                   .applyInPandas(lambda key, a, b: _search_region(key, a, b, region_vertices, wanted),
+                                  f"slot {slot_type}, {LABEL}, inside boolean").checkpoint())
+        inside = reached.filter("inside").select("slot", region(F.col("vertex")), *label)
+        labels = inside if labels is None else labels.join(active, place, "left_anti").unionByName(inside).checkpoint()
+        beyond = reached.filter("not inside")
+        if beyond.isEmpty():
+            break
+        if labels is inside:
+            edges = edges.checkpoint()
+        order = F.struct("cost", "hops", "path", "parent")
+        best = beyond.groupBy("slot", "vertex").agg(F.min(order).alias("b")).select("slot", region(F.col("vertex")), "vertex", "b.*")
+        known = entries.select("slot", "vertex", order.alias("known"))
+        better = (best.join(known, ["slot", "vertex"], "left").filter(F.col("known").isNull() | (order < F.col("known")))
+                  .select("slot", "region", *label).checkpoint())
+        if better.isEmpty():
+            break
+        entries = entries.join(better, ["slot", "vertex"], "left_anti").select(better.columns).unionByName(better).checkpoint()
+    return labels.select("slot", "vertex", "cost", "hops", "path", F.when(F.col("parent") >= 0, F.col("parent")).alias("parent"))
 
 
 def shortest_path(weighted: DataFrame, source_vertex: int, sink_vertex: int,
@@ -85,7 +129,7 @@ def shortest_path(weighted: DataFrame, source_vertex: int, sink_vertex: int,
     """
     slot_df = slots if slots is not None else weighted.select("slot").distinct()
     sources = slot_df.select("slot", F.lit(int(source_vertex)).cast("long").alias("source_vertex"))
-    dist = shortest_distances(weighted, sources)
+    dist = shortest_distances(weighted, sources, paths_to=[int(sink_vertex)])
     at_sink = dist.filter(F.col("vertex") == int(sink_vertex)).select("slot", "path", "hops", "cost")
     return slot_df.join(at_sink, "slot", "left")
 

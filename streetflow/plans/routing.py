@@ -64,7 +64,7 @@ def shortest_distances(spark: SparkSession, data_dir: str, interval_id: int = DE
     weighted = ro.weight_edges(weights, edges, nodes)
     sources = spark.createDataFrame([(int(interval_id), _vertex(nodes, source))],
                                     "slot bigint, source_vertex bigint")
-    dist = ro.shortest_distances(weighted, sources)
+    dist = ro.shortest_distances(weighted, sources, paths_to=[])
     return (index_nodes(nodes).select(F.col("id").alias("node_id"), "vertex_id")
             .join(dist.select(F.col("vertex").alias("vertex_id"), F.col("cost").alias("distance"),
                               F.col("hops").cast("int").alias("hops"),

@@ -70,14 +70,14 @@ def _all_paths(edges, source, sink):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_matches_brute_force_on_random_integer_weights(spark, seed):
+@pytest.mark.parametrize("seed, region", [(1, 2000), (2, 4), (3, 1)])
+def test_matches_brute_force_on_random_integer_weights(spark, seed, region):
     rng = random.Random(seed)
     slots = {k: {e: rng.randint(0, 3) for e in EDGES} for k in range(4)}
     vid = {n: i for i, n in enumerate(NODE_NAMES)}
     ends = {e: tuple(vid[x] for x in e.split("to")) for e in EDGES}
     dist = ro.shortest_distances(_weighted(spark, slots), spark.createDataFrame(
-        [(k, 0) for k in slots], "slot long, source_vertex long")).collect()
+        [(k, 0) for k in slots], "slot long, source_vertex long"), region_vertices=region).collect()
     got = {(r.slot, r.vertex): (r.cost, r.hops, r.path) for r in dist}
     for slot, weights in slots.items():
         for target in range(len(NODE_NAMES)):
