@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetflow.functions.clock import INTERVAL_SECONDS, interval_calendar, interval_of, daily_cycle
+from streetflow.functions.clock import INTERVAL_SECONDS, SECONDS_PER_DAY, daily_cycle, day_of, interval_calendar, interval_of
 from streetflow.functions.lanes import edge_of_lane
 from streetflow.functions.sizing import broadcast_if_small
 from streetflow.operators.network import edge_flags, edge_geometry
@@ -56,21 +56,37 @@ def edge_occupancy(trace: DataFrame, edges: DataFrame, nodes: DataFrame,
     return counts.withColumn("num_vehicles", _weighted_total(names, lengths))
 
 
-def fill_edge_gaps(occupancy: DataFrame, geometry: DataFrame, first: int, last: int,
-                   step: int = 1, partitions: int | None = None) -> DataFrame:
-    """Every known edge at every tick ``first..last``, zero-filled, with density.
+def occupancy_spans(occupancy: DataFrame, geometry: DataFrame, first: int, last: int) -> DataFrame:
+    """Every known edge from ``first`` to ``last`` as spans of unchanged occupancy, with density; empty ones too.
 
-    The spine is a distributed range crossed with the broadcast network.
+    A second's vehicles enter at it and leave after it; what stays the same
+    cancels out.  Each day is counted on its own, so no edge's history has to
+    fit in a task, and spans end at midnight.
     """
-    spark = occupancy.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    ticks = spark.range(first, last + 1, step, numPartitions=parts).withColumnRenamed("id", "time")
-    spine = ticks.crossJoin(broadcast_if_small(
-        geometry.select(F.col("edge_id").alias("edge"), "edge_area")))
-    return (spine.join(occupancy.select("edge", "time", "num_vehicles"), ["edge", "time"], "left")
-            .withColumn("num_vehicles", F.coalesce(F.col("num_vehicles"), F.lit(0).cast("long")))
-            .withColumn("density", F.col("num_vehicles") / F.col("edge_area"))
-            .select("edge", "time", "num_vehicles", "density"))
+    time, n = F.col("time").cast("long"), F.col("num_vehicles")
+    both = F.array(F.struct(time.alias("time"), n.alias("change")), F.struct((time + 1).alias("time"), (-n).alias("change")))
+    moves = (occupancy.filter((n > 0) & F.col("time").between(first, last))
+             .select("edge", day_of(time).alias("day"), F.inline(both)).filter(day_of(F.col("time")) == F.col("day")))
+    days = occupancy.sparkSession.range(first // SECONDS_PER_DAY, last // SECONDS_PER_DAY + 1)
+    start = F.greatest(F.col("day").cast("long") * SECONDS_PER_DAY, F.lit(first))
+    starts = (days.select(F.col("id").cast("int").alias("day")).crossJoin(broadcast_if_small(geometry.select(F.col("edge_id").alias("edge"))))
+              .select("edge", "day", start.alias("time"), F.lit(0).cast("long").alias("change")))
+    changes = (moves.unionByName(starts).groupBy("edge", "day", "time").agg(F.sum("change").alias("change"))
+               .filter((F.col("change") != 0) | (F.col("time") == start)))
+    along = Window.partitionBy("edge", "day").orderBy("time")
+    end = F.least((F.col("day").cast("long") + 1) * SECONDS_PER_DAY, F.lit(last + 1))
+    return (changes.select("edge", F.col("time").alias("first_second"),
+                           (F.coalesce(F.lead("time").over(along), end) - 1).alias("last_second"),
+                           F.sum("change").over(along).alias("num_vehicles"))
+            .filter("first_second <= last_second")
+            .join(broadcast_if_small(geometry.select(F.col("edge_id").alias("edge"), "edge_area")), "edge")
+            .select("edge", "first_second", "last_second", "num_vehicles", (F.col("num_vehicles") / F.col("edge_area")).alias("density")))
+
+
+def fill_edge_gaps(occupancy: DataFrame, geometry: DataFrame, first: int, last: int) -> DataFrame:
+    """Every known edge at every second ``first..last``, zero-filled, with density."""
+    return occupancy_spans(occupancy, geometry, first, last).select(
+        "edge", F.explode(F.sequence("first_second", "last_second")).alias("time"), "num_vehicles", "density")
 
 
 def interval_counts(trace: DataFrame, geometry: DataFrame, delta: int = INTERVAL_SECONDS,

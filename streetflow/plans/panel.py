@@ -69,12 +69,30 @@ def run_edge_second_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         "edge", "time", "car1", "car2", "car3", "bus", "num_vehicles")
 
 
-def run_edge_second_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known edge at every second of the trace's span, zero-filled."""
+def run_edge_occupancy_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known edge over the trace's whole span, as spans of unchanged occupancy: the gap-free
+    panel by the second without a row for each second."""
     trace, edges, nodes = inputs(spark, data_dir)
-    row = trace.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
-    occupancy = ed.edge_occupancy(trace, edges, nodes)
-    return ed.fill_edge_gaps(occupancy, edge_geometry(edges, nodes), row["lo"], row["hi"])
+    span = trace.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
+    if span["lo"] is None:
+        return ed.occupancy_spans(ed.edge_occupancy(trace, edges, nodes), edge_geometry(edges, nodes).limit(0), 0, 0)
+    return ed.occupancy_spans(ed.edge_occupancy(trace, edges, nodes), edge_geometry(edges, nodes), span["lo"], span["hi"])
+
+
+def edge_seconds(spark: SparkSession, data_dir: str, first: int, last: int) -> DataFrame:
+    """Every known edge at every second of a time window, zero-filled, with density."""
+    trace, edges, nodes = inputs(spark, data_dir)
+    inside = trace.filter(F.col("time").between(first, last))
+    return ed.fill_edge_gaps(ed.edge_occupancy(inside, edges, nodes), edge_geometry(edges, nodes), first, last)
+
+
+# The second day's quarter hour from 08:00.
+DEFAULT_WINDOW = (115_200, 116_099)
+
+
+def run_edge_seconds_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel by the second of one quarter hour in the morning peak."""
+    return edge_seconds(spark, data_dir, *DEFAULT_WINDOW)
 
 
 def slice_time(panel: DataFrame, hours=(7, 9), max_interval: int | None = None,
@@ -287,6 +305,36 @@ SELECT o.edge, o.time,
 FROM observed o JOIN known_geometry g ON g.edge = o.edge GROUP BY o.edge, o.time
 """
 
+_SECONDS_SQL = "WITH" + KNOWN_EDGE_GEOMETRY_SQL + """,
+occupied AS (
+  SELECT edge, time, time // 86400 AS day, sum(CASE type WHEN 'Car1' THEN 4 WHEN 'Car2' THEN 5 WHEN 'Car3' THEN 7 WHEN 'Bus' THEN 15 END) AS n
+  FROM (SELECT DISTINCT regexp_replace(lane, '_[0-9]+$', '') AS edge, time, type, id FROM positions WHERE lane IS NOT NULL)
+  WHERE edge IN (SELECT edge FROM known_geometry) AND type IN ('Car1', 'Car2', 'Car3', 'Bus') GROUP BY ALL)"""
+
+EDGE_OCCUPANCY_SPANS_SQL = _SECONDS_SQL + """,
+runs AS (SELECT *, time - row_number() OVER (PARTITION BY edge, day, n ORDER BY time) AS run FROM occupied),
+busy AS (SELECT edge, day, n, min(time) AS first_second, max(time) AS last_second FROM runs GROUP BY edge, day, n, run),
+bounds AS (SELECT min(time) AS lo, max(time) AS hi FROM positions),
+days AS (SELECT day, greatest(day * 86400, lo) AS first_second, least(day * 86400 + 86399, hi) AS last_second
+         FROM bounds, LATERAL (SELECT unnest(range(lo // 86400, hi // 86400 + 1)) AS day)),
+marks AS (
+  SELECT edge, day, n, first_second, last_second FROM busy
+  UNION ALL SELECT edge, day, NULL, first_second - 1, first_second - 1 FROM known_geometry, days
+  UNION ALL SELECT edge, day, NULL, last_second + 1, last_second + 1 FROM known_geometry, days),
+free AS (
+  SELECT edge, 0 AS n, last_second + 1 AS first_second,
+         lead(first_second) OVER (PARTITION BY edge, day ORDER BY first_second) - 1 AS last_second FROM marks),
+spans AS (SELECT edge, n, first_second, last_second FROM busy UNION ALL SELECT * FROM free WHERE first_second <= last_second)
+SELECT edge, first_second, last_second, CAST(n AS BIGINT) AS num_vehicles, n / edge_area AS density
+FROM spans JOIN known_geometry USING (edge)
+"""
+
+EDGE_SECONDS_WINDOW_SQL = _SECONDS_SQL + f"""
+SELECT g.edge, s.time, CAST(coalesce(o.n, 0) AS BIGINT) AS num_vehicles, coalesce(o.n, 0) / g.edge_area AS density
+FROM known_geometry g CROSS JOIN (SELECT unnest(range({DEFAULT_WINDOW[0]}, {DEFAULT_WINDOW[1] + 1})) AS time) s
+LEFT JOIN occupied o ON o.edge = g.edge AND o.time = s.time
+"""
+
 SLICE_TIME_SQL = EDGE_PANEL_CTE + """
 SELECT edge, interval_id, day_of_week, hour_of_day, minute_of_hour, t_0_density
 FROM panel WHERE hour_of_day BETWEEN 7 AND 9

@@ -14,7 +14,7 @@ from streetflow.plans.common import table
 from streetflow.plans.forecast import fit_and_score, frame, slot_density_forecast, train_density_forecaster
 from streetflow.plans.panel import stored_panel
 from streetflow.session import run_dir, work_dir
-from streetflow.sources.files import report_lines, write_report
+from streetflow.sources.files import read_edge_weights, report_lines, write_csv, write_report
 
 # Default route of the registered jobs: south-west corner to an inner node
 # in the north-east, at 08:00 on the second day.
@@ -90,6 +90,23 @@ def run_shortest_paths_by_slot(spark: SparkSession, data_dir: str, source: str =
                         F.col("hops").cast("int").alias("hops"), "cost")
 
 
+def routes_from_weight_file(spark: SparkSession, weights_path: str, edges: DataFrame, nodes: DataFrame, out_path: str,
+                            source_vertex: int = 0, sink_vertex: int = 8) -> DataFrame:
+    """The best route for every timestamp of an edge-weight file (see ``read_edge_weights``).
+
+    An edge without a usable weight can't be used at that time; of several weights
+    the least counts.  Timestamps and routes are also written as header CSV.
+    """
+    work_dir(spark)
+    rows = read_edge_weights(spark, weights_path).withColumnRenamed("timestamp", "slot")
+    least = rows.groupBy("slot", "edge").agg(F.min("weight").alias("weight"))
+    weighted = ro.weight_edges(least, edges, nodes, default=None)
+    route = ro.shortest_path(weighted, source_vertex, sink_vertex, rows.select("slot").distinct())
+    result = route.select(F.col("slot").alias("timestamp"), "path", F.col("hops").cast("int").alias("hops"), "cost")
+    write_csv(result.select("timestamp", "path"), out_path)
+    return result
+
+
 def forecast_route_recommendation(spark: SparkSession, data_dir: str, week=1, day_of_week: int = 3,
                                   hour: int = 12, minute: int = 59, source: str = DEFAULT_SOURCE,
                                   sink: str = DEFAULT_SINK, model_dir: str | None = None) -> DataFrame:

@@ -105,3 +105,18 @@ def test_daily_upsert_continues_deltas_and_reruns_cleanly(spark, small_dir, tmp_
     first_of_second_day = days[1] * 96
     carried = daily.filter(F.col("interval_id") == first_of_second_day)
     assert carried.filter(F.col("delta_3").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("query, sql", [(panel.run_edge_occupancy_spans, panel.EDGE_OCCUPANCY_SPANS_SQL),
+                                        (panel.run_edge_seconds_window, panel.EDGE_SECONDS_WINDOW_SQL)])
+def test_occupancy_by_the_second_matches_sql(spark, data_root, query, sql):
+    for name in ("sf0.001", "odd"):
+        assert_matches(query(spark, f"{data_root}/{name}"), sql, f"{data_root}/{name}")
+
+
+def test_seconds_add_up_to_the_interval(spark, small_dir):
+    seconds = panel.run_edge_seconds_window(spark, small_dir).groupBy("edge").agg(F.sum("density").alias("s"))
+    interval = panel.run_edge_features(spark, small_dir).filter(F.col("interval_id") == panel.DEFAULT_WINDOW[0] // 900)
+    both = interval.join(seconds, "edge", "left")
+    assert both.count() == interval.count() and both.filter("t_0_density > 0").count() > 0
+    assert both.filter("s IS NULL OR abs(s - t_0_density) > 1e-9").count() == 0

@@ -154,3 +154,20 @@ def test_forecast_route_never_beats_the_true_best(spark, small_dir):
         if r.actual_cost is not None and r.predicted_route_true_cost is not None:
             assert r.regret >= -1e-12
             assert r.predicted_route_true_cost == pytest.approx(r.actual_cost + r.regret)
+
+
+def test_routes_from_an_odd_weight_file(spark, tmp_path):
+    nodes = spark.createDataFrame([(n, float("PQR".index(n[0])), float(n[2]), "x") for n in NODE_NAMES],
+                                  "id string, x double, y double, type string")
+    edges = spark.createDataFrame([(*e.split("to"), e, "2L25") for e in EDGES], "from string, to string, id string, type string")
+    # Made up for the test: a byte-order mark, repeated rows, values that are no numbers.
+    all_of = lambda t, w: [f"{t},{e},{w}" for e in EDGES]
+    lines = (all_of("08:00", 2) + ["08:00,P_1toP_2,0.5", "08:00,P_1toP_2,9", "08:00,nowhere,0", "08:00,P_1toQ_1,-1", "08:00,P_1toQ_1,1d"]
+             + ["8:00,P_1toP_2,1", " late,P_1toP_2,", "late,P_1toP_2,NaN"] + [r for r in all_of("10:00", "1e0") if "P_1toP_2" not in r])
+    random.Random(1).shuffle(lines)
+    path, out = tmp_path / "weights.csv", str(tmp_path / "routes")
+    path.write_text("﻿timestamp,id,density\n" + "\n".join(lines) + "\n")
+    found = {r.timestamp: (r.path, r.hops, r.cost) for r in routing.routes_from_weight_file(spark, str(path), edges, nodes, out).collect()}
+    assert found == {"08:00": ("P_1toP_2 P_2toP_3 P_3toQ_3 Q_3toR_3", 4, 6.5), "8:00": (None,) * 3, " late": (None,) * 3, "late": (None,) * 3,
+                     "10:00": ("P_1toQ_1 Q_1toQ_2 Q_2toQ_3 Q_3toR_3", 4, 4.0)}
+    assert spark.read.csv(out, header=True).count() == 5
