@@ -16,6 +16,7 @@ from streetflow.functions.geo import project_to_gps
 from streetflow.functions.lanes import is_junction_lane, lane_to_node
 from streetflow.functions.sizing import broadcast_if_small
 from streetflow.operators.network import interior_nodes
+from streetflow.session import work_dir
 
 # Peak windows (seconds of the day) used for incidents: even-numbered
 # incidents fall in the morning peak, odd ones in the afternoon peak.
@@ -56,10 +57,10 @@ def sample_incidents(trace: DataFrame, nodes: DataFrame, seed: int, min_count: i
                     "accident_end_time", "to_node"))
 
 
-def _affecting_rows(trace: DataFrame, incidents: DataFrame) -> DataFrame:
+def _affecting_rows(trace: DataFrame, incidents: DataFrame, *also: str) -> DataFrame:
     """Trace rows heading into an incident's node on its day while it lasts."""
     inc = broadcast_if_small(incidents.select("day", "to_node", "accident_start_time",
-                                              "accident_end_time"))
+                                              "accident_end_time", *also))
     rows = (trace.filter(F.col("lane").isNotNull() & ~is_junction_lane(F.col("lane")))
             .withColumn("day", day_of(F.col("time")))
             .withColumn("to_node", lane_to_node(F.col("lane")))
@@ -117,10 +118,14 @@ def stall_vehicles(trace: DataFrame, incidents: DataFrame) -> DataFrame:
     Records before t0 stay; the record(s) at t0 repeat at t0..t0+r; later
     records move by +r.  Other vehicles pass unchanged.
     """
-    # The plan has one row per affected vehicle; it is cached so the size
-    # check and the join read it once.
-    plan = broadcast_if_small(stall_plan(trace, incidents).select("id", "t0", "r").cache())
-    joined = trace.join(plan, "id", "left")
+    return delay_vehicles(trace, stall_plan(trace, incidents).select("id", "t0", "r"))
+
+
+def delay_vehicles(trace: DataFrame, plan: DataFrame) -> DataFrame:
+    """Hold each vehicle of ``plan`` (id, t0, r) at its place of second t0 for r seconds."""
+    work_dir(trace.sparkSession)
+    # One row per held vehicle, written so that the size check and the join read it once.
+    joined = trace.join(broadcast_if_small(plan.checkpoint()), "id", "left")
     shift = (F.when(F.col("t0").isNull() | (F.col("time") < F.col("t0")), F.array(F.lit(0).cast("long")))
              .when(F.col("time") == F.col("t0"), F.sequence(F.lit(0).cast("long"), F.col("r")))
              .otherwise(F.array(F.col("r"))))
@@ -129,6 +134,47 @@ def stall_vehicles(trace: DataFrame, incidents: DataFrame) -> DataFrame:
             .drop("t0", "r", "_shift"))
 
 
+def incident_impact(trace: DataFrame, incidents: DataFrame, bin_seconds: int = 600) -> DataFrame:
+    """Vehicle-seconds on each incident's approach roads while it lasts, beside days without an incident there.
+
+    A vehicle waits from its first second on a blocked approach until the
+    incident ends; of several incidents only the first it enters holds it.  Rows
+    meet incidents in bins of the day, so only rows near an incident's hours are
+    compared with it.  ``free_days`` have no incident at the same node; without
+    any, ``baseline`` and ``extra`` are null.
+    """
+    incidents = incidents.checkpoint()
+    begin = F.col("day").cast("long") * SECONDS_PER_DAY
+    entries = (_affecting_rows(trace, incidents, "idx").groupBy("id")
+               .agg(F.min(F.struct("time", "idx", (begin + F.col("accident_end_time")).alias("end"))).alias("e")))
+    held = delay_vehicles(trace.select("time", "id", "lane"),
+                          entries.select("id", F.col("e.time").alias("t0"), (F.col("e.end") - F.col("e.time")).alias("r")))
+    of_day = lambda column: F.floor(column / bin_seconds)
+    bins = F.explode(F.sequence(of_day(F.col("accident_start_time")), of_day(F.col("accident_end_time"))))
+    sought = incidents.select("day", "idx", "to_node", "accident_start_time", "accident_end_time", bins.alias("bin"))
+    approach = (held.filter(F.col("lane").isNotNull() & ~is_junction_lane(F.col("lane")))
+                .select("id", "time", lane_to_node(F.col("lane")).alias("to_node"), day_of(F.col("time")).alias("row_day"),
+                        second_of_day(F.col("time")).alias("second"))
+                .withColumn("bin", of_day(F.col("second"))))
+    seconds = (approach.join(broadcast_if_small(sought), ["to_node", "bin"])
+               .filter(F.col("second").between(F.col("accident_start_time"), F.col("accident_end_time")))
+               .select("to_node", "day", "idx", "row_day", "id", "time").distinct()
+               .groupBy("to_node", "day", "idx", "row_day").agg(F.count("*").alias("n")))
+    days = trace.select(day_of(F.col("time")).alias("row_day")).distinct().checkpoint()
+    taken = incidents.select("to_node", F.col("day").alias("row_day")).distinct()
+    free = days.count() - F.coalesce(F.col("taken"), F.lit(0))
+    there = taken.join(days, "row_day").groupBy("to_node").agg(F.count("*").alias("taken"))
+    usual = (seconds.join(days, "row_day").join(taken, ["to_node", "row_day"], "left_anti")
+             .groupBy("day", "idx").agg(F.sum("n").alias("usual")))
+    own = seconds.filter("row_day = day").select("day", "idx", F.col("n").alias("vehicle_seconds"))
+    return (incidents.join(own, ["day", "idx"], "left").join(usual, ["day", "idx"], "left").join(there, "to_node", "left")
+            .withColumn("vehicle_seconds", F.coalesce("vehicle_seconds", F.lit(0).cast("long")))
+            .withColumn("free_days", free.cast("long"))
+            .withColumn("baseline", F.when(F.col("free_days") > 0, F.coalesce("usual", F.lit(0)) / F.col("free_days")))
+            .select("day", "idx", "accident_start_time", "accident_end_time", "to_node", "vehicle_seconds", "free_days",
+                    "baseline", (F.col("vehicle_seconds") - F.col("baseline")).alias("extra")))
+
+
 def drop_observations(trace: DataFrame, fraction: float = 0.05, seed: int = 0) -> DataFrame:
     """Bernoulli loss of ``fraction`` of rows, decided by (seed, id, time).
 

@@ -150,8 +150,7 @@ def expand_timetable(lines: DataFrame, days=range(0, 14), stop_seconds: int = ST
     """One departure per line, day and distinct active hour, with timed stops."""
     spark = lines.sparkSession
     day_df = spark.createDataFrame([(int(d),) for d in days], "day int")
-    stops = F.transform("stops", lambda s: F.struct(s.alias("stop"),
-                                                   F.lit(stop_seconds).alias("duration")))
+    stops = F.transform("stops", lambda s: F.named_struct(F.lit("stop"), s, F.lit("duration"), F.lit(stop_seconds)))
     hours = lines.select("busroute", "start_min", stops.alias("stops"),
                          F.explode(F.array_distinct("active_hrs")).alias("hour"))
     # One row per requested day: bounded by the parameter.

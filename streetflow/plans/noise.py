@@ -11,7 +11,7 @@ from streetflow.operators import edges as ed
 from streetflow.operators import perturb as pt
 from streetflow.operators import vehicles as ve
 from streetflow.plans.common import table
-from streetflow.session import run_dir
+from streetflow.session import run_dir, work_dir
 
 NOISE_SEED = 20240
 
@@ -21,6 +21,13 @@ def run_sample_incidents(spark: SparkSession, data_dir: str, seed: int = NOISE_S
                                seed)
 
 
+def run_incident_impact(spark: SparkSession, data_dir: str, seed: int = NOISE_SEED) -> DataFrame:
+    """Extra vehicle-seconds that each drawn incident causes on its approach roads."""
+    work_dir(spark)
+    trace = table(spark, data_dir, "positions")
+    return pt.incident_impact(trace, pt.sample_incidents(trace, table(spark, data_dir, "road_nodes"), seed))
+
+
 def run_drop_observations(spark: SparkSession, data_dir: str, seed: int = NOISE_SEED) -> DataFrame:
     return pt.drop_observations(table(spark, data_dir, "positions"), 0.05, seed)
 

@@ -1,6 +1,7 @@
 """Trace perturbation: incident laws, repeatable loss, the stall rule."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -78,3 +79,30 @@ def test_noisy_vehicle_speeds_are_in_degree_units(spark, small_dir):
     assert noisy.count() > 0
     # A car at tens of metres per second moves well under a thousandth of a degree per second.
     assert noisy.agg(F.percentile_approx("maxSpeed", 0.5)).first()[0] < clean.agg(F.max("speed")).first()[0]
+
+
+def test_impact_equals_a_count_row_by_row(spark, medium_dir):
+    trace = load_table(spark, medium_dir, "positions")
+    found = noise.run_incident_impact(spark, medium_dir, seed=4).collect()
+    incidents = noise.run_sample_incidents(spark, medium_dir, seed=4).collect()
+    assert sorted(r[:5] for r in found) == sorted(map(tuple, incidents))
+    into = re.compile(r"^[^_:]+_[0-9]+to([^_:]+_[0-9]+)_[0-9]+$")
+    rows = [(r.id, r.time, m[1] if (m := into.match(r.lane or "")) else None) for r in trace.select("id", "time", "lane").collect()]
+    first = {}
+    for id_, t, node in rows:
+        for i in incidents:
+            if node == i.to_node and t // 86400 == i.day and i.accident_start_time <= t % 86400 <= i.accident_end_time:
+                end = i.day * 86400 + i.accident_end_time
+                first[id_] = min(first.get(id_, (t, i.idx, end)), (t, i.idx, end))
+    seen = set()
+    for id_, t, node in rows:
+        t0, _, end = first.get(id_, (math.inf, 0, 0))
+        seen |= {(id_, s, node) for s in (range(t, end + 1) if t == t0 else [t + end - t0 if t > t0 else t])}
+    days = {t // 86400 for _, t, _ in rows}
+    for r in found:
+        near = [t for _, t, node in seen if node == r.to_node and r.accident_start_time <= t % 86400 <= r.accident_end_time]
+        free = days - {i.day for i in incidents if i.to_node == r.to_node}
+        assert r.vehicle_seconds == sum(t // 86400 == r.day for t in near) and r.free_days == len(free)
+        assert r.baseline == sum(t // 86400 in free for t in near) / len(free)
+        assert r.extra == r.vehicle_seconds - r.baseline
+    assert any(r.vehicle_seconds for r in found)
