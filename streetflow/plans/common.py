@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from typing import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflow.session import run_dir
@@ -55,13 +54,3 @@ def forget_stored(spark: SparkSession) -> None:
 def output_path(spark: SparkSession, job: str, name: str) -> str:
     """Path for one named output of a fresh run of ``job``."""
     return os.path.join(run_dir(spark, job), name)
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None

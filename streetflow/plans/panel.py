@@ -14,8 +14,9 @@ from streetflow.operators import summaries
 from streetflow.operators.vehicles import trip_durations
 from streetflow.sources.files import write_csv
 from streetflow.operators.network import edge_geometry
-from streetflow.plans.common import read_if_exists, stored
+from streetflow.plans.common import stored
 from streetflow.session import run_dir
+from streetflow.sources.snapshots import read_snapshot, replace_partitions
 from streetflow.sources.tables import load_table
 
 
@@ -178,15 +179,16 @@ def upsert_edge_day(spark: SparkSession, trace: DataFrame, geometry: DataFrame,
 
     The day's 96 intervals are computed for every known edge; the three
     intervals before the day are read from the stored table, so deltas run on
-    across days.  Only that partition is overwritten, so a rerun or a restart
-    after a failure replaces it instead of duplicating rows.
+    across days.  Only that partition is
+    replaced, in one step at the end, so a rerun or a restart after a failure
+    neither repeats nor loses rows.
     """
     per_day = SECONDS_PER_DAY // delta
     first, last = day * per_day, day * per_day + per_day - 1
     lo, hi = day * SECONDS_PER_DAY, (day + 1) * SECONDS_PER_DAY
     day_trace = trace.filter((F.col("time") >= lo) & (F.col("time") < hi))
     counts = ed.interval_counts(day_trace, geometry, delta)
-    today = (ed.assemble_panel(counts, ed.interval_spine(geometry, first, last, partitions=1), partitions=1)
+    today = (ed.assemble_panel(counts, ed.interval_spine(geometry, first, last))
              .select("edge", "interval_id", "tot_vehicle_count", "t_0_density")
              .withColumn("_today", F.lit(True)))
     history = _previous_intervals(spark, table_path, day, first)
@@ -198,12 +200,11 @@ def upsert_edge_day(spark: SparkSession, trace: DataFrame, geometry: DataFrame,
               for k in (1, 2, 3)}
     result = (today.withColumns(deltas).filter("_today")
               .withColumn("day", F.lit(int(day))).select(*DAILY_COLUMNS))
-    (result.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
+    replace_partitions(result, table_path, "day")
 
 
 def _previous_intervals(spark: SparkSession, table_path: str, day: int, first: int):
-    stored_rows = read_if_exists(spark, table_path)
+    stored_rows = read_snapshot(spark, table_path)
     if stored_rows is None:
         return None
     prev = (stored_rows.filter((F.col("day") == day - 1) & (F.col("interval_id") >= first - 3))
@@ -236,7 +237,7 @@ def run_edge_features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFr
     for d in trace_days(staged):
         upsert_edge_day(spark, staged.filter(F.col("day") == d), geometry, d, table_path)
     geometry.unpersist()
-    return spark.read.parquet(table_path).select(*DAILY_COLUMNS)
+    return read_snapshot(spark, table_path).select(*DAILY_COLUMNS)
 
 
 # Expected-result SQL (DuckDB, tables as views) for the panel and its summaries.

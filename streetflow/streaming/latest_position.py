@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streetflow.schemas import POSITIONS
 from streetflow.session import run_dir
-from streetflow.plans.common import read_if_exists
+from streetflow.sources.snapshots import read_snapshot, replace_partitions
 from streetflow.streaming.edge_density import position_stream
 
 COLUMNS = [f.name for f in POSITIONS.fields]
@@ -37,13 +37,12 @@ def merge_latest(batch: DataFrame, table_path: str, buckets: int = BUCKETS) -> N
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    stored = read_if_exists(spark, table_path)
+    stored = read_snapshot(spark, table_path)
     merged = incoming.select(*COLUMNS)
     if stored is not None:
         merged = merged.unionByName(stored.filter(F.col("bucket").isin(touched)).select(*COLUMNS))
-    result = latest_rows(merged).withColumn("bucket", bucket).checkpoint()
-    (result.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+    result = latest_rows(merged).withColumn("bucket", bucket)
+    replace_partitions(result, table_path, "bucket")
 
 
 def run_vehicle_latest_position_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def run_vehicle_latest_position_upsert(spark: SparkSession, data_dir: str) -> Da
              .foreachBatch(lambda df, _id: merge_latest(df, table_path))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table_path).select(
+    return read_snapshot(spark, table_path).select(
         "id", "time", "x", "y", "angle", "type", "speed", "pos", "lane", "slope")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from streetflow.operators import edges as ed
 from streetflow.operators.network import edge_geometry
 from streetflow.plans import panel
+from streetflow.sources.snapshots import read_snapshot
 from tests.oracle import assert_matches
 
 
@@ -91,7 +92,7 @@ def test_daily_upsert_continues_deltas_and_reruns_cleanly(spark, small_dir, tmp_
     days = panel.trace_days(trace)[:3]
     for d in days + [days[1], days[2]]:
         panel.upsert_edge_day(spark, trace, geometry, d, table)
-    daily = spark.read.parquet(table)
+    daily = read_snapshot(spark, table)
     n_edges = geometry.count()
     assert daily.count() == n_edges * 96 * len(days)
     assert daily.groupBy("edge", "interval_id").count().filter("count > 1").count() == 0

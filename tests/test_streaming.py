@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streetflow.operators.network import edge_geometry
 from streetflow.plans.ingest import TRACE_INGEST_SQL, run_ingest_trace_xml
+from streetflow.sources.snapshots import read_snapshot
 from streetflow.sources.tables import load_table
 from streetflow.streaming import edge_density, latest_position
 from streetflow.streaming import ingest as stream_ingest
@@ -56,7 +57,7 @@ def test_edge_density_counts_late_rows_and_ignores_replays(spark, small_dir):
     batches = [trace.filter(F.pmod(F.xxhash64("id", "time"), F.lit(3)) == k) for k in range(3)]
     for b in batches + [batches[0]]:
         edge_density.merge_batch(b, geometry, keys, counts)
-    got = spark.read.parquet(counts)
+    got = read_snapshot(spark, counts)
     assert_matches(got, edge_density.STREAM_EDGE_DENSITY_SQL, small_dir, rel=1e-9)
 
 
@@ -66,5 +67,5 @@ def test_latest_position_merge_is_idempotent(spark, small_dir):
     batches = [trace.filter(F.pmod(F.xxhash64("time"), F.lit(2)) == k) for k in range(2)]
     for b in [batches[1], batches[0], batches[1]]:
         latest_position.merge_latest(b, table)
-    got = spark.read.parquet(table)
+    got = read_snapshot(spark, table)
     assert_matches(got, latest_position.LATEST_POSITION_SQL, small_dir)
