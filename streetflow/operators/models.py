@@ -6,6 +6,7 @@ refits an index on the data being scored.  Fits are distributed MLlib jobs.
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,6 +18,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetflow.functions import draws
+
 SEED = 5043
 CLASSIFIER_FEATURES = ["maxSpeed", "averageSpeed", "turnsCount", "hour"]
 EXPLORATORY_FEATURES = ["maxSpeed", "averageSpeed", "turnsCount", "hour", "minute",
@@ -88,10 +91,16 @@ def hard_pr_evaluator() -> BinaryClassificationEvaluator:
                                          metricName="areaUnderPR")
 
 
+def with_fold(rows: DataFrame, folds: int, id_col: str = "id") -> DataFrame:
+    """Add ``fold``, which only the row's id decides."""
+    return rows.withColumn("fold", F.floor(draws.uniform(SEED, "grid_fold", F.col(id_col)) * folds).cast("int"))
+
+
 def tune_forest_classifier(train: DataFrame, cols=CLASSIFIER_FEATURES, bins=(20, 25, 30),
                            depths=(4, 6, 8, 10), folds: int = 3, parallelism: int = 4):
     """Cross-validated grid search of forest bins and depth by hard PR area.
 
+    A vehicle is in the same fold however the rows are partitioned.
     Returns the refitted best pipeline and one row per grid point with its
     mean area; ties go to the smaller depth, then fewer bins.
     """
@@ -100,8 +109,8 @@ def tune_forest_classifier(train: DataFrame, cols=CLASSIFIER_FEATURES, bins=(20,
     grid = (ParamGridBuilder().addGrid(forest.maxBins, list(bins))
             .addGrid(forest.maxDepth, list(depths)).build())
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=hard_pr_evaluator(),
-                        numFolds=folds, seed=SEED, parallelism=parallelism)
-    fitted = cv.fit(with_bus_label(train))
+                        numFolds=folds, seed=SEED, parallelism=parallelism, foldCol="fold")
+    fitted = cv.fit(with_fold(with_bus_label(train), folds))
     rows = []
     for params, metric in zip(grid, fitted.avgMetrics):
         rows.append((int(params[forest.maxBins]), int(params[forest.maxDepth]), float(metric)))
@@ -182,7 +191,8 @@ def linear_model_summary(model: PipelineModel) -> DataFrame:
     coefs = list(glm.coefficients.toArray()) + [glm.intercept]
     try:
         errors, tvals, pvals = (summary.coefficientStandardErrors, summary.tValues, summary.pValues)
-    except Exception:
+    except UnsupportedOperationException:
+        # A penalised fit has no standard errors.
         errors = tvals = pvals = [None] * len(coefs)
     rows = [(n, float(c), _f(e), _f(t), _f(p))
             for n, c, e, t, p in zip(names + ["intercept"], coefs, errors, tvals, pvals)]

@@ -8,6 +8,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from streetflow.session import run_dir
+from streetflow.sources.storage import stamp
 from streetflow.sources.tables import load_table
 
 
@@ -25,14 +26,14 @@ def _registry(spark: SparkSession) -> dict:
 
 def stored(spark: SparkSession, name: str, data_dir: str, build: Callable[[], DataFrame],
            partition_by: list[str] | None = None) -> DataFrame:
-    """Compute ``build()`` once per session and data folder, store it as
-    Parquet in the working folder and return the stored rows.
+    """Compute ``build()`` once per session and state of a data folder, store it
+    as Parquet in the working folder and return the stored rows.
 
     Later jobs that start from the same intermediate table (the panel, the
     vehicle features) read it instead of recomputing its lineage.
     """
     reg = _registry(spark)
-    key = (name, os.path.abspath(data_dir))
+    key = (name, data_dir, stamp(spark, data_dir))
     if key not in reg:
         path = os.path.join(run_dir(spark, name), "data")
         df = build()

@@ -4,7 +4,9 @@ the five regressors, their comparison and the saved routing model."""
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,23 +144,28 @@ def run_slot_density_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_compare_density_forecasters(spark: SparkSession, data_dir: str, k: int = 5,
-                                    models=ml.FORECAST_MODELS) -> DataFrame:
-    """Fit every model on each interleaved fold of the training period."""
-    data = prep.interleaved_folds(split_frame(spark, data_dir), k)
-    train = data.filter(F.col("split") == "train").cache()
+                                    models=ml.FORECAST_MODELS, at_once: int = 5) -> DataFrame:
+    """Fit every model on each interleaved fold of the training period.
+
+    The fits don't depend on each other, so ``at_once`` of them share the cluster;
+    the slowest kinds start first.
+    """
+    data = prep.interleaved_folds(split_frame(spark, data_dir), k).cache()
     test = data.filter(F.col("split") == "test")
-    out = None
-    for name in models:
-        for fold in range(k):
-            part = train.filter(F.col("fold") == fold)
-            model = ml.fit_forecaster(part, name)
-            sets = [("train", part)] + ([("test", test)] if fold == 0 else [])
-            for dataset, rows in sets:
-                m = ev.regression_metrics(ml.forecast(model, rows)).select(
-                    F.lit(name).alias("model"), F.lit(fold).alias("fold"),
-                    F.lit(dataset).alias("dataset"), "rmse", "mse", "r2", "mae")
-                out = m if out is None else out.unionByName(m)
-    return out
+
+    def fit(job: tuple[str, int]) -> list[tuple]:
+        name, fold = job
+        part = data.filter((F.col("split") == "train") & (F.col("fold") == fold))
+        model = ml.fit_forecaster(part, name)
+        sets = [("train", part)] + ([("test", test)] if fold == 0 else [])
+        return [(name, fold, dataset, *ev.regression_metrics(ml.forecast(model, rows)).select("rmse", "mse", "r2", "mae").first())
+                for dataset, rows in sets]
+
+    with ThreadPool(at_once) as pool:
+        found = pool.map(inheritable_thread_target(spark)(fit), [(m, f) for m in reversed(models) for f in range(k)], chunksize=1)
+    data.unpersist()
+    return spark.createDataFrame([row for rows in found for row in rows],
+                                 "model string, fold int, dataset string, rmse double, mse double, r2 double, mae double")
 
 
 def run_linear_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

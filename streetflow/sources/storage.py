@@ -23,6 +23,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in system.listStatus(place)] if system.exists(place) else []
 
 
+def stamp(spark: SparkSession, path: str) -> tuple:
+    """The names, sizes and times of what lies in a folder, to notice changes."""
+    system, place = _at(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in system.listStatus(place)))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     system, place = _at(spark, path)
