@@ -47,9 +47,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.ends[i] = token.endswith("</w>")
+        self.ends[ends] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -57,8 +57,16 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; marks at their ends are encoded apart, as no id reaches from letters to marks."""
-        known, heads = self.known, {w: w.rstrip(END_MARKS) for w in words}
-        bare = {h for h in heads.values() if h.isalpha()}.difference(known)
+        known, bare, marked, rest = self.known, set(), [], []
+        for word in words:
+            head = word.rstrip(END_MARKS)
+            if not head.isalpha():
+                rest.append(word)
+                continue
+            if head not in known:
+                bare.add(head)
+            if len(head) < len(word):
+                marked.append((word, head, word[len(head):]))
         # Each run of letters ends with an end-of-word id, so many can share a text.
         letters = list(bare)
         groups = [letters[i:i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
@@ -68,13 +76,11 @@ class WordEncoder:
             if len(cuts) == len(group):
                 data = ids.tobytes()
                 known.update(zip(group, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
-        rest = [w for w in words.difference(known) if heads[w] not in bare and heads[w] not in known or heads[w] == w]
-        marks = list({w[len(heads[w]):] for w in words.difference(known, rest)}.difference(known))
-        for new in (rest, marks):
-            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, self._batch(new)))
-        for word in words.difference(known):
-            head = heads[word]
-            known[word] = known[head] + known[word[len(head):]] if head in known else self._ids(word).tobytes()
+            else:
+                rest += group
+        rest += {marks for _, _, marks in marked if marks not in known}
+        known.update(zip(rest, [np.array(e.ids, dtype="<u4").tobytes() for e in self._batch(rest)]))
+        known.update([(word, known[head] + known[marks]) for word, head, marks in marked])
 
     def _batch(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
