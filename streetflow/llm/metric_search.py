@@ -168,16 +168,18 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "v
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         tree, found = MTree(rows["id"].to_numpy(), rows["row"].to_numpy(), _matrix(rows["v"], width)), []
-        queries = _matrix(asked["v"], width)
-        bounds = _first_bounds(asked["row"].to_numpy(), queries, probe_rows, probe_vectors, k)
-        for name, own, query, least in zip(asked["id"], asked["row"], queries, bounds.tolist()):
+        queries = _matrix(asked["query"], width)
+        bounds = _first_bounds(asked["query_row"].to_numpy(), queries, probe_rows, probe_vectors, k)
+        for name, own, query, least in zip(asked["query_id"], asked["query_row"], queries, bounds.tolist()):
             found += [(name, own, i, s) for s, i in tree.search(query, k, own, least)]
         return pd.DataFrame(found, columns=["query_id", "query_row", "id", "score"]).astype("int64")
 
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     block = lambda count: F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
     left = data.select("id", "row", "v", block(blocks).alias("block"), every(query_blocks).alias("queries"))
-    right = data.where(is_query).select("id", "row", "v", every(blocks).alias("block"), block(query_blocks).alias("queries"))
+    # Columns of their own: Spark would take those of both sides for the same ones.
+    right = data.where(is_query).select(F.col("id").alias("query_id"), F.col("row").alias("query_row"), F.col("v").alias("query"),
+                                        every(blocks).alias("block"), block(query_blocks).alias("queries"))
     found = (left.groupBy("block", "queries").cogroup(right.groupBy("block", "queries"))
              .applyInPandas(search, "query_id long, query_row long, id long, score long"))
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "id")

@@ -67,7 +67,9 @@ def test_top_products_equal_brute_force(spark):
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     odd = [(1000, None, "x"), (1020, [1.0, None] + [0.0] * 4, "x"), (1040, [float("nan")] * 6, "x"), (None, [9.0] * 6, "x"), (3, vectors[3].tolist(), "x"), (60, vectors[60].tolist(), "x")]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
-    found = sorted(map(tuple, metric_search.top_products(table, "id % 20 = 0").collect()))
+    best = metric_search.top_products(table, "id % 20 = 0")
+    found = sorted(map(tuple, best.collect()))
+    assert best.count() == len(found)
     # Vector 3 is there twice, and so is query 60.
     ids = [*range(300), 3, 60]
     whole = np.floor(vectors[ids] * 256).astype(int)
