@@ -7,11 +7,16 @@ start nor end one.  All per-vehicle steps share one shuffle of the trace by id.
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetflow.functions.lanes import edge_of_lane, is_junction_lane
 from streetflow.functions.sizing import broadcast_if_small
+from streetflow.operators.matching import edge_lines
 from streetflow.operators.network import edge_geometry, resolve_edges
 from streetflow.operators.routes import split_edges
 from streetflow.operators.vehicles import one_row_per_second, trip_durations, trip_endpoints
@@ -110,3 +115,94 @@ def simulated_vs_counted_flow(trace: DataFrame, edges: DataFrame, nodes: DataFra
             .select("node_id", "hour", "counted", "simulated", share("counted").alias("counted_share"),
                     share("simulated").alias("simulated_share"))
             .withColumn("gap", F.col("simulated_share") - F.col("counted_share")))
+
+
+def intersection_turn_flows(trace: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Vehicles from each approach to each exit of an intersection by the hour of day they reach the exit.
+
+    ``turn`` is the driver's: straight, left, right or back.  ``share`` is the
+    part of the approach's vehicles in that hour.
+    """
+    in_time = Window.partitionBy("id").orderBy("time")
+    moves = (with_passages(trace).where("starts").withColumn("from_edge", F.lag("edge").over(in_time))
+             .where("from_edge is not null")
+             .groupBy("from_edge", F.col("edge").alias("to_edge"), _hour_of_day(F.col("time")).alias("hour_of_day"))
+             .agg(F.count("*").alias("movements")))
+    ends = resolve_edges(edges, nodes).select(F.col("edge_id").alias("edge"), "from", "to")
+    lines = edge_lines(edges, nodes).select("edge", (F.col("bx") - F.col("ax")).alias("dx"),
+                                            (F.col("by") - F.col("ay")).alias("dy")).join(ends, "edge")
+    side = lambda name: broadcast_if_small(lines.select(*[F.col(c).alias(f"{name}_{c}") for c in lines.columns]))
+    cross = F.col("from_dx") * F.col("to_dy") - F.col("from_dy") * F.col("to_dx")
+    along = F.col("from_dx") * F.col("to_dx") + F.col("from_dy") * F.col("to_dy")
+    turn = (F.when(F.abs(cross) > 1e-9 * F.abs(along), F.when(cross > 0, "left").otherwise("right"))
+            .when(along < 0, "back").otherwise("straight"))
+    approach = Window.partitionBy("from_edge", "hour_of_day")
+    return (moves.join(side("from"), "from_edge").join(side("to"), "to_edge").where("from_to = to_from")
+            .select("from_edge", "to_edge", "hour_of_day", F.col("from_to").alias("node"), turn.alias("turn"), "movements",
+                    (F.col("movements") / F.sum("movements").over(approach)).alias("share")))
+
+
+def _load_edges(source: int, trips: dict[int, int], ways: dict[int, list[tuple]]) -> dict[str, float]:
+    """Load of each edge if the trips from ``source`` to each vertex split evenly over their shortest routes."""
+    least, routes, into, order = {source: 0}, {source: 1}, {}, []
+    heap, left = [(0, source)], set(trips)
+    while heap and left:
+        length, vertex = heapq.heappop(heap)
+        if length > least[vertex]:
+            continue
+        order.append(vertex)
+        left.discard(vertex)
+        for edge, end, more in ways.get(vertex, ()):
+            known = least.get(end, math.inf)
+            if length + more < known:
+                least[end], routes[end], into[end] = length + more, 0, []
+                heapq.heappush(heap, (length + more, end))
+            if length + more <= known:
+                routes[end] += routes[vertex]
+                into[end].append((edge, vertex))
+    load, waiting = {}, {v: float(n) for v, n in trips.items() if v in least and v != source}
+    for vertex in reversed(order):
+        for edge, before in into.get(vertex, ()) if vertex in waiting else ():
+            part = waiting[vertex] * routes[before] / routes[vertex]
+            load[edge] = part
+            waiting[before] = waiting.get(before, 0.0) + part
+    return load
+
+
+def trip_assignment(trace: DataFrame, edges: DataFrame, nodes: DataFrame, parts: int = 64) -> DataFrame:
+    """Load of every known edge if all trips took shortest routes, beside the trips that drove on it.
+
+    A trip with several shortest routes is split evenly over them.  The trips
+    are counted by their ends first and dealt by start to ``parts`` groups; each
+    group gets a copy of the road network.
+    """
+    trips = trip_endpoints(trace, edges, nodes).select("id", "start_vertex_id", "stop_vertex_id")
+    ends = (trips.where("start_vertex_id != stop_vertex_id").groupBy("start_vertex_id", "stop_vertex_id")
+            .agg(F.count("*").alias("trips")).withColumn("part", F.pmod("start_vertex_id", F.lit(parts)).cast("int")))
+    # Whole micrometres, at least one: sums of lengths are then exact, whatever their order.
+    length = F.greatest(F.round(F.col("edge_length") * 1e6).cast("long"), F.lit(1))
+    lengths = edge_geometry(edges, nodes).select("edge_id", length.alias("length"))
+    roads = (resolve_edges(edges, nodes).join(lengths, "edge_id")
+             .select("edge_id", "from_vertex_id", "to_vertex_id", "length",
+                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("road_part")))
+
+    def assign(asked: pd.DataFrame, network: pd.DataFrame) -> pd.DataFrame:
+        ways: dict[int, list[tuple]] = {}
+        if len(asked):
+            for edge, start, end, length in zip(network["edge_id"], network["from_vertex_id"], network["to_vertex_id"],
+                                                network["length"]):
+                ways.setdefault(start, []).append((edge, end, length))
+        total: dict[str, float] = {}
+        for source, of in asked.groupby("start_vertex_id"):
+            for edge, load in _load_edges(source, dict(zip(of["stop_vertex_id"], of["trips"])), ways).items():
+                total[edge] = total.get(edge, 0.0) + load
+        return pd.DataFrame({"edge": pd.Series(list(total), dtype=object), "load": pd.Series(list(total.values()), dtype=float)})
+
+    assigned = (ends.groupBy("part").cogroup(roads.groupBy("road_part")).applyInPandas(assign, "edge string, load double")
+                .groupBy("edge").agg(F.sum("load").alias("assigned")))
+    driven = (trace.select("id", edge_of_lane(F.col("lane")).alias("edge")).distinct().join(trips.select("id"), "id", "left_semi")
+              .groupBy("edge").agg(F.count("*").alias("driven")))
+    return (resolve_edges(edges, nodes).select(F.col("edge_id").alias("edge")).join(assigned, "edge", "left")
+            .join(driven, "edge", "left")
+            .select("edge", F.coalesce("assigned", F.lit(0.0)).alias("assigned"),
+                    F.coalesce("driven", F.lit(0).cast("long")).alias("driven")))

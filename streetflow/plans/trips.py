@@ -3,15 +3,19 @@ compares with the plan and with roadside counts."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streetflow.operators import trips
+from streetflow.operators import cube, jams, matching, trips
 from streetflow.operators.counts import counts_by_node
 from streetflow.plans.common import table
 from streetflow.plans.counts import RATES_CTE
 from streetflow.plans.network import BUILD_ROAD_GRAPH_SQL, EDGE_GEOMETRY_SQL
 from streetflow.plans.transit import ROUTE_EDGES_CTE
 from streetflow.plans.vehicles import TRIP_ENDPOINTS_SQL
+from streetflow.session import run_dir
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -36,6 +40,32 @@ def run_simulated_vs_counted_flow(spark: SparkSession, data_dir: str) -> DataFra
     return trips.simulated_vs_counted_flow(*_tables(spark, data_dir), counted)
 
 
+def run_intersection_turn_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.intersection_turn_flows(*_tables(spark, data_dir))
+
+
+def run_trip_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.trip_assignment(*_tables(spark, data_dir))
+
+
+def run_congestion_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jams.congestion_jams(*_tables(spark, data_dir))
+
+
+def run_match_positions_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation's road from its place and heading; the trace's own lanes aren't read."""
+    trace, edges, nodes = _tables(spark, data_dir)
+    return matching.nearest_roads(trace.select("time", "id", "x", "y", "angle"), edges, nodes)
+
+
+def run_traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trace joined with its roads by day, and total the stored rows."""
+    path = os.path.join(run_dir(spark, "traffic_cube"), "observations")
+    (cube.road_observations(*_tables(spark, data_dir)).hint("rebalance", F.col("day"))
+     .write.partitionBy("day").parquet(path))
+    return cube.traffic_cube(spark.read.parquet(path))
+
+
 # Expected-result SQL (DuckDB, tables as views).
 ORIGIN_DESTINATION_FLOWS_SQL = f"""WITH ends AS ({TRIP_ENDPOINTS_SQL}),
 times AS (SELECT id, min(time) AS first_time, max(time) - min(time) AS duration, bool_or(type = 'Bus') AS bus
@@ -99,3 +129,50 @@ shares AS (
   FROM profile WINDOW w AS (PARTITION BY node_id))
 SELECT *, simulated_share - counted_share AS gap FROM shares
 """
+
+INTERSECTION_TURN_FLOWS_SQL = f"""WITH {PASSAGES_CTE},
+lines AS (
+  SELECT DISTINCT e.id, e."from" AS f, e."to" AS t, b.x - a.x AS dx, b.y - a.y AS dy
+  FROM road_edges e JOIN road_nodes a ON a.id = e."from" JOIN road_nodes b ON b.id = e."to"),
+moves AS (
+  SELECT lag(edge) OVER (PARTITION BY id ORDER BY passage) AS from_edge, edge AS to_edge,
+         CAST((first_time % 86400) // 3600 AS INTEGER) AS hour_of_day FROM passages),
+flows AS (
+  SELECT from_edge, to_edge, hour_of_day, a.t AS node, count(*) AS movements,
+         any_value(a.dx * b.dy - a.dy * b.dx) AS side, any_value(a.dx * b.dx + a.dy * b.dy) AS along
+  FROM moves JOIN lines a ON a.id = from_edge JOIN lines b ON b.id = to_edge AND b.f = a.t GROUP BY ALL)
+SELECT from_edge, to_edge, hour_of_day, node,
+       CASE WHEN side > 0 THEN 'left' WHEN side < 0 THEN 'right' WHEN along < 0 THEN 'back' ELSE 'straight' END AS turn,
+       movements, movements / sum(movements) OVER (PARTITION BY from_edge, hour_of_day) AS share
+FROM flows
+"""
+
+MATCH_POSITIONS_TO_ROADS_SQL = """WITH lines AS (
+  SELECT DISTINCT e.id, a.x AS ax, a.y AS ay, b.x - a.x AS dx, b.y - a.y AS dy,
+         (degrees(atan2(b.x - a.x, b.y - a.y)) + 360) % 360 AS heading
+  FROM road_edges e JOIN road_nodes a ON a.id = e."from" JOIN road_nodes b ON b.id = e."to"),
+places AS (SELECT DISTINCT x, y, angle FROM positions),
+near AS (
+  SELECT p.x, p.y, p.angle, l.*, greatest(0, least(1, ((p.x - ax) * dx + (p.y - ay) * dy) / (dx * dx + dy * dy))) AS s
+  FROM places p JOIN lines l ON least(abs(heading - angle), 360 - abs(heading - angle)) < 60),
+best AS (
+  SELECT x, y, angle, min((round(sqrt(power(x - ax - s * dx, 2) + power(y - ay - s * dy, 2)), 2), id)) AS b
+  FROM near GROUP BY ALL)
+SELECT p.time, p.id, p.x, p.y, p.angle, b[2] AS edge, b[1] AS distance
+FROM positions p LEFT JOIN best USING (x, y, angle)
+"""
+
+TRAFFIC_CUBE_SQL = """WITH best AS (
+  SELECT id, time, type, speed, regexp_replace(lane, '_[0-9]+$', '') AS edge FROM positions
+  QUALIFY row_number() OVER (PARTITION BY id, time ORDER BY lane NULLS LAST, x, y, type, speed) = 1),
+known AS (
+  SELECT DISTINCT e.id AS edge, e.type AS road_type
+  FROM road_edges e JOIN road_nodes a ON a.id = e."from" JOIN road_nodes b ON b.id = e."to"),
+rows AS (
+  SELECT CAST(time // 86400 AS INTEGER) AS day, CAST((time % 86400) // 3600 AS INTEGER) AS hour, road_type,
+         type AS vehicle_type, id, speed
+  FROM best JOIN known USING (edge))
+SELECT day, hour, road_type, vehicle_type, count(DISTINCT id) AS vehicles, count(*) AS vehicle_seconds,
+       avg(speed) AS mean_speed
+FROM rows GROUP BY CUBE (day, hour, road_type, vehicle_type)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from streetflow import schemas
 
@@ -29,3 +30,14 @@ def read_parquet(spark: SparkSession, paths, merge_schema: bool = False) -> Data
         paths = [paths]
     return (spark.read.option("mergeSchema", str(bool(merge_schema)).lower())
             .parquet(*paths))
+
+
+def read_trace_folders(spark: SparkSession, path: str) -> DataFrame:
+    """All traces under ``path``, one folder ``day=<n>`` each, as one typed table with its day.
+
+    Columns are matched by name.  Those that a folder lacks are null in its
+    rows; angle and slope may be stored as whole numbers or as doubles.
+    """
+    wide = [T.StructField(f.name, T.DoubleType() if f.name in ("angle", "slope") else f.dataType)
+            for f in schemas.POSITIONS]
+    return spark.read.schema(T.StructType([*wide, T.StructField("day", T.IntegerType())])).parquet(path)

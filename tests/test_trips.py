@@ -11,6 +11,9 @@ CASES = [
     (jobs.run_edge_travel_times, jobs.EDGE_TRAVEL_TIMES_SQL),
     (jobs.run_plan_adherence, jobs.PLAN_ADHERENCE_SQL),
     (jobs.run_simulated_vs_counted_flow, jobs.SIMULATED_VS_COUNTED_FLOW_SQL),
+    (jobs.run_intersection_turn_flows, jobs.INTERSECTION_TURN_FLOWS_SQL),
+    (jobs.run_match_positions_to_roads, jobs.MATCH_POSITIONS_TO_ROADS_SQL),
+    (jobs.run_traffic_cube, jobs.TRAFFIC_CUBE_SQL),
 ]
 
 
