@@ -27,6 +27,9 @@ STEMS = (4, 5, 6)
 PATTERNS = (re.compile(r"\byou(?:'re| are) (?:an?|such an?|so) ", re.I), re.compile(r"\b[A-Z]{3,}(?:\W+[A-Z]{3,}){2}"),
             re.compile(r"[!?]{3}"))
 LEXICON_VOTERS = 12
+# How clear a term must be to count and to vote, as parts of the clearest term: the choices.
+CLEARNESS = [(keep, vote) for keep in (0.1, 0.3, 0.5) for vote in (0.5, 0.7)]
+FOLDS = 3
 
 
 def terms(text: str | None) -> set[str]:
@@ -99,12 +102,77 @@ def fit_linear(rows: list[np.ndarray], target: np.ndarray, size: int, steps: int
     return weights, bias
 
 
+@dataclass
+class LabelledRows:
+    """The terms (by number, the strongest first) and pattern votes of labelled texts."""
+
+    terms: list[np.ndarray]
+    patterns: np.ndarray
+    labels: np.ndarray
+    size: int
+
+    def part(self, chosen: np.ndarray) -> LabelledRows:
+        return LabelledRows([t for t, c in zip(self.terms, chosen) if c], self.patterns[chosen], self.labels[chosen], self.size)
+
+    def flat(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every term with the number of its text."""
+        return (np.concatenate([np.empty(0, dtype=np.int64), *self.terms]),
+                np.repeat(np.arange(len(self.terms)), [len(t) for t in self.terms]))
+
+    def fit(self, keep: float, vote: float, prior: float, steps: int = 300) -> tuple[np.ndarray, float, np.ndarray]:
+        """Weights of all terms, the bias and the voters' accuracies.
+
+        Terms at least ``keep`` times as clear as the clearest get a weight;
+        those at least ``vote`` times as clear vote, dealt out by rank.
+        """
+        at, row = self.flat()
+        gain = _clearness(np.bincount(at, self.labels[row], minlength=self.size), np.bincount(at, minlength=self.size),
+                          self.labels.sum(), len(self.labels))
+        clearest = gain.max(initial=0.0)
+        kept_terms = (gain > keep * clearest) & (gain > 0)
+        voter = np.where(kept_terms & (gain > vote * clearest), (np.cumsum(kept_terms) - 1) % LEXICON_VOTERS, -1)
+        votes = np.zeros((len(self.labels), LEXICON_VOTERS))
+        votes[row[voter[at] >= 0], voter[at[voter[at] >= 0]]] = 1
+        ways, which, counts = np.unique(np.column_stack([votes, self.patterns, self.labels]), axis=0,
+                                        return_inverse=True, return_counts=True)
+        posterior, accuracy, _ = model_votes(ways, counts, prior)
+        weights, bias = fit_linear([t[kept_terms[t]] for t in self.terms], posterior[which.ravel()], self.size, steps)
+        return weights, bias, accuracy
+
+    def loss(self, weights: np.ndarray, bias: float) -> float:
+        """Summed log loss of the given labels."""
+        at, row = self.flat()
+        total = np.clip(bias + np.bincount(row, weights[at], minlength=len(self.labels)), -30, 30)
+        return float(np.logaddexp(0, np.where(self.labels == 1, -total, total)).sum())
+
+
+def _clearness(one: np.ndarray, every: np.ndarray, ones: float, n: int) -> np.ndarray:
+    """Log ratio of each term's shares in both classes, less two standard errors."""
+    has1, has0 = one + 0.5, every - one + 0.5
+    return np.log(has1 / max(ones, 1)) - np.log(has0 / max(n - ones, 1)) - 2 * np.sqrt(1 / has1 + 1 / has0)
+
+
+def choose_clearness(rows: LabelledRows, fold: np.ndarray, prior: float) -> tuple[float, float]:
+    """The pair of CLEARNESS with the least loss on rows that its model hasn't seen.
+
+    Each fold of the labelled rows is judged by a model of the others.
+    """
+    losses = dict.fromkeys(CLEARNESS, 0.0)
+    for k in np.unique(fold):
+        known, unseen = rows.part(fold != k), rows.part(fold == k)
+        if 0 < known.labels.sum() < len(known.labels):
+            for pair in CLEARNESS:
+                losses[pair] += unseen.loss(*known.fit(*pair, prior, steps=100)[:2])
+    return min(CLEARNESS, key=losses.get)
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
                  max_rows: int = 20_000, max_terms: int = 3_000) -> ToxicityModel:
     """Learn from whole texts with label 0 or 1.
 
     About ``max_rows`` of the rows are used, chosen by a hash of the id, and the
-    ``max_terms`` terms that tell the classes apart best.  Without both classes
+    ``max_terms`` terms that tell the classes apart best.  How clear a term must
+    be is chosen by cross-validation on the same rows.  Without both classes
     every text gets the same score.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -130,29 +198,21 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
              .where(F.col("one") >= max(3, one // 200))
              .select("term", "one", gain.alias("gain"), (gain * F.sqrt("one")).alias("strength"))
              .where("gain > 0").orderBy(F.desc("strength"), "term").limit(max_terms).toPandas())
-    # How clear a term can be depends on the number of rows; compare with the clearest.
-    clearest = found["gain"].max()
-    found = found[found["gain"] > clearest / 3].reset_index(drop=True)
     at = {t: i for i, t in enumerate(found["term"])}
-    # Terms that hardly occur in other texts vote, dealt out by rank.
-    voter = np.where(found["gain"] > 0.55 * clearest, np.arange(len(found)) % LEXICON_VOTERS, -1)
 
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            has = [sorted(at[t] for t in terms(text) & at.keys()) for text in batch["text"]]
-            lexicon = [{int(voter[i]) for i in h} for h in has]
             yield pd.DataFrame({
-                "has": [np.array(h, dtype=np.int32) for h in has],
-                "votes": ["".join([str(int(k in v)) for k in range(LEXICON_VOTERS)]
-                                  + [str(int(p.search(text) is not None)) for p in PATTERNS] + [str(label)])
-                          for v, text, label in zip(lexicon, batch["text"], batch["label"])]})
-
-    voted = sample.select("text", "label").mapInPandas(vote, "has array<int>, votes string").toPandas()
-    ways, which, counts = np.unique(voted["votes"].to_numpy(dtype=str), return_inverse=True, return_counts=True)
-    votes = np.array([[int(c) for c in w] for w in ways], dtype=float)
-    posterior, accuracy, _ = model_votes(votes, counts, prior)
-    present = [np.asarray(h, dtype=np.int64) for h in voted["has"]]
-    weights, bias = fit_linear(present, posterior[which], len(found))
+                "has": [np.array(sorted(at[t] for t in terms(text) & at.keys()), dtype=np.int32) for text in batch["text"]],
+                "patterns": [np.array([p.search(text) is not None for p in PATTERNS], dtype=np.int32) for text in batch["text"]],
+                "label": batch["label"], "fold": batch["fold"]})
+
+    # Copies of one text share a fold.
+    seen = (sample.select("text", "label", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold"))
+            .mapInPandas(read, "has array<int>, patterns array<int>, label int, fold int").toPandas())
+    rows = LabelledRows([np.asarray(h, dtype=np.int64) for h in seen["has"]], np.stack(seen["patterns"]).astype(float),
+                        seen["label"].to_numpy(dtype=float), len(found))
+    weights, bias, accuracy = rows.fit(*choose_clearness(rows, seen["fold"].to_numpy(), prior), prior)
     names = [f"lexicon {k}" for k in range(LEXICON_VOTERS)] + [p.pattern for p in PATTERNS] + ["annotator"]
     return ToxicityModel({t: float(w) for t, w in zip(found["term"], weights) if abs(w) > 1e-3}, bias,
                          dict(zip(names, accuracy.tolist())))
