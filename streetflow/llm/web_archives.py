@@ -37,16 +37,20 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write a WARC record for every row of ``pages`` into files under ``path``.
 
     Of the pages with one content of at least MIN_REVISIT_BYTES, that with the
-    largest id keeps it and the others refer to it.  A null content is empty.
+    largest id keeps it and the others refer to it, repeated rows included.
+    Rows without an id keep theirs if none of the pages has one.  A null content
+    is empty.  ``pages`` is read twice and must give its rows in the same order
+    each time, as stored tables do.
     The id stands in for the capture time, as seconds from the year 2000.
     """
     page = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
-                        F.coalesce(html_col, F.lit("")).alias("payload"))
+                        F.coalesce(html_col, F.lit("")).alias("payload"), F.monotonically_increasing_id().alias("row"))
     page = page.select("*", F.octet_length("payload").alias("bytes"), F.sha1(F.col("payload").cast("binary")).alias("digest"))
     shared = (page.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("shared"))
-              .agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+              .agg(F.max(F.struct("id", "row")).alias("top"), F.count("*").alias("n")).where("n > 1")
+              .select("shared", F.col("top.id").alias("first"), F.col("top.row").alias("first_row")))
     page = page.join(shared, F.col("digest") == F.col("shared"), "left")
-    revisit = F.coalesce(F.col("id") != F.col("first"), F.col("first").isNotNull() & F.col("id").isNull())
+    revisit = F.col("first").isNotNull() & (F.col("row") != F.col("first_row"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("bytes").cast("string"), F.lit(CRLF * 2))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 
@@ -105,3 +106,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert len(found) == len(rows)
     web_archives.write_archives(pages.limit(0), str(tmp_path / "none"))
     assert web_archives.index_archives(spark, str(tmp_path / "none"), 0).count() == 0
+
+
+def test_repeated_pages_are_stored_once(spark, tmp_path):
+    rows = [(1, "u", "page " * 300), (4, "u", "page " * 300), (4, "u", "page " * 300), (None, "u", "page " * 300),
+            (None, "v", "other " * 300), (None, "v", "other " * 300)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(str(tmp_path / "pages"))
+    web_archives.write_archives(spark.read.parquet(str(tmp_path / "pages")), str(tmp_path / "warc"))
+    found = web_archives.index_archives(spark, str(tmp_path / "warc"), len(rows)).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"] or 0) for r in found) == [
+        (0, "response", 0), (0, "response", 0), (0, "revisit", 4), (1, "revisit", 4), (4, "response", 0), (4, "revisit", 4)]
+
+
+def test_toxicity_job_holds_out_a_fifth_of_the_ids(spark, small_dir):
+    rows = toxicity.run_document_toxicity(spark, small_dir).collect()
+    assert len(rows) == len({r["doc_id"] for r in rows}) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
+    assert all(0 <= r["score"] <= 1 and r["predicted"] == int(r["score"] >= 0.5) for r in rows)
