@@ -46,9 +46,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     page = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("payload"), F.monotonically_increasing_id().alias("row"))
     page = page.select("*", F.octet_length("payload").alias("bytes"), F.sha1(F.col("payload").cast("binary")).alias("digest"))
-    shared = (page.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("shared"))
-              .agg(F.max(F.struct("id", "row")).alias("top"), F.count("*").alias("n")).where("n > 1")
-              .select("shared", F.col("top.id").alias("first"), F.col("top.row").alias("first_row")))
+    # One row of each id first: the choice is then the same whenever it is made again.
+    shared = (page.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("shared"), "id")
+              .agg(F.min("row").alias("row"), F.count("*").alias("n")).groupBy("shared")
+              .agg(F.max("id").alias("first"), F.max_by("row", "id").alias("first_row"), F.sum("n").alias("n"))
+              .where("n > 1").drop("n"))
     page = page.join(shared, F.col("digest") == F.col("shared"), "left")
     revisit = F.col("first").isNotNull() & (F.col("row") != F.col("first_row"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
