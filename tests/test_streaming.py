@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from streetflow.operators.network import edge_geometry
@@ -69,3 +70,17 @@ def test_latest_position_merge_is_idempotent(spark, small_dir):
         latest_position.merge_latest(b, table)
     got = read_snapshot(spark, table)
     assert_matches(got, latest_position.LATEST_POSITION_SQL, small_dir)
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, small_dir):
+    """The sample tables, each stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="streetflow-stream-folders-")
+    for name in ("positions", "timesteps", "road_edges", "road_nodes"):
+        load_table(spark, small_dir, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_edge_density_streams_a_table_stored_as_a_folder(spark, folder_tables, small_dir):
+    assert_matches(edge_density.run_stream_edge_density(spark, folder_tables), edge_density.STREAM_EDGE_DENSITY_SQL,
+                   small_dir, rel=1e-9)
