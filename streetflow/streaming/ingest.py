@@ -15,18 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from streetflow import schemas
 from streetflow.plans.ingest import TRACE_COLUMNS, TRACE_INGEST_SQL, flatten_timesteps
 from streetflow.session import run_dir
+from streetflow.sources.tables import table_stream
 
 # The stream stores exactly the rows of the batch ingest of the same files.
 STREAM_TRACE_INGEST_SQL = TRACE_INGEST_SQL
 
 
-def timestep_stream(spark: SparkSession, folder: str, pattern: str = "timesteps*.parquet",
-                    files_per_batch: int = 1) -> DataFrame:
+def timestep_stream(spark: SparkSession, folder: str, pattern: str = "timesteps*.parquet") -> DataFrame:
     """Timestep files of a folder as a stream, in arrival order."""
-    return (spark.readStream.schema(schemas.TIMESTEPS)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    return table_stream(spark, folder, pattern, schemas.TIMESTEPS)
 
 
 def start_trace_ingest(stream: DataFrame, trace_path: str, checkpoint: str, available_now: bool = True):

@@ -84,3 +84,8 @@ def folder_tables(spark, small_dir):
 def test_edge_density_streams_a_table_stored_as_a_folder(spark, folder_tables, small_dir):
     assert_matches(edge_density.run_stream_edge_density(spark, folder_tables), edge_density.STREAM_EDGE_DENSITY_SQL,
                    small_dir, rel=1e-9)
+
+
+def test_trace_ingest_streams_a_table_stored_as_a_folder(spark, folder_tables, small_dir):
+    assert_matches(stream_ingest.run_stream_trace_ingest(spark, folder_tables), stream_ingest.STREAM_TRACE_INGEST_SQL,
+                   small_dir)
