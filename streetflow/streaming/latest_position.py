@@ -33,12 +33,11 @@ def merge_latest(batch: DataFrame, table_path: str, buckets: int = BUCKETS) -> N
     """Merge one batch of trace rows into the latest-position table."""
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    incoming = latest_rows(batch.select(*COLUMNS)).withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    touched = [r["bucket"] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
     if not touched:
         return
     stored = read_snapshot(spark, table_path)
-    merged = incoming.select(*COLUMNS)
+    merged = batch.select(*COLUMNS)
     if stored is not None:
         merged = merged.unionByName(stored.filter(F.col("bucket").isin(touched)).select(*COLUMNS))
     result = latest_rows(merged).withColumn("bucket", bucket)
@@ -53,8 +52,10 @@ def run_vehicle_latest_position_upsert(spark: SparkSession, data_dir: str) -> Da
              .foreachBatch(lambda df, _id: merge_latest(df, table_path))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_snapshot(spark, table_path).select(
-        "id", "time", "x", "y", "angle", "type", "speed", "pos", "lane", "slope")
+    latest = read_snapshot(spark, table_path)
+    if latest is None:
+        latest = spark.createDataFrame([], POSITIONS)
+    return latest.select("id", "time", "x", "y", "angle", "type", "speed", "pos", "lane", "slope")
 
 
 # Expected-result SQL (DuckDB, tables as views): the final table after all batches.

@@ -89,3 +89,8 @@ def test_edge_density_streams_a_table_stored_as_a_folder(spark, folder_tables, s
 def test_trace_ingest_streams_a_table_stored_as_a_folder(spark, folder_tables, small_dir):
     assert_matches(stream_ingest.run_stream_trace_ingest(spark, folder_tables), stream_ingest.STREAM_TRACE_INGEST_SQL,
                    small_dir)
+
+
+def test_latest_positions_stream_a_table_stored_as_a_folder(spark, folder_tables, small_dir):
+    assert_matches(latest_position.run_vehicle_latest_position_upsert(spark, folder_tables),
+                   latest_position.LATEST_POSITION_SQL, small_dir)
