@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streetflow.functions.clock import hour_of, minute_of
 from streetflow.functions.lanes import edge_of_lane
-from streetflow.functions.sizing import broadcast_if_small
+from streetflow.functions.sizing import broadcast_if_small, spread_by
 from streetflow.operators.network import resolve_edges
 from streetflow.session import work_dir
 
@@ -21,17 +21,21 @@ RIGHT_ANGLES = (0, 90, 180, 270)
 OTHER_VERTEX = 9999
 
 
-def one_row_per_second(trace: DataFrame, columns=("x", "y", "angle", "type", "speed", "pos",
-                                                    "slope")) -> DataFrame:
-    """Keep one row per (id, time): the least (lane, x, y), NULL lanes last."""
+def one_row_per_second(trace: DataFrame, columns=("x", "y", "angle", "type", "speed", "pos", "slope"),
+                       parts: tuple[str, ...] = ()) -> DataFrame:
+    """Keep one row per (id, time): the least (lane, x, y), NULL lanes last.
+
+    ``parts`` names columns that follow from id and time; a trace that is
+    partitioned by them isn't shuffled again.
+    """
     cols = [c for c in columns if c in trace.columns and c not in ("x", "y")]
     best = F.min(F.struct(F.col("lane").isNull().alias("_nolane"), "lane", "x", "y", *cols))
-    return (trace.groupBy("id", "time").agg(best.alias("_r"))
-            .select("id", "time", "_r.lane", "_r.x", "_r.y", *[f"_r.{c}" for c in cols]))
+    return (trace.groupBy(*parts, "id", "time").agg(best.alias("_r"))
+            .select(*parts, "id", "time", "_r.lane", "_r.x", "_r.y", *[f"_r.{c}" for c in cols]))
 
 
 def _by_vehicle(trace: DataFrame) -> DataFrame:
-    return trace.repartition("id")
+    return spread_by(trace, "id")
 
 
 def _step_columns(df: DataFrame) -> DataFrame:
