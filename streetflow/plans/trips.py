@@ -61,8 +61,7 @@ def run_match_positions_to_roads(spark: SparkSession, data_dir: str) -> DataFram
 def run_traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trace joined with its roads by day, and total the stored rows."""
     path = os.path.join(run_dir(spark, "traffic_cube"), "observations")
-    (cube.road_observations(*_tables(spark, data_dir)).hint("rebalance", F.col("day"))
-     .write.partitionBy("day").parquet(path))
+    cube.road_observations(*_tables(spark, data_dir)).write.partitionBy("day").parquet(path)
     return cube.traffic_cube(spark.read.parquet(path))
 
 

@@ -1,8 +1,19 @@
 """Steps that must stay cheap however long the trace is."""
 
+import re
+
 from streetflow.functions.sizing import spread_by
+from streetflow.operators.cube import road_observations
+from streetflow.plans.common import table
 
 
 def test_parts_grow_with_the_rows(spark):
     parts = lambda n: spread_by(spark.range(n), "id", rows_per_task=10).rdd.getNumPartitions()
     assert parts(1000) == 100 and parts(2000) == 200
+
+
+def test_joined_observations_are_shuffled_once(spark, small_dir):
+    rows = road_observations(*[table(spark, small_dir, n) for n in ("positions", "road_edges", "road_nodes")])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(day#\d+, share", plan)) == 1
+    assert not re.search(r"hashpartitioning\([^)]*time#", plan)
