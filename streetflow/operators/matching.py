@@ -16,6 +16,7 @@ from streetflow.session import work_dir
 # Sides of the squares in metres, from large to small; each divides the one before.
 SQUARES = (6400, 800, 100)
 MAX_TURN = 60
+LINE = ["ax", "ay", "dx", "dy", "square"]
 
 
 def edge_lines(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -27,11 +28,12 @@ def edge_lines(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             .select(F.col("id").alias("edge"), "ax", "ay", "bx", "by", heading.alias("heading")))
 
 
-def distance_to_line(x: Column, y: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
-    """Least distance from a point to any point of the line between a and b, its ends included."""
-    dx, dy = bx - ax, by - ay
-    length = dx * dx + dy * dy
-    along = F.when(length > 0, ((x - ax) * dx + (y - ay) * dy) / length).otherwise(0.0)
+def distance_to_line(x: Column, y: Column, ax: Column, ay: Column, dx: Column, dy: Column, square: Column) -> Column:
+    """Least distance from a point to any point of the line from a to a + d, its ends included.
+
+    ``square`` is the line's squared length; it comes with the line, as this runs for every row and road.
+    """
+    along = F.when(square > 0, ((x - ax) * dx + (y - ay) * dy) / square).otherwise(0.0)
     along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
     return F.sqrt(F.pow(x - ax - along * dx, 2) + F.pow(y - ay - along * dy, 2))
 
@@ -55,20 +57,22 @@ def nearest_roads(trace: DataFrame, edges: DataFrame, nodes: DataFrame, squares:
     turn = F.abs(F.pmod(F.col("heading") - F.col("angle") + 180, F.lit(360.0)) - 180)
     # The headings in use times the roads: at most 360 whole degrees.
     roads = (seen.select("angle").distinct().join(broadcast_if_small(lines), turn < max_turn)
-             .groupBy("angle").agg(F.collect_list(F.struct("edge", "ax", "ay", "bx", "by")).alias("roads")))
+             .withColumns({"dx": F.col("bx") - F.col("ax"), "dy": F.col("by") - F.col("ay")})
+             .withColumn("square", F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy"))
+             .groupBy("angle").agg(F.collect_list(F.struct("edge", *LINE)).alias("roads")))
     on, above = ["angle"], []
     for size in squares:
         place = [F.floor(F.col(c) / (size // smallest)).cast("long").alias(f"{c}{size}") for c in ("sx", "sy")]
         found = seen.select("angle", *place, *above).distinct().join(roads, on)
         x, y = [(F.col(f"{c}{size}") + 0.5) * size for c in ("sx", "sy")]
-        far = F.transform("roads", lambda r: distance_to_line(x, y, r["ax"], r["ay"], r["bx"], r["by"]))
+        far = F.transform("roads", lambda r: distance_to_line(x, y, *[r[c] for c in LINE]))
         # From the square's middle, no distance changes by more than half its diagonal.
         limit = F.array_min("far") + size * 2 ** 0.5 + 0.02
         on, above = ["angle", f"sx{size}", f"sy{size}"], place
         roads = (found.withColumn("far", far).withColumn("limit", limit)
                  .select(*on, F.filter("roads", lambda r, i: F.get("far", i) <= F.col("limit")).alias("roads")))
     near = F.transform("roads", lambda r: F.struct(
-        F.round(distance_to_line(F.col("x"), F.col("y"), r["ax"], r["ay"], r["bx"], r["by"]), 2).alias("distance"),
+        F.round(distance_to_line(F.col("x"), F.col("y"), *[r[c] for c in LINE]), 2).alias("distance"),
         r["edge"].alias("edge")))
     return (trace.withColumns({on[1]: _square("x", smallest), on[2]: _square("y", smallest)})
             .join(broadcast_if_small(roads, 20_000), on, "left").withColumn("_near", F.array_min(near))

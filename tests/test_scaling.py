@@ -2,8 +2,12 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from streetflow.functions.sizing import spread_by
 from streetflow.operators.cube import road_observations
+from streetflow.operators.matching import distance_to_line
 from streetflow.plans.common import table
 
 
@@ -17,3 +21,10 @@ def test_joined_observations_are_shuffled_once(spark, small_dir):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\(day#\d+, share", plan)) == 1
     assert not re.search(r"hashpartitioning\([^)]*time#", plan)
+
+
+def test_distance_uses_the_stored_length_of_a_line(spark):
+    far = lambda x, y, *line: spark.range(1).select(distance_to_line(*[F.lit(float(v)) for v in (x, y, *line)])).first()[0]
+    assert far(3, 4, 0, 0, 10, 0, 100) == 4
+    assert far(13, 4, 0, 0, 10, 0, 100) == pytest.approx(5)
+    assert far(3, 4, 0, 0, 0, 0, 0) == 5
