@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetflow.functions import draws
+from streetflow.operators.forests import LargeForestClassifier
 
 SEED = 5043
 CLASSIFIER_FEATURES = ["maxSpeed", "averageSpeed", "turnsCount", "hour"]
@@ -48,6 +49,11 @@ def forest_classifier(trees: int = 20, depth: int = 10, bins: int = 32,
                                   seed=SEED, labelCol="label", featuresCol="features")
 
 
+def large_forest_classifier(trees: int = 100, depth: int = 10, bins: int = 32) -> LargeForestClassifier:
+    """The forest for single observations, of which there are far more than vehicles."""
+    return LargeForestClassifier(trees, depth, bins, SEED)
+
+
 def logistic_classifier(threshold: float = 0.5) -> LogisticRegression:
     return LogisticRegression(maxIter=100, regParam=0.02, elasticNetParam=0.8,
                               threshold=threshold, labelCol="label", featuresCol="features")

@@ -167,7 +167,7 @@ def run_observation_type_classifier(spark: SparkSession, data_dir: str) -> DataF
     parts = prep.random_split(rows, "id", (0.7, 0.3), prep.SEED, purpose="observation_split")
     train = parts.filter(F.col("part") == 0)
     test = parts.filter(F.col("part") == 1)
-    model = ml.fit_classifier(train, ml.forest_classifier(trees=100, depth=10), OBSERVATION_FEATURES)
+    model = ml.fit_classifier(train, ml.large_forest_classifier(trees=100, depth=10), OBSERVATION_FEATURES)
     scored = model.transform(ml.with_bus_label(test))
     return (scored.groupBy("id").agg(F.max("label").cast("int").alias("label"),
                                      F.avg("prediction").alias("bus_share"))
