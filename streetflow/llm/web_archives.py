@@ -9,6 +9,7 @@ order without a second sort.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import math
@@ -34,7 +35,7 @@ ENTRY = ("url_key string, captured string, page_id long, payload_bytes long, pay
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html") -> None:
-    """Write a WARC record for every row of ``pages`` into files under ``path``.
+    """Write a WARC record for every row of ``pages`` into gzipped files under ``path``.
 
     Of the pages with one content of at least MIN_REVISIT_BYTES, that with the
     largest id keeps it and the others refer to it, repeated rows included.
@@ -71,7 +72,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     mean = page.agg(F.avg("bytes")).first()[0] or 0
     # Two line ends close a record, so they serve as the separator of rows.
     (page.select(F.concat(head, F.lit(CRLF * 2), block).alias("value")).write
-     .option("lineSep", CRLF * 2).option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / (mean + 600)))).text(path))
+     .option("lineSep", CRLF * 2).option("compression", "gzip")
+     .option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / (mean + 600)))).text(path))
 
 
 def _fields(lines: bytes) -> dict[str, str]:
@@ -155,7 +157,8 @@ def index_archives(spark: SparkSession, path: str, entries: int) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"]):
-                rows = pd.DataFrame(index_archive(archive, content), columns=[c.split()[0] for c in ENTRY.split(", ")])
+                found = index_archive(archive, gzip.decompress(content))
+                rows = pd.DataFrame(found, columns=[c.split()[0] for c in ENTRY.split(", ")])
                 yield rows.astype({"page_id": "Int64", "refers_to": "Int64"}).assign(place=range(len(rows)))
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -123,3 +123,12 @@ def test_toxicity_job_holds_out_a_fifth_of_the_ids(spark, small_dir):
     assert len(rows) == len({r["doc_id"] for r in rows}) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
     assert all(0 <= r["score"] <= 1 and r["predicted"] == int(r["score"] >= 0.5) for r in rows)
+
+
+def test_archives_are_compressed(spark, tmp_path):
+    # Made-up pages, each with its own long and repetitive content.
+    pages = spark.range(50).selectExpr("id AS page_id", "'http://a.example/' AS url", "repeat(concat('<p>', id), 5000) AS html")
+    web_archives.write_archives(pages, str(tmp_path / "warc"))
+    files = list((tmp_path / "warc").glob("part-*"))
+    assert files and sum(f.stat().st_size for f in files) < 50 * 5000
+    assert web_archives.index_archives(spark, str(tmp_path / "warc"), 50).count() == 50
