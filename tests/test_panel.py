@@ -46,6 +46,15 @@ def test_panel_rows_are_edges_times_intervals(spark, small_dir):
     assert out.count() == edges * span
 
 
+def test_each_second_of_a_vehicle_counts_once_in_its_interval(spark):
+    rows = [(t, "c", "Car1", f"a_1tob_1_{lane}") for t in range(80, 100) for lane in (0, 1)] + [(95, "b", "Bus", "a_1tob_1_0")] * 2
+    trace = spark.createDataFrame(rows, "time long, id string, type string, lane string")
+    geometry = spark.createDataFrame([("a_1tob_1",)], "edge_id string")
+    found = ed.interval_counts(trace, geometry, delta=90).orderBy("interval_id")
+    assert [tuple(r) for r in found.select("interval_id", "tot_car1_count", "tot_bus_count", "tot_vehicle_count").collect()] == [
+        (0, 10, 0, 40), (1, 10, 1, 55)]
+
+
 def test_second_grain_sums_to_interval_density(spark):
     trace = spark.createDataFrame(
         [(t, "c", 10.0, 0.0, 90, "Car1", 1.0, 1.0, "a_1tob_1_0", 0) for t in range(0, 10)]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from streetflow.functions.sizing import spread_by
 from streetflow.operators.cube import road_observations
+from streetflow.operators.edges import interval_counts
 from streetflow.operators.matching import distance_to_line
+from streetflow.operators.network import edge_geometry
 from streetflow.plans.common import table
 
 
@@ -23,6 +25,12 @@ def test_joined_observations_are_shuffled_once(spark, small_dir):
     assert not re.search(r"hashpartitioning\([^)]*time#", plan)
 
 
+def test_observations_are_merged_before_they_are_shuffled(spark, small_dir):
+    trace, edges, nodes = [table(spark, small_dir, n) for n in ("positions", "road_edges", "road_nodes")]
+    plan = interval_counts(trace, edge_geometry(edges, nodes))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(edge#[^\n]*\n[ :+-]*(\w+)", plan) == ["HashAggregate"] * 2
+
+
 def test_distance_uses_the_stored_length_of_a_line(spark):
     far = lambda x, y, *line: spark.range(1).select(distance_to_line(*[F.lit(float(v)) for v in (x, y, *line)])).first()[0]
     assert far(3, 4, 0, 0, 10, 0, 100) == 4
