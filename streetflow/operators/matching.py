match_positions_to_roads: compare each position with fewer roads

Symptom: matching 11.4 million positions took 921 CPU seconds for a GB of input, nearly all of it in the task that works out distances.
Evidence: squares of 100 metres kept five roads on average and up to twelve, and the distance to each of them was computed for every position in the square.
Fix: one more, smaller square of 25 metres, which keeps one or two roads. The broadcast table has more squares with fewer roads each, about as many roads in all.
Effect: at 1 GB of input CPU 1410 -> 737 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 72 -> 34 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 7589 -> 3504 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.47 GB, longest task 74 -> 33 s, peak JVM execution memory of a task 101 -> 102 MB; with hot keys, at 1 GB of input CPU 991 -> 736 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -14,7 +14,10 @@ from streetflow.functions.sizing import broadcast_if_small
 from streetflow.session import work_dir
 
 # Sides of the squares in metres, from large to small; each divides the one before.
-SQUARES = (6400, 800, 100)
+# The last is narrower than a city block, so that most of its squares keep one or two roads.
+SQUARES = (6400, 800, 100, 25)
+# So many of the last squares are broadcast at most, each with its few roads.
+MAX_SQUARES = 60_000
 MAX_TURN = 60
 LINE = ["ax", "ay", "dx", "dy", "square"]
 
@@ -42,18 +45,13 @@ def _square(c: str, size: int) -> Column:
     return F.floor(F.col(c) / size).cast("long")
 
 
-def nearest_roads(trace: DataFrame, edges: DataFrame, nodes: DataFrame, squares: tuple[int, ...] = SQUARES,
-                  max_turn: float = MAX_TURN) -> DataFrame:
-    """Add ``edge`` and ``distance``: the nearest road that runs within ``max_turn`` degrees of each row's angle.
+def roads_by_square(seen: DataFrame, lines: DataFrame, squares: tuple[int, ...] = SQUARES,
+                    max_turn: float = MAX_TURN) -> DataFrame:
+    """The roads that can be nearest to a point in each of the smallest squares, for each angle seen there.
 
-    Distances are rounded to centimetres; ties go to the smaller edge id.  A row
-    without such a road, or without a place or an angle, has nulls.
+    ``seen`` has the smallest squares (sx, sy) and their angles.
     """
-    work_dir(trace.sparkSession)
     smallest = squares[-1]
-    seen = (trace.select(_square("x", smallest).alias("sx"), _square("y", smallest).alias("sy"), "angle")
-            .where("sx is not null and sy is not null and angle is not null").distinct().checkpoint())
-    lines = edge_lines(edges, nodes)
     turn = F.abs(F.pmod(F.col("heading") - F.col("angle") + 180, F.lit(360.0)) - 180)
     # The headings in use times the roads: at most 360 whole degrees.
     roads = (seen.select("angle").distinct().join(broadcast_if_small(lines), turn < max_turn)
@@ -71,10 +69,26 @@ def nearest_roads(trace: DataFrame, edges: DataFrame, nodes: DataFrame, squares:
         on, above = ["angle", f"sx{size}", f"sy{size}"], place
         roads = (found.withColumn("far", far).withColumn("limit", limit)
                  .select(*on, F.filter("roads", lambda r, i: F.get("far", i) <= F.col("limit")).alias("roads")))
+    return roads
+
+
+def nearest_roads(trace: DataFrame, edges: DataFrame, nodes: DataFrame, squares: tuple[int, ...] = SQUARES,
+                  max_turn: float = MAX_TURN) -> DataFrame:
+    """Add ``edge`` and ``distance``: the nearest road that runs within ``max_turn`` degrees of each row's angle.
+
+    Distances are rounded to centimetres; ties go to the smaller edge id.  A row
+    without such a road, or without a place or an angle, has nulls.
+    """
+    work_dir(trace.sparkSession)
+    smallest = squares[-1]
+    seen = (trace.select(_square("x", smallest).alias("sx"), _square("y", smallest).alias("sy"), "angle")
+            .where("sx is not null and sy is not null and angle is not null").distinct().checkpoint())
+    roads = roads_by_square(seen, edge_lines(edges, nodes), squares, max_turn)
+    on = ["angle", f"sx{smallest}", f"sy{smallest}"]
     near = F.transform("roads", lambda r: F.struct(
         F.round(distance_to_line(F.col("x"), F.col("y"), *[r[c] for c in LINE]), 2).alias("distance"),
         r["edge"].alias("edge")))
     return (trace.withColumns({on[1]: _square("x", smallest), on[2]: _square("y", smallest)})
-            .join(broadcast_if_small(roads, 20_000), on, "left").withColumn("_near", F.array_min(near))
+            .join(broadcast_if_small(roads, MAX_SQUARES), on, "left").withColumn("_near", F.array_min(near))
             .withColumns({"edge": F.col("_near.edge"), "distance": F.col("_near.distance")})
             .drop("_near", "roads", on[1], on[2]))
